@@ -8,9 +8,11 @@ stream checkpoints) put it under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds
+from feedmerge.plans import catalog, feeds, profiles, reports, timeline
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CATALOG_COLUMNS, CRITIC_PRIORITY
 
@@ -54,3 +56,234 @@ def corrected_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 # Re-exported so callers can build their own feed orders.
 DEFAULT_PRIORITIES = {"critic": CRITIC_PRIORITY, "audience": AUDIENCE_PRIORITY, "box_office": BOX_OFFICE_PRIORITY}
+
+
+# ---------------------------------------------------------------- catalogue reports
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per combination of covering feeds."""
+    return reports.feed_coverage(FilmTables(spark, folder))
+
+
+def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-year film counts, gross, scores and profitable share."""
+    return reports.yearly_summary(FilmTables(spark, folder))
+
+
+def roi_rank_within_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five films by ROI in each release year."""
+    return reports.roi_rank_within_year(FilmTables(spark, folder))
+
+
+def critic_audience_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 films where critics and audiences disagree most."""
+    return reports.critic_audience_gap(FilmTables(spark, folder))
+
+
+def top_films_by_critic_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best films by critic score."""
+    return reports.top_films_by_critic_score(FilmTables(spark, folder))
+
+
+def score_correlation_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-year correlation of critic and audience scores."""
+    return reports.score_correlation_by_year(FilmTables(spark, folder))
+
+
+def budget_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitability per production budget band."""
+    return reports.budget_band_profitability(FilmTables(spark, folder))
+
+
+def remake_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles the catalogue holds for several release years."""
+    return reports.remake_titles(FilmTables(spark, folder))
+
+
+def catalog_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue totals by year, decade and overall."""
+    return reports.catalog_rollup(FilmTables(spark, folder))
+
+
+def orphan_box_office_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Films known only to the box-office feed."""
+    return reports.orphan_box_office_films(FilmTables(spark, folder))
+
+
+def missing_cost_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Films whose ROI rests on a partial cost."""
+    return reports.missing_cost_components(FilmTables(spark, folder))
+
+
+def international_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of worldwide gross earned abroad, per year."""
+    return reports.international_share_by_year(FilmTables(spark, folder))
+
+
+def roi_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with an extreme ROI for their year."""
+    return reports.roi_outliers(FilmTables(spark, folder))
+
+
+def sql_top_roi_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest-ROI film per year, answered in SQL over a catalogue view."""
+    return reports.sql_top_roi_by_year(FilmTables(spark, folder))
+
+
+# The film and year the lookup job fetches; the spelling is deliberately untidy.
+LOOKUP_TITLE = "  QUELLMARSH   lanterns "
+LOOKUP_YEAR = 2019
+
+
+def film_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """One film's catalogue record, however its title is spelled."""
+    return reports.film_lookup(FilmTables(spark, folder), LOOKUP_TITLE, LOOKUP_YEAR)
+
+
+def catalog_entity_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of films in the catalogue."""
+    return reports.catalog_entity_count(FilmTables(spark, folder))
+
+
+# ---------------------------------------------------------------- feed profiles
+
+def stacked_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge input with priority tags."""
+    return profiles.stacked_feeds(FilmTables(spark, folder))
+
+
+def entity_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film with its merge key and per-feed row counts."""
+    return profiles.entity_key_index(FilmTables(spark, folder))
+
+
+def field_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which feed supplied each resolved field of each film."""
+    return profiles.field_provenance(FilmTables(spark, folder))
+
+
+def title_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Films spelled more than one way."""
+    return profiles.title_spelling_variants(FilmTables(spark, folder))
+
+
+def domestic_gross_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience and box-office disagreements on domestic gross."""
+    return profiles.domestic_gross_conflicts(FilmTables(spark, folder))
+
+
+def duplicate_row_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Total against distinct row counts per feed table."""
+    return profiles.duplicate_row_check(FilmTables(spark, folder))
+
+
+def title_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw title spellings and their matching form."""
+    return profiles.title_normalisation(FilmTables(spark, folder))
+
+
+def audience_year_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """How each audience year text is read."""
+    return profiles.audience_year_parse(FilmTables(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts per column of every feed table."""
+    return profiles.null_profile(FilmTables(spark, folder))
+
+
+def keyless_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows without a usable title or year, per feed table."""
+    return profiles.keyless_rows_report(FilmTables(spark, folder))
+
+
+def approx_distinct_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct films per feed table."""
+    return profiles.approx_distinct_entities(FilmTables(spark, folder))
+
+
+def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent audience titles."""
+    return profiles.approx_top_titles(FilmTables(spark, folder))
+
+
+def hot_entity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty films with the most feed rows."""
+    return profiles.hot_entity_profile(FilmTables(spark, folder))
+
+
+def year_mismatch_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Critic films whose release year is probably off by one."""
+    return profiles.year_mismatch_candidates(FilmTables(spark, folder))
+
+
+def corrections_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each manual correction next to the provider value."""
+    return profiles.corrections_audit(FilmTables(spark, folder))
+
+
+# ---------------------------------------------------------------- time-aware jobs
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows per feed table and period month."""
+    return timeline.late_row_report(FilmTables(spark, folder))
+
+
+def delivery_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest delivery and period per feed table."""
+    return timeline.delivery_freshness(FilmTables(spark, folder))
+
+
+def audience_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each film's newest audience figures."""
+    return timeline.audience_latest_snapshot(FilmTables(spark, folder))
+
+
+def audience_rating_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience ratings growth between snapshots."""
+    return timeline.audience_rating_growth(FilmTables(spark, folder))
+
+
+def monthly_gross_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-month domestic takings."""
+    return timeline.monthly_gross_increments(FilmTables(spark, folder))
+
+
+def domestic_gross_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of reported domestic gross."""
+    return timeline.domestic_gross_history(FilmTables(spark, folder))
+
+
+def critic_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean critic score with a four-week moving mean."""
+    return timeline.critic_weekly_trend(FilmTables(spark, folder))
+
+
+def snapshot_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience films with gaps in their snapshot series."""
+    return timeline.snapshot_gap_check(FilmTables(spark, folder))
+
+
+def critic_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Critic scores revised between deliveries."""
+    return timeline.critic_score_revisions(FilmTables(spark, folder))
+
+
+def budget_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Production budgets restated in later deliveries."""
+    return timeline.budget_revisions(FilmTables(spark, folder))
+
+
+# Cutoffs of the point-in-time catalogue jobs (end of the day, UTC).
+CUTOFF_A = datetime(2025, 6, 30, 23, 59, 59, 999999, tzinfo=timezone.utc)
+CUTOFF_B = datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
+
+
+def as_of_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue as it stood at the end of June 2025."""
+    return timeline.as_of_catalog(FilmTables(spark, folder), CUTOFF_A)
+
+
+def catalog_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue changes between the ends of June and December 2025."""
+    return timeline.catalog_change_report(FilmTables(spark, folder), CUTOFF_A, CUTOFF_B)

@@ -45,10 +45,15 @@ def resolve_by_priority(
     value_cols: Sequence[str],
     priorities: Sequence[int],
     priority_col: str = PRIORITY,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Group ``stacked`` by ``key_cols`` and resolve each value column by priority."""
+    """Group ``stacked`` by ``key_cols`` and resolve each value column by priority.
+
+    ``extra_aggs`` are further aggregate columns computed in the same pass
+    (for example per-feed row counts), so a report pays for one shuffle only.
+    """
     aggs = [best_value(c, priorities, priority_col).alias(c) for c in value_cols]
-    return stacked.groupBy(*key_cols).agg(*aggs)
+    return stacked.groupBy(*key_cols).agg(*aggs, *extra_aggs)
 
 
 def stack_feeds(
@@ -69,6 +74,7 @@ def merge_by_priority(
     schema: T.StructType,
     keys: Mapping[str, Column],
     priority_col: str = PRIORITY,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Merge prioritised feeds into one row per entity.
 
@@ -81,4 +87,4 @@ def merge_by_priority(
     stacked = stack_feeds(feeds, schema, priority_col).withColumns(dict(keys))
     priorities = [p for p, _ in feeds]
     values = [name for name in schema.fieldNames() if name not in keys]
-    return resolve_by_priority(stacked, list(keys), values, priorities, priority_col)
+    return resolve_by_priority(stacked, list(keys), values, priorities, priority_col, extra_aggs)

@@ -27,14 +27,17 @@ def entity_keys() -> dict[str, Column]:
     return {NORM_TITLE: normalise_title("title"), "year": F.col("year")}
 
 
-def resolve_catalog(feeds: Sequence[tuple[int, DataFrame]]) -> DataFrame:
+def resolve_catalog(feeds: Sequence[tuple[int, DataFrame]], extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Merge prioritised model feeds into catalogue rows keyed by ``norm_title``.
 
-    Output: ``norm_title`` followed by the 13 catalogue columns, unordered.
-    Reports over the catalogue start here, so they do not pay for a sort.
+    Output: ``norm_title``, the 13 catalogue columns, then one column per
+    extra aggregate, unordered.  Reports over the catalogue start here, so
+    they do not pay for a sort, and add their per-film aggregates (feed
+    coverage, row counts) to the same single shuffle.
     """
-    merged = merge_by_priority(feeds, MODEL, entity_keys())
-    return add_derived_metrics(merged).select(NORM_TITLE, *CATALOG_COLUMNS)
+    merged = merge_by_priority(feeds, MODEL, entity_keys(), extra_aggs=extra_aggs)
+    extra = merged.columns[len(MODEL.fields) + 1:]
+    return add_derived_metrics(merged).select(NORM_TITLE, *CATALOG_COLUMNS, *extra)
 
 
 def order_catalog(df: DataFrame) -> DataFrame:
@@ -42,9 +45,26 @@ def order_catalog(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("year").asc_nulls_first(), F.col("title").asc_nulls_first())
 
 
-def catalog_entities(tables: FilmTables) -> DataFrame:
+def catalog_entities(tables: FilmTables, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """The default catalogue with its ``norm_title`` key, unordered."""
-    return resolve_catalog(default_feeds(tables))
+    return resolve_catalog(default_feeds(tables), extra_aggs)
+
+
+def feed_rows(tables: FilmTables, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All merge input rows: the filtered, conformed feeds stacked with their
+    priority and ``norm_title``.  Box office appears as its three parts."""
+    return stack_feeds(default_feeds(tables, keep), MODEL, keep=keep).withColumn(
+        NORM_TITLE, normalise_title("title"))
+
+
+def rows_of(priority: int) -> Column:
+    """Aggregate: number of stacked rows of one feed priority."""
+    return F.count(F.when(F.col(PRIORITY) == priority, 1))
+
+
+def has_rows_of(priority: int) -> Column:
+    """Aggregate: whether any stacked row has this feed priority."""
+    return F.max(F.col(PRIORITY) == priority)
 
 
 def unified_catalog(tables: FilmTables) -> DataFrame:
