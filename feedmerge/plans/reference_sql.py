@@ -1,24 +1,39 @@
-"""DuckDB statements that state what some catalogue queries return.
+"""DuckDB statements that state what some jobs return.
 
 They are an independent second implementation used by the test-suite: the
-tables are registered as views under their own names and the statement's
-result is compared with the Spark job's.  ``{model_feeds}`` inside a
-statement stands for the shared CTEs that stack the conformed feeds.
+landed tables are registered as DuckDB views under their own names and each
+statement's result is compared with its Spark job's result.
+
+Two shared pieces are spliced into the statements:
+
+* ``{feeds}`` is the list of CTEs that conform and stack the three feeds
+  (box office as its three parts) into ``keyed``, with ``priority``,
+  ``received_at`` and ``norm_title``;
+* ``{resolve IN OUT}`` resolves the merge input CTE ``IN`` into a catalogue
+  CTE ``OUT`` (one row per film, with ``norm_title``, worldwide gross and ROI).
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+_RESOLVE = re.compile(r"\{resolve (\w+) (\w+)\}")
+
+
+def _fragment(name: str) -> str:
+    return (SQL_DIR / f"_{name}.sql").read_text().strip()
 
 
 def reference_sql(name: str) -> str:
+    """The DuckDB statement of job ``name`` with its shared pieces spliced in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{model_feeds}" in text:
-        text = text.replace("{model_feeds}", (SQL_DIR / "model_feeds.sql").read_text().split("\n", 2)[2])
-    return text
+    text = text.replace("{feeds}", _fragment("feeds"))
+    resolve = _fragment("resolve")
+    return _RESOLVE.sub(lambda m: resolve.replace("@IN@", m.group(1)).replace("@OUT@", m.group(2)), text)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "model_feeds")
+    """Names of the jobs that have a reference statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

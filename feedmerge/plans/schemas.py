@@ -36,16 +36,31 @@ CATALOG_COLUMNS = CATALOG.fieldNames()
 VALUE_COLUMNS = MODEL_COLUMNS[2:]
 
 # Fields as delivered in files (CSV binds by position, JSON by name).
-CRITIC_FILE = T.StructType.fromDDL(
-    "movie_title STRING, release_year INT, critic_score_percentage DOUBLE, "
-    "top_critic_score DOUBLE, total_critic_reviews_counted BIGINT")
-AUDIENCE_FILE = T.StructType.fromDDL(
-    "title STRING, year STRING, audience_average_score DOUBLE, "
-    "total_audience_ratings BIGINT, domestic_box_office_gross BIGINT")
-GROSS_FILE = T.StructType.fromDDL(
-    "film_name STRING, year_of_release INT, box_office_gross_usd BIGINT")
-FINANCIALS_FILE = T.StructType.fromDDL(
-    "film_name STRING, year_of_release INT, production_budget_usd BIGINT, marketing_spend_usd BIGINT")
+CRITIC_FILE = T.StructType([
+    T.StructField("movie_title", T.StringType()),
+    T.StructField("release_year", T.IntegerType()),
+    T.StructField("critic_score_percentage", T.DoubleType()),
+    T.StructField("top_critic_score", T.DoubleType()),
+    T.StructField("total_critic_reviews_counted", T.LongType()),
+])
+AUDIENCE_FILE = T.StructType([
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.StringType()),
+    T.StructField("audience_average_score", T.DoubleType()),
+    T.StructField("total_audience_ratings", T.LongType()),
+    T.StructField("domestic_box_office_gross", T.LongType()),
+])
+GROSS_FILE = T.StructType([
+    T.StructField("film_name", T.StringType()),
+    T.StructField("year_of_release", T.IntegerType()),
+    T.StructField("box_office_gross_usd", T.LongType()),
+])
+FINANCIALS_FILE = T.StructType([
+    T.StructField("film_name", T.StringType()),
+    T.StructField("year_of_release", T.IntegerType()),
+    T.StructField("production_budget_usd", T.LongType()),
+    T.StructField("marketing_spend_usd", T.LongType()),
+])
 
 # Feed tables as landed, with their delivery bookkeeping.
 CRITIC_TABLE = T.StructType(CRITIC_FILE.fields + [
@@ -63,13 +78,30 @@ GROSS_TABLE = T.StructType(GROSS_FILE.fields + [
 FINANCIALS_TABLE = T.StructType(FINANCIALS_FILE.fields + [
     T.StructField("received_at", T.TimestampType()),
 ])
-CORRECTIONS_TABLE = T.StructType.fromDDL(
-    "correction_id BIGINT, title STRING, year INT, critic_score_pct DOUBLE, "
-    "production_budget_usd BIGINT, marketing_spend_usd BIGINT, corrected_at TIMESTAMP, note STRING")
-FEED_FILES_TABLE = T.StructType.fromDDL(
-    "file_id BIGINT, feed STRING, file_name STRING, received_at TIMESTAMP, body STRING")
-FEED_REGISTRY_TABLE = T.StructType.fromDDL(
-    "feed STRING, priority INT, file_format STRING, cadence_days INT, columns ARRAY<STRING>")
+CORRECTIONS_TABLE = T.StructType([
+    T.StructField("correction_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("critic_score_pct", T.DoubleType()),
+    T.StructField("production_budget_usd", T.LongType()),
+    T.StructField("marketing_spend_usd", T.LongType()),
+    T.StructField("corrected_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
+])
+FEED_FILES_TABLE = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+FEED_REGISTRY_TABLE = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("priority", T.IntegerType()),
+    T.StructField("file_format", T.StringType()),
+    T.StructField("cadence_days", T.IntegerType()),
+    T.StructField("columns", T.ArrayType(T.StringType())),
+])
 
 # Table name -> declared schema.
 TABLE_SCHEMAS = {
