@@ -12,7 +12,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds, profiles, reports, timeline
+from feedmerge.plans import catalog, feeds, ingest, profiles, reports, timeline
+from feedmerge.sources import storage
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CATALOG_COLUMNS, CRITIC_PRIORITY
 
@@ -287,3 +288,51 @@ def as_of_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue changes between the ends of June and December 2025."""
     return timeline.catalog_change_report(FilmTables(spark, folder), CUTOFF_A, CUTOFF_B)
+
+
+# ---------------------------------------------------------------- delivered files
+
+def ingest_critic_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Critic CSV files bound by position to the critic fields."""
+    return ingest.ingest_critic_files(FilmTables(spark, folder).feed_files)
+
+
+def ingest_box_office_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-office CSV files bound by position to their fields."""
+    return ingest.ingest_box_office_files(FilmTables(spark, folder).feed_files)
+
+
+def ingest_audience_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience JSON arrays bound by name to the audience fields."""
+    return ingest.ingest_audience_files(FilmTables(spark, folder).feed_files)
+
+
+def feed_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse and header checks per delivered file, written as a table."""
+    t = FilmTables(spark, folder)
+    report = ingest.feed_file_validation(t.feed_files, t.feed_registry)
+    return storage.publish_table(report, spark, "feed_file_validation")
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines a strict reader would reject, written to their own table."""
+    t = FilmTables(spark, folder)
+    return storage.publish_table(ingest.quarantine_bad_lines(t.feed_files, t.feed_registry), spark, "quarantined_lines")
+
+
+def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from delivered files: parse, conform, merge by registry
+    priority, derive metrics and publish the catalogue as ``film_catalog``."""
+    t = FilmTables(spark, folder)
+    priorities = ingest.registry_priorities(t.feed_registry)
+    unified = catalog.order_catalog(
+        catalog.resolve_catalog(ingest.feeds_from_files(t.feed_files, priorities)).select(*CATALOG_COLUMNS))
+    stored = storage.publish_table(unified, spark, "film_catalog")
+    return storage.check_published(stored, ["title", "year"])
+
+
+def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified catalogue written as Parquet, registered as ``film_catalog``
+    and returned as read back."""
+    stored = storage.publish_table(catalog.unified_catalog(FilmTables(spark, folder)), spark, "film_catalog")
+    return storage.check_published(stored, ["title", "year"])
