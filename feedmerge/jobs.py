@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds, ingest, profiles, reports, timeline
+from feedmerge.plans import catalog, feeds, ingest, linkage, models, profiles, reports, timeline
 from feedmerge.sources import storage
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CATALOG_COLUMNS, CRITIC_PRIORITY
@@ -336,3 +336,32 @@ def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     and returned as read back."""
     stored = storage.publish_table(catalog.unified_catalog(FilmTables(spark, folder)), spark, "film_catalog")
     return storage.check_published(stored, ["title", "year"])
+
+
+# ---------------------------------------------------------------- fuzzy linkage
+
+def title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films of one year whose titles differ by one typo."""
+    return linkage.title_clusters(FilmTables(spark, folder))
+
+
+def cross_year_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with equal titles one year apart, grouped."""
+    return linkage.cross_year_linkage(FilmTables(spark, folder))
+
+
+# ---------------------------------------------------------------- models and sketches
+
+def approx_roi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-year ROI quartiles from a quantile sketch."""
+    return models.approx_roi_quantiles(FilmTables(spark, folder))
+
+
+def audience_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fit of audience score on critic scores."""
+    return models.audience_score_model(FilmTables(spark, folder))
+
+
+def profitability_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifier of positive ROI, scored on held-out recent years."""
+    return models.profitability_classifier(FilmTables(spark, folder))
