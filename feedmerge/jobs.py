@@ -12,8 +12,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds, ingest, linkage, models, profiles, reports, timeline
+from feedmerge.plans import catalog, feeds, incremental, ingest, linkage, models, profiles, reports, timeline
 from feedmerge.sources import storage
+from feedmerge.streaming import catalog as stream_catalog
+from feedmerge.streaming import counts
+from feedmerge.streaming import files as stream_files
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CATALOG_COLUMNS, CRITIC_PRIORITY
 
@@ -365,3 +368,66 @@ def audience_score_model(spark: SparkSession, folder: str) -> DataFrame:
 def profitability_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier of positive ROI, scored on held-out recent years."""
     return models.profitability_classifier(FilmTables(spark, folder))
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+# Days folded per refresh step in the demonstration run; any size gives the same table.
+REFRESH_DAYS_PER_STEP = 91
+
+
+def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue kept current by folding each day's deliveries into stored state.
+
+    The run is interrupted half-way through the delivery days and resumed
+    from the recorded progress by a fresh refresh object, as a scheduler
+    restarting after a failure would; the stored catalogue is returned.
+    """
+    tables = FilmTables(spark, folder)
+    root = storage.new_run_dir(spark, "incremental_catalog")
+    feeds_with_time = feeds.default_feeds(tables, keep=("received_at",))
+    first = incremental.CatalogRefresh(spark, feeds_with_time, root)
+    pending = first.pending_days()
+    if pending:
+        first.run(until=pending[len(pending) // 2], days_per_step=REFRESH_DAYS_PER_STEP)
+    resumed = incremental.CatalogRefresh(spark, feeds_with_time, root)
+    resumed.run(days_per_step=REFRESH_DAYS_PER_STEP)
+    return storage.publish_table(resumed.catalog(), spark, "film_catalog_incremental", location=f"{root}/catalog")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue maintained from the feeds read as streams, late rows dropped.
+
+    The stream is started over the tables and runs until all available input
+    is consumed; the stored catalogue is then returned.
+    """
+    root = storage.new_run_dir(spark, "streaming_catalog")
+    _await(stream_catalog.run_streaming_catalog(spark, folder, root))
+    return stream_catalog.streamed_catalog(spark, root)
+
+
+def feed_rows_per_day_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving rows per feed table and day, counted by a streaming aggregation."""
+    root = storage.new_run_dir(spark, "feed_rows_per_day")
+    _await(counts.run_feed_rows_per_day(spark, folder, root))
+    return counts.feed_rows_per_day(spark, root)
+
+
+def audience_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-snapshot audience aggregates from the audience stream."""
+    root = storage.new_run_dir(spark, "audience_snapshots")
+    _await(counts.run_audience_snapshots(spark, folder, root))
+    return counts.audience_snapshots(spark, root)
+
+
+def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files landed as they arrive, each file once."""
+    root = storage.new_run_dir(spark, "file_ingest")
+    _await(stream_files.run_file_ingest(spark, folder, root))
+    return stream_files.landed_rows(spark, root)
