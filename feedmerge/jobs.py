@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds, incremental, ingest, linkage, models, profiles, reports, timeline
+from feedmerge.plans import catalog, feeds, history, incremental, ingest, linkage, models, profiles, reports, timeline
 from feedmerge.sources import storage
 from feedmerge.streaming import catalog as stream_catalog
 from feedmerge.streaming import counts
@@ -431,3 +431,14 @@ def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = storage.new_run_dir(spark, "file_ingest")
     _await(stream_files.run_file_ingest(spark, folder, root))
     return stream_files.landed_rows(spark, root)
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-level versions of every catalogue record, corrections included."""
+    return history.catalog_history(FilmTables(spark, folder))
+
+
+def dedupe_audience_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The audience feed without repeated deliveries, written as a table."""
+    unique_rows = FilmTables(spark, folder).audience_ratings.distinct()
+    return storage.publish_table(unique_rows, spark, "audience_ratings_deduplicated")
