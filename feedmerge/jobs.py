@@ -196,6 +196,11 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.null_profile(FilmTables(spark, folder))
 
 
+def invalid_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Implausible feed values per table, column and rule."""
+    return profiles.invalid_values_report(FilmTables(spark, folder))
+
+
 def keyless_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows without a usable title or year, per feed table."""
     return profiles.keyless_rows_report(FilmTables(spark, folder))

@@ -265,3 +265,55 @@ def corrections_audit(tables: FilmTables) -> DataFrame:
             else provider_value.when(F.col("field") == c, value)
     joined = joined.withColumn("provider_value", provider_value)
     return joined.select("correction_id", "field", "provider_value", "corrected_value", "superseded")
+
+
+# Plausibility rules: table, column, rule name, and the offending condition's bounds
+# (values outside [low, high] offend; None means unbounded; "zero" flags exact zeros).
+VALUE_RULES = [
+    ("critic_scores", "critic_score_percentage", "out_of_range", 0, 100),
+    ("critic_scores", "top_critic_score", "out_of_range", 0, 10),
+    ("audience_ratings", "audience_average_score", "out_of_range", 0, 10),
+    ("critic_scores", "total_critic_reviews_counted", "negative", 0, None),
+    ("audience_ratings", "total_audience_ratings", "negative", 0, None),
+    ("audience_ratings", "domestic_box_office_gross", "negative", 0, None),
+    ("domestic_gross", "box_office_gross_usd", "negative", 0, None),
+    ("international_gross", "box_office_gross_usd", "negative", 0, None),
+    ("film_financials", "production_budget_usd", "negative", 0, None),
+    ("film_financials", "marketing_spend_usd", "negative", 0, None),
+    ("film_financials", "production_budget_usd", "zero", None, None),
+]
+
+
+def _offends(column: str, rule: str, low, high) -> Column:
+    c = F.col(column)
+    if rule == "zero":
+        return c == 0
+    cond = c < low if low is not None else F.lit(False)
+    if high is not None:
+        cond = cond | (c > high)
+    return cond
+
+
+def invalid_values_report(tables: FilmTables) -> DataFrame:
+    """Counts of implausible feed values per table, column and rule, with the smallest offender.
+
+    Each table is scanned once, all of its rules evaluated in one aggregation.
+    """
+    parts = []
+    for name in FEED_TABLES:
+        rules = [r for r in VALUE_RULES if r[0] == name]
+        if not rules:
+            continue
+        aggs = []
+        for i, (_, column, rule, low, high) in enumerate(rules):
+            bad = _offends(column, rule, low, high)
+            aggs += [F.count(F.when(bad, 1)).alias(f"n{i}"),
+                     F.min(F.when(bad, F.col(column).cast("double"))).alias(f"m{i}")]
+        counted = tables.table(name).agg(*aggs)
+        entries = F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                                     F.col(f"n{i}").alias("bad_rows"), F.col(f"m{i}").alias("example_value"))
+                            for i, (_, column, rule, _, _) in enumerate(rules)])
+        parts.append(counted.select(F.lit(name).alias("table_name"), F.explode(entries).alias("e")))
+    out = union_by_name(parts)
+    return out.select("table_name", "e.column_name", "e.rule", "e.bad_rows", "e.example_value") \
+        .where(F.col("bad_rows") > 0)
