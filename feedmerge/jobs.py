@@ -377,10 +377,6 @@ def profitability_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and streaming
 
-# Days folded per refresh step in the demonstration run; any size gives the same table.
-REFRESH_DAYS_PER_STEP = 91
-
-
 def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue kept current by folding each day's deliveries into stored state.
 
@@ -394,9 +390,9 @@ def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     first = incremental.CatalogRefresh(spark, feeds_with_time, root)
     pending = first.pending_days()
     if pending:
-        first.run(until=pending[len(pending) // 2], days_per_step=REFRESH_DAYS_PER_STEP)
+        first.run(until=pending[len(pending) // 2])
     resumed = incremental.CatalogRefresh(spark, feeds_with_time, root)
-    resumed.run(days_per_step=REFRESH_DAYS_PER_STEP)
+    resumed.run()
     return storage.publish_table(resumed.catalog(), spark, "film_catalog_incremental", location=f"{root}/catalog")
 
 

@@ -18,28 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.sources.storage import shared_dir
+from feedmerge.sources.storage import checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every vertex that has an edge; ``component``
     is the smallest vertex of its component."""
-    spark = edges.sparkSession
-    shared_dir(spark)
     forward = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    both = forward.union(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    both = checkpoint(forward.union(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                      .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
 
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.min("src")).alias("label")).checkpoint()
+    labels = checkpoint(both.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.min("dst"), F.min("src")).alias("label")))
     while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         taken = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
         hop = taken.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        jumped = taken.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("next", "label")).alias("label")).checkpoint()
+        jumped = checkpoint(taken.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("next", "label")).alias("label")))
         moved = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         settled = moved.limit(1).count() == 0
         labels = jumped

@@ -139,11 +139,18 @@ class CatalogRefresh:
         log = self.spark.createDataFrame([(d, path, step_id) for d in days], self.PROGRESS)
         log.write.mode("append").parquet(f"{self.root}/progress")
 
-    def run(self, until: dt.date | None = None, days_per_step: int = 1) -> None:
-        """Process pending days up to ``until`` (all when None), ``days_per_step`` at a time."""
+    def run(self, until: dt.date | None = None, days_per_step: int | None = None) -> None:
+        """Process pending days up to ``until`` (all when None).
+
+        By default one step folds every pending day: a step scans the feeds
+        once for its whole day range, so a scheduler that fell behind catches
+        up in one pass.  ``days_per_step=1`` folds and records day by day;
+        the stored table is the same either way.
+        """
         pending = self.pending_days(until)
-        for i in range(0, len(pending), days_per_step):
-            self.step(pending[i:i + days_per_step])
+        size = days_per_step or max(len(pending), 1)
+        for i in range(0, len(pending), size):
+            self.step(pending[i:i + size])
 
     def catalog(self) -> DataFrame:
         """The stored catalogue: the current state resolved, in catalogue order."""

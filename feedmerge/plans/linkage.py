@@ -23,6 +23,7 @@ from feedmerge.operators.graph import connected_components
 from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, feed_rows, rows_of
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CRITIC_PRIORITY
+from feedmerge.sources.storage import checkpoint
 
 MIN_CLUSTER_TITLE = 8
 
@@ -42,10 +43,10 @@ def deletion_variants(films: DataFrame, title: str = NORM_TITLE) -> DataFrame:
 
 def title_clusters(tables: FilmTables, min_length: int = MIN_CLUSTER_TITLE) -> DataFrame:
     """Films of one year whose titles are one typo apart, grouped into clusters."""
-    films = catalog_entities(tables).where(
+    films = checkpoint(catalog_entities(tables).where(
         F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull() & (F.length(NORM_TITLE) >= min_length)
-    ).select(NORM_TITLE, "year").checkpoint()
-    variants = deletion_variants(films).checkpoint()
+    ).select(NORM_TITLE, "year"))
+    variants = checkpoint(deletion_variants(films))
 
     # Equal length, one position different: film -> hub (year, variant, position), hubs shared by 2+ films.
     shared = variants.groupBy("year", "variant", "pos").agg(F.count("*").alias("films")).where(F.col("films") > 1)
@@ -67,10 +68,10 @@ def title_clusters(tables: FilmTables, min_length: int = MIN_CLUSTER_TITLE) -> D
 
 def cross_year_linkage(tables: FilmTables) -> DataFrame:
     """Films with the same title one year apart across feeds, grouped."""
-    per_film = feed_rows(tables).where(F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull()) \
-        .groupBy(NORM_TITLE, "year").agg(
-            (rows_of(CRITIC_PRIORITY) > 0).alias("has_critic"),
-            ((rows_of(AUDIENCE_PRIORITY) + rows_of(BOX_OFFICE_PRIORITY)) > 0).alias("has_other")).checkpoint()
+    per_film = checkpoint(feed_rows(tables).where(F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull())
+                          .groupBy(NORM_TITLE, "year").agg(
+                              (rows_of(CRITIC_PRIORITY) > 0).alias("has_critic"),
+                              ((rows_of(AUDIENCE_PRIORITY) + rows_of(BOX_OFFICE_PRIORITY)) > 0).alias("has_other")))
     critic = per_film.where("has_critic").select(
         NORM_TITLE, F.col("year").alias("critic_year"),
         F.explode(F.array(F.col("year") - 1, F.col("year") + 1)).alias("year"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.plans.catalog import catalog_entities
 from feedmerge.plans.feeds import FilmTables
+from feedmerge.sources.storage import checkpoint
 
 
 def approx_roi_quantiles(tables: FilmTables, accuracy: int = 10_000) -> DataFrame:
@@ -77,9 +78,9 @@ def profitability_classifier(tables: FilmTables, holdout_share: float = 0.2) ->
     films = catalog_entities(tables).where(
         F.col("roi").isNotNull() & F.col("critic_score_pct").isNotNull() & F.col("audience_avg_score").isNotNull()
         & (F.col("production_budget_usd") > 0) & F.col("year").isNotNull())
-    films = films.select("title", "year", "critic_score_pct", "audience_avg_score",
-                         F.log10("production_budget_usd").alias("log_budget"),
-                         (F.col("roi") > 0).cast("double").alias("label")).checkpoint()
+    films = checkpoint(films.select("title", "year", "critic_score_pct", "audience_avg_score",
+                                    F.log10("production_budget_usd").alias("log_budget"),
+                                    (F.col("roi") > 0).cast("double").alias("label")))
     split_year = films.agg(F.percentile_approx("year", 1.0 - holdout_share, 10_000)).scalar()
     train = films.where(F.col("year") < split_year)
     test = films.where(F.col("year") >= split_year)

@@ -7,7 +7,6 @@ duplicates, missing values, spelling variants, conflicts between feeds.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 from feedmerge.functions.casts import parse_int_text
 from feedmerge.functions.titles import entity_key, normalise_title
 from feedmerge.operators.merge import PRIORITY, best_source, stack_feeds
+from feedmerge.operators.ranking import ranked_top
 from feedmerge.operators.stacking import union_by_name
-from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, feed_rows, resolve_catalog, rows_of
+from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, feed_rows, rows_of
 from feedmerge.plans.feeds import FilmTables, audience_feed, box_office_feed, critic_feed, default_feeds, domestic_part
 from feedmerge.plans.schemas import (
     AUDIENCE_PRIORITY,
@@ -205,19 +205,15 @@ def approx_top_titles(tables: FilmTables, k: int = 10) -> DataFrame:
     rows = tables.audience_ratings.where(F.col("title").isNotNull())
     counts = rows.groupBy(normalise_title("title").alias(NORM_TITLE)).agg(F.count("*").alias("estimated_rows"))
     order = [F.col("estimated_rows").desc(), F.col(NORM_TITLE).asc()]
-    from feedmerge.plans.reports import _ranked_top
-
-    return _ranked_top(counts, order, k).select("rank", NORM_TITLE, "estimated_rows")
+    return ranked_top(counts, order, k).select("rank", NORM_TITLE, "estimated_rows")
 
 
 def hot_entity_profile(tables: FilmTables, k: int = 20) -> DataFrame:
     """The ``k`` films with the most feed rows and their share of all rows."""
-    from feedmerge.plans.reports import _ranked_top
-
     rows = feed_rows(tables)
     per_film = rows.groupBy(NORM_TITLE, "year").agg(F.count("*").alias("total_rows"))
     order = [F.col("total_rows").desc(), F.col(NORM_TITLE).asc_nulls_first(), F.col("year").asc_nulls_first()]
-    top = _ranked_top(per_film, order, k)
+    top = ranked_top(per_film, order, k)
     all_rows = rows.agg(F.count("*")).scalar()
     return top.select("rank", NORM_TITLE, "year", "total_rows", F.try_divide(F.col("total_rows"), all_rows).alias("share"))
 

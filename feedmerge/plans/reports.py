@@ -2,8 +2,9 @@
 
 Every report starts from the unordered catalogue (one row per film) or adds
 its own per-film aggregates to the merge's single shuffle.  Per-year and
-per-band results are small; the plans never move a whole year of films into
-one task except where an exact median needs it (see :func:`exact_median`).
+per-band results are small, and no plan moves a whole year of films into one
+task: exact medians come from a sketch bracket and a count below it
+(:func:`feedmerge.operators.quantiles.exact_median`).
 """
 
 from __future__ import annotations
@@ -11,19 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmerge.operators.quantiles import exact_median
+from feedmerge.operators.ranking import ranked_top
 from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, has_rows_of, rows_of
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY, CATALOG_COLUMNS, CRITIC_PRIORITY
-
-
-def exact_median(col: str) -> Column:
-    """Aggregate: exact median, the mean of the two middle values for an even count.
-
-    Spark's ``median`` keeps one counter per distinct value of the group, so
-    its memory grows with the distinct values of one group (here one release
-    year or budget band), not with the table.
-    """
-    return F.median(col)
+from feedmerge.sources.storage import checkpoint
 
 
 def _catalog(tables: FilmTables) -> DataFrame:
@@ -43,15 +37,17 @@ def feed_coverage(tables: FilmTables) -> DataFrame:
 
 def yearly_summary(tables: FilmTables) -> DataFrame:
     """Per release year: films, worldwide gross total and median, mean scores, profitable share."""
-    films = _catalog(tables).where(F.col("year").isNotNull())
-    return films.groupBy("year").agg(
+    films = checkpoint(_catalog(tables).where(F.col("year").isNotNull()))
+    totals = films.groupBy("year").agg(
         F.count("*").alias("films"),
         F.try_sum("worldwide_gross_usd").alias("gross_total"),
-        exact_median("worldwide_gross_usd").alias("gross_median"),
         F.avg("critic_score_pct").alias("avg_critic_score"),
         F.avg("audience_avg_score").alias("avg_audience_score"),
         F.try_divide(F.count(F.when(F.col("roi") > 0, 1)), F.count("roi")).alias("profitable_share"),
     )
+    medians = exact_median(films, ["year"], "worldwide_gross_usd", "gross_median")
+    return totals.join(medians, "year", "left").select(
+        "year", "films", "gross_total", "gross_median", "avg_critic_score", "avg_audience_score", "profitable_share")
 
 
 def roi_rank_within_year(tables: FilmTables, k: int = 5) -> DataFrame:
@@ -67,21 +63,12 @@ def roi_rank_within_year(tables: FilmTables, k: int = 5) -> DataFrame:
                          "worldwide_gross_usd", "production_budget_usd")
 
 
-def _ranked_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of ``df`` in ``order`` with a 1-based ``rank``.
-
-    The limit runs as a map-side top-k; only those ``k`` rows are numbered.
-    """
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def critic_audience_gap(tables: FilmTables, k: int = 100) -> DataFrame:
     """The ``k`` films where critics and audiences disagree most (both on 0-100)."""
     films = _catalog(tables).where(F.col("critic_score_pct").isNotNull() & F.col("audience_avg_score").isNotNull())
     films = films.withColumn("gap", F.col("audience_avg_score") * 10 - F.col("critic_score_pct"))
     order = [F.abs("gap").desc(), F.col("title").asc_nulls_first(), F.col("year").asc_nulls_first()]
-    return _ranked_top(films, order, k).select("rank", "title", "year", "critic_score_pct",
+    return ranked_top(films, order, k).select("rank", "title", "year", "critic_score_pct",
                                                "audience_avg_score", "gap")
 
 
@@ -89,7 +76,7 @@ def top_films_by_critic_score(tables: FilmTables, k: int = 10) -> DataFrame:
     """The ``k`` best films by critic score."""
     films = _catalog(tables).where(F.col("critic_score_pct").isNotNull())
     order = [F.col("critic_score_pct").desc(), F.col("title").asc_nulls_first(), F.col("year").asc_nulls_first()]
-    return _ranked_top(films, order, k).select("rank", "title", "year", "critic_score_pct")
+    return ranked_top(films, order, k).select("rank", "title", "year", "critic_score_pct")
 
 
 def score_correlation_by_year(tables: FilmTables, min_pairs: int = 3) -> DataFrame:
@@ -128,14 +115,14 @@ def budget_band(col: str = "production_budget_usd") -> Column:
 
 def budget_band_profitability(tables: FilmTables) -> DataFrame:
     """Profitability per production budget band."""
-    films = _catalog(tables).where(F.col("production_budget_usd") > 0).withColumn("band", budget_band())
-    return films.groupBy("band").agg(
+    films = checkpoint(_catalog(tables).where(F.col("production_budget_usd") > 0).withColumn("band", budget_band()))
+    totals = films.groupBy("band").agg(
         F.count("*").alias("films"),
         F.count("roi").alias("roi_films"),
         F.count(F.when(F.col("roi") > 0, 1)).alias("profitable"),
         F.avg("roi").alias("avg_roi"),
-        exact_median("roi").alias("median_roi"),
     )
+    return totals.join(exact_median(films, ["band"], "roi", "median_roi"), "band", "left")
 
 
 def remake_titles(tables: FilmTables) -> DataFrame:

@@ -227,7 +227,10 @@ def utc_micros(moment: datetime) -> int:
 
 
 def received_by(cutoff: datetime) -> Column:
-    return F.unix_micros("received_at") <= F.lit(utc_micros(cutoff))
+    """Rows received at or before ``cutoff``; a plain comparison, so Parquet scans can skip data."""
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=timezone.utc)
+    return F.col("received_at") <= F.lit(cutoff)
 
 
 def as_of_catalog(tables: FilmTables, cutoff: datetime) -> DataFrame:

@@ -64,3 +64,14 @@ def check_published(stored: DataFrame, key: list[str]) -> DataFrame:
     if repeated.limit(1).count():
         raise RuntimeError(f"published table repeats a key: {repeated.limit(5).collect()}")
     return stored
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where a result is read more than once (so it is computed once) and
+    inside iterative jobs (so each round's plan stays short).  The data lives
+    on shared storage, so losing an executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

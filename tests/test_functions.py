@@ -105,3 +105,20 @@ def test_roi_ties_round_away_from_zero(spark):
 def test_entity_key_skips_null_parts(spark):
     df = spark.createDataFrame([("1917", None), (None, 1917), ("a b", 2001), (None, None)], "t string, y int")
     assert [r[0] for r in df.select(entity_key("t", "y")).collect()] == ["1917", "1917", "a b__2001", ""]
+
+
+def test_utc_days_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from feedmerge.functions.dates import period_from_file_name, utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    moment = dt.datetime(2025, 3, 1, 2, 30, tzinfo=dt.timezone.utc)
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(moment, "critic/scores_2025-02-28.csv")], "t timestamp, f string")
+            row = df.select(utc_date("t").alias("d"), period_from_file_name("f").alias("p")).first()
+            assert row["d"] == dt.date(2025, 3, 1) and row["p"] == dt.date(2025, 2, 28)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

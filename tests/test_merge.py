@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedmerge.plans import catalog
 from feedmerge.plans.feeds import FilmTables, box_office_feed
