@@ -410,6 +410,7 @@ def streaming_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = storage.new_run_dir(spark, "streaming_catalog")
     _await(stream_catalog.run_streaming_catalog(spark, folder, root))
+    stream_catalog.compact_state(spark, root)
     return stream_catalog.streamed_catalog(spark, root)
 
 

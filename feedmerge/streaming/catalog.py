@@ -48,19 +48,20 @@ def late_flag(period: Column | None, days: int) -> Column:
     return F.coalesce(F.unix_micros("received_at") > limit, F.lit(False))
 
 
-def _feed_streams(spark: SparkSession, folder: str, late_after_days: int) -> DataFrame:
+def _feed_streams(spark: SparkSession, folder: str, late_after_days: int,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The five feed tables as one stream of model rows with priority, arrival, table and lateness."""
     parts = [
         ("critic_scores", CRITIC_PRIORITY, critic_feed,
-         stream_table(spark, folder, "critic_scores", CRITIC_TABLE), period_from_file_name("file_name")),
+         stream_table(spark, folder, "critic_scores", CRITIC_TABLE, max_files_per_trigger), period_from_file_name("file_name")),
         ("audience_ratings", AUDIENCE_PRIORITY, audience_feed,
-         stream_table(spark, folder, "audience_ratings", AUDIENCE_TABLE), F.col("snapshot_date")),
+         stream_table(spark, folder, "audience_ratings", AUDIENCE_TABLE, max_files_per_trigger), F.col("snapshot_date")),
         ("domestic_gross", BOX_OFFICE_PRIORITY, domestic_part,
-         stream_table(spark, folder, "domestic_gross", GROSS_TABLE), F.col("report_month")),
+         stream_table(spark, folder, "domestic_gross", GROSS_TABLE, max_files_per_trigger), F.col("report_month")),
         ("international_gross", BOX_OFFICE_PRIORITY, international_part,
-         stream_table(spark, folder, "international_gross", GROSS_TABLE), F.col("report_month")),
+         stream_table(spark, folder, "international_gross", GROSS_TABLE, max_files_per_trigger), F.col("report_month")),
         ("film_financials", BOX_OFFICE_PRIORITY, financials_part,
-         stream_table(spark, folder, "film_financials", FINANCIALS_TABLE), None),
+         stream_table(spark, folder, "film_financials", FINANCIALS_TABLE, max_files_per_trigger), None),
     ]
     feeds = []
     for name, priority, conform, stream, period in parts:
@@ -77,10 +78,15 @@ LATE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.Struc
 
 
 def run_streaming_catalog(spark: SparkSession, folder: str, root: str,
-                          late_after_days: int = LATE_AFTER_DAYS, available_now: bool = True):
-    """Start (or resume) the stream; with ``available_now`` it stops once the input is consumed."""
+                          late_after_days: int = LATE_AFTER_DAYS, available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
+    """Start (or resume) the stream; with ``available_now`` it stops once the input is consumed.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a backlog is folded
+    in pieces of known size rather than in one batch.
+    """
     root = root.rstrip("/")
-    rows = _feed_streams(spark, folder, late_after_days)
+    rows = _feed_streams(spark, folder, late_after_days, max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where("is_late").groupBy("table_name").agg(F.count("*").alias("rows")), root, LATE, batch_id)
@@ -102,9 +108,45 @@ def _states(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, root, STATE, T.StructType(fields))
 
 
+SNAPSHOT = "snapshot"
+
+
+def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest compacted snapshot merged with the deltas of later batches."""
+    root = root.rstrip("/")
+    deltas = _states(spark, root)
+    snapshots = read_batches(spark, root, SNAPSHOT, deltas.drop("batch_id").schema)
+    covered = snapshots.agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return merge_states(deltas.drop("batch_id"))
+    base = snapshots.where(F.col("batch_id") == covered).drop("batch_id")
+    return merge_states(base, deltas.where(F.col("batch_id") > covered).drop("batch_id"))
+
+
+def compact_state(spark: SparkSession, root: str) -> None:
+    """Fold every stored delta into one snapshot, recorded under the last batch id it covers.
+
+    Readers then merge the snapshot with newer deltas only; the deltas
+    themselves are kept, so compaction can run while the stream runs.
+    """
+    root = root.rstrip("/")
+    upto = _states(spark, root).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    deltas = _states(spark, root)
+    snapshots = read_batches(spark, root, SNAPSHOT, deltas.drop("batch_id").schema)
+    covered = snapshots.agg(F.max("batch_id")).first()[0]
+    if covered is not None and covered >= upto:
+        return
+    base = snapshots.where(F.col("batch_id") == covered).drop("batch_id") if covered is not None else None
+    newer = deltas.where((F.col("batch_id") <= upto) & (F.col("batch_id") > (covered if covered is not None else -1)))
+    parts = ([base] if base is not None else []) + [newer.drop("batch_id")]
+    write_batch(merge_states(*parts), root, SNAPSHOT, upto)
+
+
 def streamed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The stored catalogue: every batch's state delta merged, resolved by feed priority."""
-    state = merge_states(_states(spark, root.rstrip("/")).drop("batch_id"))
+    """The stored catalogue: the state (snapshot plus later deltas) resolved by feed priority."""
+    state = current_state(spark, root)
     priorities = [CRITIC_PRIORITY, AUDIENCE_PRIORITY, BOX_OFFICE_PRIORITY]
     return order_catalog(state_to_catalog(state, priorities).select(*CATALOG_COLUMNS))
 

@@ -43,13 +43,32 @@ def test_refresh_day_by_day_equals_one_batch_and_resumes(spark, tiny):
     assert rows(resumed.catalog()) == before
 
 
+def test_streaming_catalog_in_small_batches_equals_one_batch(spark, tiny):
+    """Tables landed as several files each, streamed one file per trigger, give the one-batch result."""
+    landed = tempfile.mkdtemp(prefix="landed-")
+    t = FilmTables(spark, tiny)
+    for name in ["critic_scores", "audience_ratings", "domestic_gross", "international_gross", "film_financials"]:
+        t.table(name).repartition(3).write.parquet(f"{landed}/{name}.parquet")
+    small = tempfile.mkdtemp(prefix="stream-small-")
+    whole = tempfile.mkdtemp(prefix="stream-whole-")
+    stream_catalog.run_streaming_catalog(spark, landed, small, max_files_per_trigger=1).awaitTermination()
+    stream_catalog.run_streaming_catalog(spark, tiny, whole).awaitTermination()
+    batches = spark.read.parquet(f"{small}/state").select("batch_id").distinct().count()
+    assert batches >= 3
+    assert rows(stream_catalog.streamed_catalog(spark, small)) == rows(stream_catalog.streamed_catalog(spark, whole))
+
+
 def test_streaming_catalog_restart_reads_nothing_twice(spark, tiny):
     root = tempfile.mkdtemp(prefix="stream-catalog-")
     stream_catalog.run_streaming_catalog(spark, tiny, root).awaitTermination()
     first = rows(stream_catalog.streamed_catalog(spark, root))
     late = {r["table_name"]: r["late_rows"] for r in stream_catalog.late_row_counts(spark, root).collect()}
+    stream_catalog.compact_state(spark, root)
+    assert rows(stream_catalog.streamed_catalog(spark, root)) == first
     stream_catalog.run_streaming_catalog(spark, tiny, root).awaitTermination()
     assert rows(stream_catalog.streamed_catalog(spark, root)) == first
+    stream_catalog.compact_state(spark, root)
+    assert rows(stream_catalog.streamed_catalog(spark, root)) == first
     assert {r["table_name"]: r["late_rows"] for r in stream_catalog.late_row_counts(spark, root).collect()} == late
     assert late
 
