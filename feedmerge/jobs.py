@@ -259,8 +259,23 @@ def monthly_gross_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domestic_gross_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of reported domestic gross."""
-    return timeline.domestic_gross_history(FilmTables(spark, folder))
+    """Type-2 history of reported domestic gross, kept as a stored table.
+
+    The history of the report months up to the middle one is stored first;
+    the later months are then merged into it, rewriting only each film's
+    current version, and the stored result is returned.
+    """
+    from pyspark.sql import functions as F
+
+    months = timeline.monthly_domestic_gross(FilmTables(spark, folder))
+    middle = months.agg(F.percentile_approx("report_month", 0.5)).first()[0]
+    root = storage.new_run_dir(spark, "domestic_gross_history")
+    if middle is None:
+        return storage.publish_table(timeline.gross_versions(months), spark, "domestic_gross_history", f"{root}/v1")
+    stored = storage.publish_table(timeline.gross_versions(months.where(F.col("report_month") <= middle)),
+                                   spark, "domestic_gross_history", f"{root}/v1")
+    merged = timeline.merge_gross_history(stored, months.where(F.col("report_month") > middle))
+    return storage.publish_table(merged, spark, "domestic_gross_history", f"{root}/v2")
 
 
 def critic_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:

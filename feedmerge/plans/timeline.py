@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions.dates import days_between, period_from_file_name, utc_date
+from feedmerge.functions.metrics import roi, total_cost, worldwide_gross
 from feedmerge.functions.titles import normalise_title
 from feedmerge.operators.merge import PRIORITY, stack_feeds
 from feedmerge.operators.stacking import union_by_name
-from feedmerge.plans.catalog import NORM_TITLE, order_catalog, resolve_catalog
+from feedmerge.plans.catalog import NORM_TITLE, entity_keys, order_catalog, resolve_catalog
 from feedmerge.plans.feeds import FilmTables, audience_feed, critic_feed, default_feeds
 from feedmerge.plans.schemas import CATALOG_COLUMNS, MODEL
 
@@ -127,9 +128,14 @@ def monthly_gross_increments(tables: FilmTables) -> DataFrame:
     return _with_previous(_monthly_domestic(tables), "report_month", "gross", "prev_gross", "increment")
 
 
+def monthly_domestic_gross(tables: FilmTables) -> DataFrame:
+    """Per film and report month, the largest reported domestic gross (months without one skipped)."""
+    return _monthly_domestic(tables).where(F.col("gross").isNotNull())
+
+
 def domestic_gross_history(tables: FilmTables) -> DataFrame:
     """Type-2 history of each film's reported domestic gross: one version per change."""
-    return gross_versions(_monthly_domestic(tables).where(F.col("gross").isNotNull()))
+    return gross_versions(monthly_domestic_gross(tables))
 
 
 def gross_versions(monthly: DataFrame) -> DataFrame:
@@ -218,14 +224,6 @@ def budget_revisions(tables: FilmTables) -> DataFrame:
                           F.try_subtract("latest", "first").alias("change"))
 
 
-def utc_micros(moment: datetime) -> int:
-    """Epoch microseconds of an aware datetime (naive ones are taken as UTC)."""
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    delta = moment - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def received_by(cutoff: datetime) -> Column:
     """Rows received at or before ``cutoff``; a plain comparison, so Parquet scans can skip data."""
     if cutoff.tzinfo is None:
@@ -257,9 +255,6 @@ def catalog_change_report(tables: FilmTables, cutoff_a: datetime, cutoff_b: date
     ``changed_columns`` lists the differing columns in catalogue order; a
     NULL against a value differs, two NULLs do not.
     """
-    from feedmerge.functions.metrics import roi, total_cost, worldwide_gross
-    from feedmerge.plans.catalog import entity_keys
-
     feeds = default_feeds(tables, keep=("received_at",))
     stacked = stack_feeds(feeds, MODEL, keep=("received_at",)).withColumns(entity_keys())
     in_a, in_b = received_by(cutoff_a), received_by(cutoff_b)

@@ -142,3 +142,18 @@ def test_storage_folders_are_fresh(spark):
     a = storage.new_run_dir(spark, "x")
     b = storage.new_run_dir(spark, "x")
     assert a != b and a.startswith(storage.shared_dir(spark).rstrip("/"))
+
+
+def test_gross_history_merge_equals_full_rebuild(spark, sf001):
+    import datetime as dt
+    from feedmerge.plans import timeline
+
+    t = FilmTables(spark, sf001)
+    months = timeline.monthly_domestic_gross(t)
+    full = rows(timeline.gross_versions(months))
+    for cut in (dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2026, 6, 30)):
+        stored = timeline.gross_versions(months.where(F.col("report_month") <= F.lit(cut)))
+        closed = rows(stored.where(~F.col("is_current")))
+        merged = timeline.merge_gross_history(stored, months.where(F.col("report_month") > F.lit(cut)))
+        assert rows(merged) == full
+        assert set(closed) <= set(rows(merged))
