@@ -39,12 +39,18 @@ def conform_schema(df: DataFrame, schema: T.StructType, keep: Iterable[str] = ()
     Columns named in ``keep`` (bookkeeping such as a priority tag or an
     arrival time) are carried after the model columns unchanged.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
+    current = df.schema
+    keep = [name for name in keep if name not in schema.fieldNames()]
+    conformed = [(f.name, f.dataType) for f in schema.fields] + \
+        [(name, current[name].dataType) for name in keep if name in current.fieldNames()]
+    if [(f.name, f.dataType) for f in current.fields] == conformed:
+        return df
+    types = {f.name: f.dataType for f in current.fields}
     cols = []
     for field in schema.fields:
         if field.name in types:
             cols.append(lenient_cast(field.name, types[field.name], field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    extra = [F.col(name) for name in keep if name in types and name not in schema.fieldNames()]
+    extra = [F.col(name) for name in keep if name in types]
     return df.select(*cols, *extra)

@@ -29,9 +29,14 @@ PRIORITY = "priority"
 
 
 def best_value(col: str, priorities: Sequence[int], priority_col: str = PRIORITY) -> Column:
-    """Aggregate: the smallest non-NULL value of ``col`` at the best priority having one."""
-    levels = [F.min(F.when(F.col(priority_col) == F.lit(p), F.col(col))) for p in sorted(set(priorities))]
-    return levels[0] if len(levels) == 1 else F.coalesce(*levels)
+    """Aggregate: the smallest non-NULL value of ``col`` at the best priority having one.
+
+    Written as one SQL expression, ``coalesce(min(CASE WHEN priority = p0 THEN
+    col END), min(CASE WHEN priority = p1 ...), ...)``, so building it costs
+    one call into the JVM however many priority levels there are.
+    """
+    levels = [f"min(CASE WHEN `{priority_col}` = {int(p)} THEN `{col}` END)" for p in sorted(set(priorities))]
+    return F.expr(levels[0] if len(levels) == 1 else f"coalesce({', '.join(levels)})")
 
 
 def best_source(col: str, priorities: Sequence[int], priority_col: str = PRIORITY) -> Column:
