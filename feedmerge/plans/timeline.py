@@ -38,17 +38,21 @@ def period_of(name: str) -> Column | None:
 
 
 def late_row_report(tables: FilmTables) -> DataFrame:
-    """Rows, late rows and the largest lag per feed table and period month."""
-    parts = []
-    for name in ["critic_scores", "audience_ratings", "domestic_gross", "international_gross"]:
-        df = tables.table(name).select(period_of(name).alias("period"), utc_date("received_at").alias("day"))
-        df = df.withColumn("lag_days", days_between("period", "day"))
-        parts.append(df.groupBy(F.lit(name).alias("table_name"),
-                                F.trunc("period", "month").alias("period_month")).agg(
-            F.count("*").alias("rows"),
-            F.count(F.when(F.col("lag_days") > LATE_AFTER_DAYS, 1)).alias("late_rows"),
-            F.max("lag_days").cast("int").alias("max_lag_days")))
-    return union_by_name(parts)
+    """Rows, late rows and the largest lag per feed table and period month.
+
+    The four tables are stacked as (table, period, arrival day) and counted
+    in one aggregation, so the report costs a single shuffle of partial counts.
+    """
+    names = ["critic_scores", "audience_ratings", "domestic_gross", "international_gross"]
+    stacked = union_by_name([
+        tables.table(name).select(F.lit(name).alias("table_name"), period_of(name).alias("period"),
+                                  utc_date("received_at").alias("day"))
+        for name in names])
+    lagged = stacked.withColumn("lag_days", days_between("period", "day"))
+    return lagged.groupBy("table_name", F.trunc("period", "month").alias("period_month")).agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(F.col("lag_days") > LATE_AFTER_DAYS, 1)).alias("late_rows"),
+        F.max("lag_days").cast("int").alias("max_lag_days"))
 
 
 # Feed table -> registry feed name.
