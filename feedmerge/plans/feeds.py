@@ -5,10 +5,10 @@
   text year is parsed leniently after that check, so ``'n/a'`` passes the
   check and becomes a NULL year.
 * box office: three monthly parts (domestic gross, international gross,
-  financials).  The reference shape joins them on raw title and year; the
-  merge instead stacks the parts as three feeds of the same priority, which
-  resolves to exactly the same values without materialising the join's
-  per-key products.
+  financials).  As a feed of its own it is their full outer join on raw
+  title and year; the merge instead stacks the parts as three feeds of the
+  same priority, which resolves to exactly the same values without
+  materialising the join's per-key products.
 """
 
 from __future__ import annotations
