@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
+
 from feedmerge.operators.graph import connected_components
 from feedmerge.plans import linkage
 from feedmerge.plans.catalog import catalog_entities
@@ -50,10 +52,11 @@ def brute_clusters(films, min_length=8):
     return out
 
 
-def test_title_clusters_match_all_pairs(spark):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_title_clusters_match_all_pairs(spark, folder_name):
     from tests.conftest import data_root
 
-    t = FilmTables(spark, os.path.join(data_root(), "sf0.01"))
+    t = FilmTables(spark, os.path.join(data_root(), folder_name))
     films = [(r[0], r[1]) for r in catalog_entities(t).select("norm_title", "year").collect()]
     got = {tuple(r) for r in linkage.title_clusters(t).collect()}
     assert got == brute_clusters(films)
