@@ -39,7 +39,7 @@ def best_value(col: str, priorities: Sequence[int], priority_col: str = PRIORITY
     return F.expr(levels[0] if len(levels) == 1 else f"coalesce({', '.join(levels)})")
 
 
-def best_source(col: str, priorities: Sequence[int], priority_col: str = PRIORITY) -> Column:
+def best_source(col: str, priority_col: str = PRIORITY) -> Column:
     """Aggregate: the best priority level that has a non-NULL value of ``col``."""
     return F.min(F.when(F.col(col).isNotNull(), F.col(priority_col)))
 

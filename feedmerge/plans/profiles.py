@@ -17,7 +17,7 @@ from feedmerge.operators.merge import PRIORITY, best_source, stack_feeds
 from feedmerge.operators.ranking import ranked_top
 from feedmerge.operators.stacking import union_by_name
 from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, feed_rows, rows_of
-from feedmerge.plans.feeds import FilmTables, audience_feed, box_office_feed, critic_feed, default_feeds, domestic_part
+from feedmerge.plans.feeds import FilmTables, audience_feed, box_office_feed, critic_feed, domestic_part
 from feedmerge.plans.schemas import (
     AUDIENCE_PRIORITY,
     BOX_OFFICE_PRIORITY,
@@ -69,8 +69,7 @@ def entity_key_index(tables: FilmTables) -> DataFrame:
 
 def field_provenance(tables: FilmTables) -> DataFrame:
     """For each film and resolved field, the feed that supplied the winning value."""
-    priorities = [p for p, _ in default_feeds(tables)]
-    sources = [best_source(c, priorities).alias(f"src_{c}") for c in VALUE_COLUMNS]
+    sources = [best_source(c).alias(f"src_{c}") for c in VALUE_COLUMNS]
     films = catalog_entities(tables, sources)
     entries = F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(f"src_{c}").alias("src"), F.col(c).cast("string").alias("value_text"))
