@@ -391,9 +391,10 @@ def profitability_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue kept current by folding each day's deliveries into stored state.
 
-    The run is interrupted half-way through the delivery days and resumed
-    from the recorded progress by a fresh refresh object, as a scheduler
-    restarting after a failure would; the stored catalogue is returned.
+    The run is interrupted half-way through the delivery days, its deltas are
+    compacted into a snapshot, and a fresh refresh object resumes from the
+    recorded progress, as a scheduler restarting after a failure would; the
+    stored catalogue (snapshot plus later deltas, resolved) is returned.
     """
     tables = FilmTables(spark, folder)
     root = storage.new_run_dir(spark, "incremental_catalog")
@@ -402,6 +403,7 @@ def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     pending = first.pending_days()
     if pending:
         first.run(until=pending[len(pending) // 2])
+        first.compact()
     resumed = incremental.CatalogRefresh(spark, feeds_with_time, root)
     resumed.run()
     return storage.publish_table(resumed.catalog(), spark, "film_catalog_incremental", location=f"{root}/catalog")

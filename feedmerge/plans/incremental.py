@@ -11,9 +11,13 @@ commutative and idempotent, which is what makes the refresh safe:
 
 The catalogue is then resolved from the state exactly like the batch merge
 (best feed priority having a value), with worldwide gross and ROI derived.
-State and progress are versioned Parquet folders under the shared folder;
-a step writes a new state version first and records its progress after, so
-a crash between the two only leaves an unreferenced folder behind.
+
+A step writes only the state of its own days (a delta, sized by that day's
+deliveries, not by the catalogue) and then records its progress, so a crash
+between the two only leaves an unreferenced folder behind.  The current state
+is the newest compacted snapshot merged with the deltas recorded after it;
+:meth:`CatalogRefresh.compact` folds those into a new snapshot from time to
+time.  Nothing stored is ever rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -87,24 +91,51 @@ class CatalogRefresh:
         self.feeds = feeds
         self.root = root.rstrip("/")
 
-    # -- progress log: one row per processed day, with the state version holding it
+    # -- progress log: one row per processed day, with the delta holding that day
     PROGRESS = T.StructType([T.StructField("day", T.DateType()), T.StructField("state", T.StringType()),
                              T.StructField("step", T.StringType())])
 
     def progress(self) -> DataFrame:
+        return self._log("progress", self.PROGRESS)
+
+    def last_day(self) -> dt.date | None:
+        return self.progress().agg(F.max("day")).first()[0]
+
+    COMPACTIONS = T.StructType([T.StructField("last_day", T.DateType()), T.StructField("snapshot", T.StringType())])
+
+    def _log(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(self.PROGRESS).parquet(f"{self.root}/progress")
-        except Exception as err:  # the log does not exist before the first step
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except Exception as err:  # a log does not exist before its first entry
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], self.PROGRESS)
+                return self.spark.createDataFrame([], schema)
             raise
 
-    def last_day(self) -> dt.date | None:
-        return self.progress().agg(F.max("day")).first()[0]
+    def current_state(self) -> DataFrame | None:
+        """The newest snapshot merged with every delta recorded after it (None before any step).
 
-    def current_state_path(self) -> str | None:
-        latest = self.progress().orderBy(F.col("day").desc(), F.col("step").desc()).select("state").limit(1).collect()
-        return latest[0]["state"] if latest else None
+        The lists read here hold one entry per step and per compaction, so
+        they are bounded by how often the job runs, not by the data.
+        """
+        snapshot = self._log("compactions", self.COMPACTIONS).orderBy(F.col("last_day").desc()).limit(1).collect()
+        progress = self.progress()
+        if snapshot:
+            progress = progress.where(F.col("day") > F.lit(snapshot[0]["last_day"]))
+        deltas = sorted({r["state"] for r in progress.select("state").distinct().collect()})
+        parts = ([self.spark.read.parquet(snapshot[0]["snapshot"])] if snapshot else []) + \
+            ([self.spark.read.parquet(*deltas)] if deltas else [])
+        return merge_states(*parts) if parts else None
+
+    def compact(self) -> None:
+        """Fold the current state into a snapshot covering every processed day."""
+        last = self.last_day()
+        state = self.current_state()
+        if state is None:
+            return
+        path = f"{self.root}/snapshots/{last.isoformat()}-{uuid.uuid4().hex[:12]}"
+        state.write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(last, path)], self.COMPACTIONS)
+        entry.write.mode("append").parquet(f"{self.root}/compactions")
 
     def pending_days(self, until: dt.date | None = None) -> list[dt.date]:
         """Delivery days (UTC) after the last processed one, in order.
@@ -125,17 +156,14 @@ class CatalogRefresh:
         return sorted(r["day"] for r in days.collect())
 
     def step(self, days: list[dt.date]) -> None:
-        """Fold the deliveries of ``days`` into the state, then record them as done."""
+        """Store the state of the deliveries of ``days`` as a delta, then record the days as done."""
         start, _ = _day_bounds(days[0])
         _, end = _day_bounds(days[-1])
         window = [(p, df.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))))
                   for p, df in self.feeds]
-        delta = rows_to_state(window)
-        previous = self.current_state_path()
-        state = delta if previous is None else merge_states(self.spark.read.parquet(previous), delta)
         step_id = f"{days[-1].isoformat()}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/state/{step_id}"
-        state.write.mode("errorifexists").parquet(path)
+        rows_to_state(window).write.mode("errorifexists").parquet(path)
         log = self.spark.createDataFrame([(d, path, step_id) for d in days], self.PROGRESS)
         log.write.mode("append").parquet(f"{self.root}/progress")
 
@@ -154,8 +182,8 @@ class CatalogRefresh:
 
     def catalog(self) -> DataFrame:
         """The stored catalogue: the current state resolved, in catalogue order."""
-        path = self.current_state_path()
-        if path is None:
+        state = self.current_state()
+        if state is None:
             raise RuntimeError("no day has been processed yet")
         priorities = [p for p, _ in self.feeds]
-        return order_catalog(state_to_catalog(self.spark.read.parquet(path), priorities).select(*CATALOG_COLUMNS))
+        return order_catalog(state_to_catalog(state, priorities).select(*CATALOG_COLUMNS))

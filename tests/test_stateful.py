@@ -30,6 +30,7 @@ def test_refresh_day_by_day_equals_one_batch_and_resumes(spark, tiny):
     stop = days[min(6, len(days) - 1)]
     daily.run(until=stop, days_per_step=1)
     assert daily.last_day() == stop
+    daily.compact()
     resumed = incremental.CatalogRefresh(spark, with_time, daily_root)
     assert resumed.pending_days()[0] > stop
     resumed.run(days_per_step=120)
@@ -37,10 +38,12 @@ def test_refresh_day_by_day_equals_one_batch_and_resumes(spark, tiny):
     once = incremental.CatalogRefresh(spark, with_time, once_root)
     once.run(days_per_step=10_000)
     assert rows(resumed.catalog()) == rows(once.catalog())
-    # Re-applying a finished day changes nothing.
+    # Re-applying a finished day changes nothing, before or after another compaction.
     before = rows(resumed.catalog())
     resumed.step([days[0]])
     assert rows(resumed.catalog()) == before
+    resumed.compact()
+    assert rows(resumed.catalog()) == before
 
 
 def test_streaming_catalog_in_small_batches_equals_one_batch(spark, tiny):
