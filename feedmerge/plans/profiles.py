@@ -185,14 +185,15 @@ def _table_entities(tables: FilmTables, name: str) -> DataFrame:
 
 
 def approx_distinct_entities(tables: FilmTables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct films each feed table mentions."""
-    parts = [
-        _table_entities(tables, name).agg(
-            F.lit(name).alias("table_name"),
-            F.approx_count_distinct(F.struct(NORM_TITLE, "year"), rsd).alias("estimate"))
-        for name in FEED_TABLES
-    ]
-    return union_by_name(parts)
+    """HyperLogLog++ estimate of the distinct films each feed table mentions.
+
+    The five tables are stacked and sketched in one grouped aggregation; each
+    sketch is a fixed-size register array, merged across partitions.
+    """
+    stacked = union_by_name([_table_entities(tables, name).withColumn("table_name", F.lit(name))
+                             for name in FEED_TABLES])
+    return stacked.groupBy("table_name").agg(
+        F.approx_count_distinct(F.struct(NORM_TITLE, "year"), rsd).alias("estimate"))
 
 
 def approx_top_titles(tables: FilmTables, k: int = 10) -> DataFrame:
