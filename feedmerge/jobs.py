@@ -22,8 +22,14 @@ from feedmerge.streaming import files as stream_files
 
 
 def unified_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per film from the critic, audience and box-office feeds."""
-    return catalog.unified_catalog(FilmTables(spark, folder))
+    """One row per film from the critic, audience and box-office feeds.
+
+    The catalogue is written as a new Parquet version of the ``unified_catalog``
+    table and returned as stored, in catalogue order (year with NULL first,
+    then title).
+    """
+    stored = storage.publish_table(catalog.unified_catalog(FilmTables(spark, folder)), spark, "unified_catalog")
+    return catalog.order_catalog(stored)
 
 
 def critic_feed(spark: SparkSession, folder: str) -> DataFrame:

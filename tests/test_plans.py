@@ -38,7 +38,7 @@ def test_no_python_rows_and_no_cross_products(spark, tiny, name):
 
 
 @pytest.mark.parametrize("name, shuffles", [
-    ("unified_catalog", 1), ("catalog_change_report", 1), ("field_provenance", 1), ("entity_key_index", 1),
+    ("catalog_change_report", 1), ("field_provenance", 1), ("entity_key_index", 1),
     ("late_row_report", 1), ("feed_coverage", 2),
 ])
 def test_hash_shuffles(spark, tiny, name, shuffles):
@@ -46,6 +46,15 @@ def test_hash_shuffles(spark, tiny, name, shuffles):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
 
 
+def test_catalogue_is_one_hash_shuffle_and_one_sort(spark, tiny):
+    from feedmerge.plans import catalog
+    from feedmerge.plans.feeds import FilmTables
+
+    plan = plan_of(catalog.unified_catalog(FilmTables(spark, tiny)))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"Exchange rangepartitioning", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["roi_rank_within_year", "sql_top_roi_by_year"])
 def test_ranked_limits_are_applied_before_the_shuffle(spark, tiny, name):
     assert "WindowGroupLimit" in plan_of(getattr(jobs, name)(spark, tiny))
