@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmerge.functions.casts import lenient_cast
+from feedmerge.functions.casts import lenient_cast_sql
 
 
 def require_keys(df: DataFrame, key_cols: Iterable[str]) -> DataFrame:
@@ -46,11 +46,12 @@ def conform_schema(df: DataFrame, schema: T.StructType, keep: Iterable[str] = ()
     if [(f.name, f.dataType) for f in current.fields] == conformed:
         return df
     types = {f.name: f.dataType for f in current.fields}
-    cols = []
+    # One SQL projection: a single call builds the whole select, however wide the schema.
+    exprs = []
     for field in schema.fields:
         if field.name in types:
-            cols.append(lenient_cast(field.name, types[field.name], field.dataType).alias(field.name))
+            exprs.append(f"{lenient_cast_sql(field.name, types[field.name], field.dataType)} AS `{field.name}`")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    extra = [F.col(name) for name in keep if name in types]
-    return df.select(*cols, *extra)
+            exprs.append(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`")
+    exprs += [f"`{name}`" for name in keep if name in types]
+    return df.selectExpr(*exprs)
