@@ -70,3 +70,15 @@ def test_cutoff_and_key_filters_reach_the_scans(spark, tiny):
     assert plan.count("LessThanOrEqual(receive") >= 5
     plan = plan_of(jobs.critic_feed(spark, tiny))
     assert "IsNotNull(movie_title)" in plan and "IsNotNull(release_year)" in plan
+
+
+def test_merge_combines_on_the_map_side_before_its_shuffle(spark, tiny):
+    """A film with a large share of rows leaves every map task as one partial row."""
+    from feedmerge.plans import catalog
+    from feedmerge.plans.feeds import FilmTables
+
+    plan = plan_of(catalog.catalog_entities(FilmTables(spark, tiny)))
+    marker = "Exchange hashpartitioning"
+    below = plan[plan.index(marker) + len(marker):]
+    partial, next_exchange = below.find("partial_min"), below.find("Exchange")
+    assert partial != -1 and (next_exchange == -1 or partial < next_exchange)
