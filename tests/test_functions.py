@@ -122,3 +122,23 @@ def test_utc_days_ignore_the_session_time_zone(spark):
             assert row["d"] == dt.date(2025, 3, 1) and row["p"] == dt.date(2025, 2, 28)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_normalisation_agrees_between_spark_and_python(spark):
+    """Random titles over letters, accents and every kind of space: the column
+    function and the lookup-argument function give the same, idempotent result."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aBcÉéøÖz1 -'") + [" ", "\t", "\n", "\r", "\x0b", "\x0c", " ", " "])
+    titles = st.lists(st.text(alphabet=alphabet, max_size=12), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(titles)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r[0] for r in df.select(normalise_title("t").alias("n")).collect()]
+        assert got == [normalise_text(t) for t in batch]
+        assert [normalise_text(n) for n in got] == got
+
+    check()
