@@ -23,3 +23,21 @@ def test_job_matches_reference_sql(spark, name, folder_name):
     expected = duckdb_views(folder).execute(reference_sql(name)).fetchall()
     actual = getattr(jobs, name)(spark, folder).collect()
     assert diff_rows(actual, expected) == []
+
+
+@pytest.mark.parametrize("name", ["unified_catalog", "audience_feed", "audience_year_parse", "yearly_summary",
+                                  "catalog_change_report"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    expected = duckdb_views(folder).execute(reference_sql(name)).fetchall()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        actual = getattr(jobs, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert diff_rows(actual, expected) == []
