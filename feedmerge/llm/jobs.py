@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.llm import language, packing, token_files, toxicity
+from feedmerge.llm import benchmark_leaks as leaks
+from feedmerge.llm import language, near_duplicates, packing, token_files, toxicity
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -52,3 +53,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(_fold(5) != 0))
     return toxicity.predict(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates.near_duplicates(landed(spark, folder, "documents"), width=2, percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items."""
+    return leaks.leaks(landed(spark, folder, "documents"), landed(spark, folder, "benchmark"))
