@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks as leaks
-from feedmerge.llm import language, near_duplicates, packing, token_files, toxicity
+from feedmerge.llm import curve_shards, language, near_duplicates, packing, token_files, toxicity, url_filter
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -63,3 +63,31 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items."""
     return leaks.leaks(landed(spark, folder, "documents"), landed(spark, folder, "benchmark"))
+
+
+#: Hosts and paths that are blocked or allowed; each rule also covers the host's subdomains.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its address and its aliases."""
+    pages = landed(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.declared_links(pages),
+                                 spark.createDataFrame(URL_RULES, url_filter.RULES))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Documents in shards along a curve through language, source and text size."""
+    text = F.coalesce("text", F.lit(""))
+    docs = landed(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
+    cells = [curve_shards.category_cell(F.col("lang")), curve_shards.category_cell(F.col("source")),
+             curve_shards.size_cell(F.col("size"))]
+    return curve_shards.curve_shards(docs, cells, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
