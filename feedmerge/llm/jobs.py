@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks as leaks
-from feedmerge.llm import curve_shards, language, near_duplicates, packing, token_files, toxicity, url_filter
+from feedmerge.llm import curve_shards, language, license_scan, near_duplicates, packing, token_files, toxicity, url_filter
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -91,3 +91,21 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> Data
     return curve_shards.curve_shards(docs, cells, shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document mentions or carries a notice of."""
+    templates = license_scan.PHRASES + license_scan.NOTICES
+    found = license_scan.scan(landed(spark, folder, "documents"), templates)
+    phrases = F.filter("matches", lambda match: match["template"] < len(license_scan.PHRASES))
+    names = F.array(*[F.lit(template.label) for template in templates])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(
+            F.transform(matches, lambda match: F.get(names, match["template"])))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.col("matches")["share"]), F.lit(0.0)).alias("score"))
