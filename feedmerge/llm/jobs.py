@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks as leaks
-from feedmerge.llm import curve_shards, language, license_scan, near_duplicates, packing, token_files, toxicity, url_filter
+from feedmerge.llm import curve_shards, language, license_scan, near_duplicates, neighbours, packing, token_files, toxicity, url_filter
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -109,3 +109,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),
         labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.col("matches")["share"]), F.lit(0.0)).alias("score"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth."""
+    vectors = landed(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
