@@ -240,11 +240,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "classes")
     copies = members.where(F.col("doc_id") != F.col("first")).select("doc_id")
 
-    banded = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+    banded = sketches.select("doc_id", "bands").join(copies, "doc_id", "left_anti") \
+        .select("doc_id", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where(F.col("size") > 1)
     pairs = stored(banded.join(leaders, "bucket").where(F.col("a") != F.col("doc_id"))
-                   .select("a", F.col("doc_id").alias("b")).distinct()
-                   .join(copies.withColumnRenamed("doc_id", "b"), "b", "left_anti").select("a", "b"), "near-pairs")
+                   .select("a", F.col("doc_id").alias("b")).distinct(), "near-pairs")
     texts = _texts_of(pairs, docs, sketches)
     links = stored(_verified(pairs, texts, width, percent), "near-links")
     labels = connected_components(links, "a", "b")
