@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, with a digest of every piece."""
     pieces = packing.token_pieces(landed(spark, folder, "documents"), default_tokenizer(), 2, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "nth")
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 

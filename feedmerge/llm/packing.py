@@ -26,7 +26,25 @@ from pyspark.sql import types as T
 from feedmerge.llm.staging import stored
 from feedmerge.llm.tokens import encoder, with_end
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
+
+
+class _Numbers:
+    """Numbers the pieces of this partition among those of their length."""
+
+    def __init__(self) -> None:
+        self.part, self.seen = TaskContext.get().partitionId(), np.zeros(1, np.int64)
+
+    def add(self, length: np.ndarray) -> list[pa.Array]:
+        """``part`` and ``nth`` of the next pieces."""
+        counts = np.bincount(length, minlength=len(self.seen))
+        self.seen = np.pad(self.seen, (0, len(counts) - len(self.seen)))
+        order = np.argsort(length, kind="stable")
+        nth = np.empty(len(length), np.int64)
+        nth[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
+        nth += self.seen[length]
+        self.seen = self.seen + counts
+        return [pa.array(np.full(len(length), self.part, np.int32)), pa.array(nth)]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -35,10 +53,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     Only documents longer than that are cut; the first piece takes the
     remainder, the others are full.  ``ids`` holds little-endian unsigned
     32-bit token ids, ``start`` the document's tokens before the piece.  NULL
-    text counts as empty and gives one piece with the end token.
+    text counts as empty and gives one piece with the end token.  ``part`` and
+    ``nth`` number the pieces as ``pack`` needs it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbers()
         for batch in batches:
             at = 0
             for ids, lengths in encoder(tokenizer).encode(batch.column(1)):
@@ -55,7 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                     pa.array(number.astype(np.int32)), pa.array(start), pa.array(length),
                     pa.Array.from_buffers(pa.binary(), len(length),
                                           [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]),
-                ], ["doc_id", "piece", "start", "length", "ids"])
+                    *numbers.add(length),
+                ], ["doc_id", "piece", "start", "length", "ids", "part", "nth"])
                 at += len(lengths)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
@@ -121,49 +142,40 @@ def _closest_pair(free: dict[int, int], room: int) -> tuple[int, ...]:
     return best
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add ``pack_part`` and ``pack_nth``: the piece's number among those of its length in its partition."""
-
+def number_pieces(pieces: DataFrame) -> DataFrame:
+    """Add ``part`` and ``nth`` to pieces of any origin: the partition, and the piece's
+    number among those of its ``length`` there."""
     place = pieces.columns.index("length")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(1, np.int64)
+        numbers = _Numbers()
         for batch in batches:
-            length = np.asarray(batch.column(place)).astype(np.int64)
-            if not len(length):
-                continue
-            counts = np.bincount(length, minlength=len(seen))
-            seen = np.pad(seen, (0, len(counts) - len(seen)))
-            order = np.argsort(length, kind="stable")
-            nth = np.empty(len(length), np.int64)
-            nth[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(length), part, np.int32)), pa.array(nth + seen[length])],
-                [*batch.schema.names, "pack_part", "pack_nth"])
-            seen = seen + counts
+                [*batch.columns, *numbers.add(np.asarray(batch.column(place)).astype(np.int64))],
+                [*batch.schema.names, "part", "nth"])
 
-    schema = T.StructType([*pieces.schema.fields, T.StructField("pack_part", T.IntegerType()),
-                           T.StructField("pack_nth", T.LongType())])
+    schema = T.StructType([*pieces.schema.fields, T.StructField("part", T.IntegerType()),
+                           T.StructField("nth", T.LongType())])
     return pieces.mapInArrow(number, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+    """Give each numbered piece, of 1 to ``capacity`` tokens, its ``sequence_id`` and ``offset``.
 
     Every piece gets one place; the pieces of a sequence lie side by side from
     offset 0.  Other columns pass through.  Repeated rows are packed each.
     """
-    held = stored(_numbered(pieces), "pieces")
-    per_part = held.groupBy("pack_part", "length").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("pack_part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = per_part.select("pack_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    held = stored(pieces, "pieces")
+    per_part = held.groupBy("part", "length").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = per_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
     counts = {row["length"]: row["n"] for row in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = held.sparkSession.createDataFrame(
         best_two_fit(counts, capacity),
         "length long, first_rank long, last_rank long, first_sequence long, offset long")
-    ranked = held.join(begins, ["pack_part", "length"]).withColumn("rank", F.col("begin") + F.col("pack_nth"))
+    ranked = held.join(begins, ["part", "length"]).withColumn("rank", F.col("begin") + F.col("nth"))
     # The plan has a few rows per length, never more for a larger corpus.
     return ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
                        & ranked["rank"].between(plan["first_rank"], plan["last_rank"])).select(
-        *[ranked[name] for name in pieces.columns],
+        *[ranked[name] for name in pieces.columns if name not in ("part", "nth")],
         (plan["first_sequence"] + ranked["rank"] - plan["first_rank"]).alias("sequence_id"), plan["offset"])

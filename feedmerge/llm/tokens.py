@@ -11,6 +11,7 @@ holding one are encoded in one go.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from typing import Iterator
 
@@ -23,7 +24,11 @@ from feedmerge.llm.text import slices
 #: Tokenizer file used when a caller names none, within the folder TOKENIZER_DIR.
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Words an executor process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+#: Words that go through the tokenizer as one text.
+WORDS = 100
+_CLOSING = (",", ".")
+_BREAK = re.compile(r"[\s\x1c-\x1f\x85]")
 #: A space between white space and white space (or the end) belongs to a longer piece.
 _JOINED = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 
@@ -42,21 +47,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.closing = dict(zip(_CLOSING, self._plain(list(_CLOSING))))
+        self.line_break = np.frombuffer(self._plain(["\n"])[0], np.uint32)[0]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, np.uint32).tobytes() for one in found]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of single words, encoded many at a time: a line break between two
+        words is a piece, and an id, of its own."""
+        found: list[bytes] = []
+        texts = ["\n".join(words[at:at + WORDS]) for at in range(0, len(words), WORDS)]
+        for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(one.ids, np.uint32)
+            cuts = np.flatnonzero(ids == self.line_break) * 4
+            flat = ids.tobytes()
+            found += [flat[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(flat)])]
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > REMEMBERED:
+            self.known.clear()
+        broken = [word for word in words if _BREAK.search(word, 1)]
+        self.known.update(zip(broken, self._plain(broken)))
+        whole = list(words.difference(broken))
+        self.known.update(zip(whole, self._words(whole)))
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        new = [word for word in words if word not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = words
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            known.update(zip(some, self._plain(some)))
-        return [known[word] for word in words]
+        """The ids of each word.  A closing comma or full stop is a piece of its own,
+        so a word is remembered once whether or not one follows."""
+        table = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(table) if found is None]
+        bare = [words[i][:-1] if words[i][-1:] in self.closing and words[i][-2:-1].isalpha() else words[i] for i in new]
+        kept = dict(zip(bare, map(self.known.get, bare)))
+        self._learn({word for word, found in kept.items() if found is None})
+        for i, stem in zip(new, bare):
+            ids = kept[stem] or self.known[stem]
+            table[i] = ids if len(stem) == len(words[i]) else ids + self.closing[words[i][-1]]
+        return table
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)`` of texts without joined white space."""
@@ -69,13 +98,15 @@ class WordEncoder:
         table = self._ids_of([" " + word for word in spaced.dictionary.to_pylist()]
                              + plain.dictionary.to_pylist())
         ids = np.frombuffer(b"".join(table), np.uint32)
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        sizes = np.fromiter(map(len, table), np.int32, len(table)) // 4
         begins = np.cumsum(sizes) - sizes
-        use = np.asarray(spaced.indices).astype(np.int64)
+        use = np.array(spaced.indices)
         use[first[:-1]] = np.asarray(plain.indices) + len(spaced.dictionary)
         counts = sizes[use]
         ends = np.cumsum(counts)
-        flat = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[use] - ends + counts, counts)
+        # Word i copies its ids from begins[use[i]]: count on from there, word by word.
+        flat = np.repeat((begins[use] - ends + counts).astype(np.int32), counts)
+        flat += np.arange(len(flat), dtype=np.int32)
         return ids[flat], np.diff(np.concatenate([[0], ends])[first])
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
