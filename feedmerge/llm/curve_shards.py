@@ -11,6 +11,8 @@ and id, so a cell that holds a third of all rows is split like any other run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,34 +33,47 @@ def size_cell(value: Column, bits: int = BITS) -> Column:
     return F.coalesce(F.least(cell, F.lit((1 << bits) - 1)), F.lit(0)).cast("int")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def curve_index(cells: list[Column], bits: int = BITS) -> Column:
     """The position on the Hilbert curve of a grid cell with a coordinate per dimension."""
     axes = len(cells)
+    levels = range(bits - 1, 0, -1)
     steps = F.array(*[F.struct(F.lit(1 << level).alias("bit"), F.lit(axis).alias("axis"))
-                      for level in range(bits - 1, 0, -1) for axis in range(axes)])
+                      for level in levels for axis in range(axes)])
+    places = F.array(*[F.struct(F.lit(1 << level).alias("bit"), F.lit(axis).alias("axis"))
+                       for level in [*levels, 0] for axis in range(axes)])
 
     def turn(at: Column, step: Column) -> Column:
         """Undo the rotation and reflection of one level along one axis."""
         below = step["bit"] - 1
         own, first = F.get(at, step["axis"]), F.get(at, F.lit(0))
-        swapped = (first.bitwiseXOR(own)).bitwiseAND(below)
-        return F.transform(at, lambda value, axis: F.when(
-            own.bitwiseAND(step["bit"]) != 0, F.when(axis == 0, value.bitwiseXOR(below)).otherwise(value)
-        ).when((axis == 0) | (axis == step["axis"]), value.bitwiseXOR(swapped)).otherwise(value))
-
-    turned = F.aggregate(steps, F.array(*cells), turn)
-    # Gray code: each axis is combined with all axes before it.
-    gray = F.transform(turned, lambda _, axis: F.aggregate(
-        F.slice(turned, F.lit(1), axis + 1), F.lit(0), lambda total, value: total.bitwiseXOR(value)))
-    levels = F.array(*[F.lit(1 << level) for level in range(bits - 1, 0, -1)])
-    flip = F.aggregate(levels, F.lit(0), lambda total, bit: F.when(
-        F.get(gray, F.lit(axes - 1)).bitwiseAND(bit) != 0, total.bitwiseXOR(bit - 1)).otherwise(total))
-    coordinates = F.transform(gray, lambda value: value.bitwiseXOR(flip))
-    places = F.array(*[F.struct(F.lit(level).alias("level"), F.lit(axis).alias("axis"))
-                       for level in range(bits - 1, -1, -1) for axis in range(axes)])
-    digit = lambda place: F.get(coordinates, place["axis"]).bitwiseAND(F.call_function("shiftleft", F.lit(1), place["level"]))
-    return F.aggregate(places, F.lit(0).cast("long"),
-                       lambda total, place: total * 2 + F.when(digit(place) != 0, 1).otherwise(0).cast("long"))
+        swapped = first.bitwiseXOR(own).bitwiseAND(below)
+        return F.when(own.bitwiseAND(step["bit"]) != 0, F.transform(
+            at, lambda value, axis: F.when(axis == 0, value.bitwiseXOR(below)).otherwise(value))
+        ).otherwise(F.transform(at, lambda value, axis: F.when(
+            (axis == 0) | (axis == step["axis"]), value.bitwiseXOR(swapped)).otherwise(value)))
+
+    def gray(turned: Column) -> Column:
+        """Combine each axis with all axes before it."""
+        return F.transform(turned, lambda _, axis: F.aggregate(
+            F.slice(turned, F.lit(1), axis + 1), F.lit(0), lambda total, value: total.bitwiseXOR(value)))
+
+    def flip(coordinates: Column) -> Column:
+        last = F.get(coordinates, F.lit(axes - 1))
+        return F.aggregate(F.array(*[F.lit(1 << level) for level in levels]), F.lit(0), lambda total, bit: F.when(
+            last.bitwiseAND(bit) != 0, total.bitwiseXOR(bit - 1)).otherwise(total))
+
+    def interleave(coordinates: Column) -> Column:
+        return F.aggregate(places, F.lit(0).cast("long"), lambda total, place: total * 2 + F.when(
+            F.get(coordinates, place["axis"]).bitwiseAND(place["bit"]) != 0, 1).otherwise(0).cast("long"))
+
+    return _once(F.aggregate(steps, F.array(*cells), turn), lambda turned: _once(
+        gray(turned), lambda grayed: _once(flip(grayed), lambda mask: _once(
+            F.transform(grayed, lambda value: value.bitwiseXOR(mask)), interleave))))
 
 
 def curve_shards(rows: DataFrame, cells: list[Column], shards: int, key: str = "doc_id") -> DataFrame:
