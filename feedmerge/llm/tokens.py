@@ -69,7 +69,7 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        broken = [word for word in words if _BREAK.search(word, 1)]
+        broken = [word for word in words if not word.strip() or _BREAK.search(word, word[0] == " ")]
         self.known.update(zip(broken, self._plain(broken)))
         whole = list(words.difference(broken))
         self.known.update(zip(whole, self._words(whole)))
