@@ -1,11 +1,12 @@
-"""Command line: build the unified catalogue from a folder of landed tables.
+"""Command line: build the film catalogue and store it where later sessions find it.
 
-    python -m feedmerge.cli --input /data/films [--publish]
+    python -m feedmerge.cli --input /data/films --output /data/catalogue
+    python -m feedmerge.cli --critic DIR --audience DIR --domestic DIR --international DIR \\
+        --financials DIR --output /data/catalogue
 
-Prints the number of films and the catalogue schema; with ``--publish`` the
-catalogue is also written as a new Parquet version under the shared
-checkpoint folder and registered as ``film_catalog``.  The session is
-stopped at the end.
+``--input`` names a folder of landed tables; the five feed options name folders
+of delivered CSV and JSON files.  Prints the number of films, the schema and
+the location of the stored table.
 """
 
 from __future__ import annotations
@@ -15,20 +16,28 @@ import argparse
 from pyspark.sql import SparkSession
 
 from feedmerge import jobs
+from feedmerge.plans.ingest import FEED_PRIORITIES
 from feedmerge.sources import storage
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--input", required=True, help="folder holding <table>.parquet")
-    parser.add_argument("--publish", action="store_true", help="write the catalogue as a Parquet table")
+    parser.add_argument("--input", help="folder holding <table>.parquet")
+    for feed in FEED_PRIORITIES:
+        parser.add_argument(f"--{feed}", help=f"folder of delivered {feed} files")
+    parser.add_argument("--output", required=True, help="where the catalogue is stored; each run adds a version")
     args = parser.parse_args(argv)
+    folders = {feed: getattr(args, feed) for feed in FEED_PRIORITIES}
+    if bool(args.input) == any(folders.values()) or not (args.input or all(folders.values())):
+        parser.error("name either --input or all five feed folders")
     spark = SparkSession.builder.appName("feedmerge-catalogue").getOrCreate()
     try:
-        catalogue = jobs.unified_catalog(spark, args.input)
-        if args.publish:
-            catalogue = storage.publish_table(catalogue, spark, "film_catalog")
-        print(f"{jobs.catalog_entity_count(spark, args.input).first()['entity_count']} films in the catalogue")
+        if args.input:
+            jobs.unified_catalog(spark, args.input).write.parquet(storage.new_version(args.output))
+            catalogue = storage.read_published(spark, args.output)
+        else:
+            catalogue = jobs.catalog_from_folders(spark, **folders, output=args.output)
+        print(f"{catalogue.count()} films in the catalogue at {args.output}")
         catalogue.printSchema()
     finally:
         spark.stop()

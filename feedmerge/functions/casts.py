@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional spaces, an optional sign, digits, an optional dot followed by digits,
-# optional spaces.  Group 1 is the signed integer part.  (The dot is written as
-# a one-character class so the pattern needs no backslash inside SQL text.)
-INT_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(?:[.][0-9]+)? *$"
+# optional spaces.  Group 1 is the signed integer part.  (The pattern ends in \z:
+# $ would also match before a closing line break.)
+INT_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(?:[.][0-9]+)? *\z"
 
 
 def parse_int_text(col: str | Column, target: T.DataType = T.IntegerType()) -> Column:
@@ -52,5 +52,5 @@ def lenient_cast_sql(name: str, source: T.DataType, target: T.DataType) -> str:
     if source == target:
         return quoted
     if isinstance(source, T.StringType) and isinstance(target, _INTEGRAL):
-        return f"try_cast(regexp_extract({quoted}, '{INT_TEXT_PATTERN}', 1) AS {target.simpleString()})"
+        return f"try_cast(regexp_extract({quoted}, r'{INT_TEXT_PATTERN}', 1) AS {target.simpleString()})"
     return f"try_cast({quoted} AS {target.simpleString()})"

@@ -3,7 +3,8 @@
 A film is matched across feeds on its normalised title and its release year.
 Normalisation lower-cases, turns every run of ASCII whitespace (space, tab,
 line feed, carriage return, vertical tab, form feed) into one space and then
-strips leading and trailing spaces.  Punctuation, accents, articles and
+strips leading and trailing spaces.  Lower case is taken letter by letter,
+whatever stands around a letter.  Punctuation, accents, articles and
 non-ASCII spaces such as the no-break space are left alone, so two spellings
 match only when they differ in case or in ASCII whitespace.
 """
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters: space, tab, LF, CR, vertical tab, form feed.
 ASCII_WHITESPACE_RUN = r"[ \t\n\r\x0B\f]+"
 
+# Letters that lower() would turn into another form at the end of a word, or into two characters.
+SPECIAL_CAPITALS, THEIR_LOWER = "\u03a3\u0130", "\u03c3i"
+
 
 def _as_column(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -27,7 +31,8 @@ def normalise_title(col: str | Column) -> Column:
     Whitespace runs are collapsed before trimming, so a leading tab becomes
     nothing rather than a leading space.  The result is idempotent.
     """
-    collapsed = F.regexp_replace(F.lower(_as_column(col)), ASCII_WHITESPACE_RUN, " ")
+    collapsed = F.regexp_replace(
+        F.lower(F.translate(_as_column(col), SPECIAL_CAPITALS, THEIR_LOWER)), ASCII_WHITESPACE_RUN, " ")
     return F.trim(collapsed)
 
 
@@ -37,7 +42,7 @@ def normalise_text(text: str | None) -> str | None:
 
     if text is None:
         return None
-    return re.sub(r"[ \t\n\r\x0b\f]+", " ", text.lower()).strip(" ")
+    return re.sub(r"[ \t\n\r\x0b\f]+", " ", text.translate(str.maketrans(SPECIAL_CAPITALS, THEIR_LOWER)).lower()).strip(" ")
 
 
 def entity_key(norm_title: str | Column, year: str | Column) -> Column:

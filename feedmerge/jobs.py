@@ -1,7 +1,8 @@
 """Job entry points.
 
 Each job is a function of ``(spark, folder)``: ``folder`` holds the landed
-tables as ``<name>.parquet``.  A job builds a lazy plan and returns it as a
+tables as ``<name>.parquet``.  Jobs that continue earlier work also take
+``state``, the folder of that work: given the same one again, they resume.  A job builds a lazy plan and returns it as a
 DataFrame; jobs that must store data (published tables, incremental state,
 stream checkpoints) put it under the session's shared checkpoint folder.
 """
@@ -28,7 +29,8 @@ def unified_catalog(spark: SparkSession, folder: str) -> DataFrame:
     table and returned as stored, in catalogue order (year with NULL first,
     then title).
     """
-    stored = storage.publish_table(catalog.unified_catalog(FilmTables(spark, folder)), spark, "unified_catalog")
+    films = catalog.catalog_entities(FilmTables(spark, folder)).select(*CATALOG_COLUMNS)
+    stored = storage.publish_table(films, spark, "unified_catalog")
     return catalog.order_catalog(stored)
 
 
@@ -263,21 +265,20 @@ def monthly_gross_increments(spark: SparkSession, folder: str) -> DataFrame:
 def domestic_gross_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of reported domestic gross, kept as a stored table.
 
-    The history of the report months up to the middle one is stored first;
-    the later months are then merged into it, rewriting only each film's
-    current version, and the stored result is returned.
+    The report months up to the middle one are stored first; the later ones
+    are then merged into them, and the versions of the stored months returned.
     """
     from pyspark.sql import functions as F
 
     months = timeline.monthly_domestic_gross(FilmTables(spark, folder))
     middle = months.agg(F.percentile_approx("report_month", 0.5)).first()[0]
     root = storage.new_run_dir(spark, "domestic_gross_history")
-    if middle is None:
-        return storage.publish_table(timeline.gross_versions(months), spark, "domestic_gross_history", f"{root}/v1")
-    stored = storage.publish_table(timeline.gross_versions(months.where(F.col("report_month") <= middle)),
-                                   spark, "domestic_gross_history", f"{root}/v1")
-    merged = timeline.merge_gross_history(stored, months.where(F.col("report_month") > middle))
-    return storage.publish_table(merged, spark, "domestic_gross_history", f"{root}/v2")
+    if middle is not None:
+        stored = storage.publish_table(months.where(F.col("report_month") <= middle), spark, "domestic_gross_months",
+                                       f"{root}/v1")
+        months = timeline.merge_gross_months(stored, months.where(F.col("report_month") > middle))
+    stored = storage.publish_table(months, spark, "domestic_gross_months", f"{root}/v2")
+    return timeline.gross_versions(stored)
 
 
 def critic_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,17 +351,40 @@ def catalog_from_files(spark: SparkSession, folder: str) -> DataFrame:
     priority, derive metrics and publish the catalogue as ``film_catalog``."""
     t = FilmTables(spark, folder)
     priorities = ingest.registry_priorities(t.feed_registry)
-    unified = catalog.order_catalog(
-        catalog.resolve_catalog(ingest.feeds_from_files(t.feed_files, priorities)).select(*CATALOG_COLUMNS))
-    stored = storage.publish_table(unified, spark, "film_catalog")
-    return storage.check_published(stored, ["title", "year"])
+    unified = catalog.resolve_catalog(ingest.feeds_from_files(t.feed_files, priorities)).select(*CATALOG_COLUMNS)
+    return storage.publish_checked(unified, spark, "film_catalog", ["title", "year"])
+
+
+def catalog_from_folders(spark: SparkSession, critic: str, audience: str, domestic: str, international: str,
+                         financials: str, output: str) -> DataFrame:
+    """The catalogue from folders of delivered CSV and JSON files, stored at ``output``.
+
+    Each run stores a new version there; ``storage.read_published(spark,
+    output)`` gives any later session the newest.
+    """
+    folders = {"critic": critic, "audience": audience, "domestic": domestic, "international": international,
+               "financials": financials}
+    unified = catalog.resolve_catalog(ingest.feeds_from_files(ingest.delivered_files(spark, folders),
+                                                              ingest.FEED_PRIORITIES)).select(*CATALOG_COLUMNS)
+    storage.publish_checked(unified, spark, "film_catalog", ["title", "year"], storage.new_version(output))
+    return storage.read_published(spark, output)
+
+
+def corrections_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The manual corrections as model rows, one per film."""
+    return catalog.corrections_feed(FilmTables(spark, folder).corrections)
+
+
+def box_office_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows the box-office join makes of each raw title and year."""
+    return profiles.box_office_join_fanout(FilmTables(spark, folder))
 
 
 def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The unified catalogue written as Parquet, registered as ``film_catalog``
     and returned as read back."""
-    stored = storage.publish_table(catalog.unified_catalog(FilmTables(spark, folder)), spark, "film_catalog")
-    return storage.check_published(stored, ["title", "year"])
+    films = catalog.catalog_entities(FilmTables(spark, folder)).select(*CATALOG_COLUMNS)
+    return storage.publish_checked(films, spark, "film_catalog", ["title", "year"])
 
 
 # ---------------------------------------------------------------- fuzzy linkage
@@ -394,7 +418,7 @@ def profitability_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and streaming
 
-def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_catalog_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The catalogue kept current by folding each day's deliveries into stored state.
 
     The run is interrupted half-way through the delivery days, its deltas are
@@ -403,7 +427,7 @@ def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stored catalogue (snapshot plus later deltas, resolved) is returned.
     """
     tables = FilmTables(spark, folder)
-    root = storage.new_run_dir(spark, "incremental_catalog")
+    root = state or storage.new_run_dir(spark, "incremental_catalog")
     feeds_with_time = feeds.default_feeds(tables, keep=("received_at",))
     first = incremental.CatalogRefresh(spark, feeds_with_time, root)
     pending = first.pending_days()
@@ -412,7 +436,7 @@ def incremental_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
         first.compact()
     resumed = incremental.CatalogRefresh(spark, feeds_with_time, root)
     resumed.run()
-    return storage.publish_table(resumed.catalog(), spark, "film_catalog_incremental", location=f"{root}/catalog")
+    return storage.publish_table(resumed.catalog(), spark, "film_catalog_incremental")
 
 
 def _await(query) -> None:
@@ -421,35 +445,35 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def streaming_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_catalog(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The catalogue maintained from the feeds read as streams, late rows dropped.
 
     The stream is started over the tables and runs until all available input
     is consumed; the stored catalogue is then returned.
     """
-    root = storage.new_run_dir(spark, "streaming_catalog")
+    root = state or storage.new_run_dir(spark, "streaming_catalog")
     _await(stream_catalog.run_streaming_catalog(spark, folder, root))
     stream_catalog.compact_state(spark, root)
     return stream_catalog.streamed_catalog(spark, root)
 
 
-def feed_rows_per_day_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_rows_per_day_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Arriving rows per feed table and day, counted by a streaming aggregation."""
-    root = storage.new_run_dir(spark, "feed_rows_per_day")
+    root = state or storage.new_run_dir(spark, "feed_rows_per_day")
     _await(counts.run_feed_rows_per_day(spark, folder, root))
     return counts.feed_rows_per_day(spark, root)
 
 
-def audience_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+def audience_snapshot_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Per-snapshot audience aggregates from the audience stream."""
-    root = storage.new_run_dir(spark, "audience_snapshots")
+    root = state or storage.new_run_dir(spark, "audience_snapshots")
     _await(counts.run_audience_snapshots(spark, folder, root))
     return counts.audience_snapshots(spark, root)
 
 
-def streaming_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_file_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Delivered files landed as they arrive, each file once."""
-    root = storage.new_run_dir(spark, "file_ingest")
+    root = state or storage.new_run_dir(spark, "file_ingest")
     _await(stream_files.run_file_ingest(spark, folder, root))
     return stream_files.landed_rows(spark, root)
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 1_000_000
+ACCURACY = 10_000
 
 
 def exact_median(df: DataFrame, group_cols: Sequence[str], value: str, out: str = "median",
@@ -49,4 +49,5 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value: str, out: str
     picked = ranked.groupBy(*keys).agg(
         F.min(F.when((F.col("from") <= lower_rank) & (lower_rank <= F.col("upto")), F.col("v"))).alias("a"),
         F.min(F.when((F.col("from") <= upper_rank) & (upper_rank <= F.col("upto")), F.col("v"))).alias("b"))
-    return picked.select(*keys, ((F.col("a") + F.col("b")) / 2).alias(out))
+    missed = F.raise_error(F.lit("the sketch's bracket misses the median")).cast("double")
+    return picked.select(*keys, ((F.coalesce("a", missed) + F.coalesce("b", missed)) / 2).alias(out))

@@ -21,29 +21,6 @@ def tag_priority(df: DataFrame, priority: int, name: str = "priority") -> DataFr
     return df.withColumn(name, F.lit(priority).cast("int"))
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer equi-join on ``keys`` with one copy of each key column.
-
-    Written as matched pairs (inner join) plus the rows of each side that
-    have no partner (anti joins), padded with NULLs.  That is exactly a full
-    outer join, but every piece is a join type whose skewed partitions
-    adaptive execution can split, so a key holding a large share of both
-    sides is spread over many tasks instead of one.
-    """
-    keys = list(keys)
-    left_only_cols = [c for c in left.columns if c not in keys]
-    right_only_cols = [c for c in right.columns if c not in keys]
-    right_types = dict(right.dtypes)
-    left_types = dict(left.dtypes)
-    matched = left.join(right, keys, "inner")
-    left_alone = left.join(right.select(*keys), keys, "left_anti").select(
-        *keys, *left_only_cols, *[F.lit(None).cast(right_types[c]).alias(c) for c in right_only_cols])
-    right_alone = right.join(left.select(*keys), keys, "left_anti").select(
-        *keys, *[F.lit(None).cast(left_types[c]).alias(c) for c in left_only_cols], *right_only_cols)
-    columns = [*keys, *left_only_cols, *right_only_cols]
-    return matched.select(*columns).unionByName(left_alone.select(*columns)).unionByName(right_alone.select(*columns))
-
-
 def outer_join_parts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer equi-join of several tables on ``keys``, left to right.
 
@@ -54,4 +31,14 @@ def outer_join_parts(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     """
     if not parts:
         raise ValueError("outer_join_parts needs at least one table")
-    return reduce(lambda a, b: full_outer_join(a, b, keys), parts)
+    # A result row starts in the first table that has its key and takes what later tables add.  Rows are
+    # tested against the keys of earlier tables, not against joined results, so no join runs twice.
+    keys, joined = list(keys), []
+    for i, part in enumerate(parts):
+        for earlier in parts[:i]:
+            part = part.join(earlier.select(*keys), keys, "left_anti")
+        for later in parts[i + 1:]:
+            part = part.join(later, keys, "left")
+        joined.append(part)
+    columns = keys + [c for part in parts for c in part.columns if c not in keys]
+    return union_by_name(joined).select(*columns)

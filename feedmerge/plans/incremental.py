@@ -120,7 +120,8 @@ class CatalogRefresh:
         snapshot = self._log("compactions", self.COMPACTIONS).orderBy(F.col("last_day").desc()).limit(1).collect()
         progress = self.progress()
         if snapshot:
-            progress = progress.where(F.col("day") > F.lit(snapshot[0]["last_day"]))
+            # The snapshot's last day may have been folded again since, with rows that came later that day.
+            progress = progress.where(F.col("day") >= F.lit(snapshot[0]["last_day"]))
         deltas = sorted({r["state"] for r in progress.select("state").distinct().collect()})
         parts = ([self.spark.read.parquet(snapshot[0]["snapshot"])] if snapshot else []) + \
             ([self.spark.read.parquet(*deltas)] if deltas else [])
@@ -138,19 +139,20 @@ class CatalogRefresh:
         entry.write.mode("append").parquet(f"{self.root}/compactions")
 
     def pending_days(self, until: dt.date | None = None) -> list[dt.date]:
-        """Delivery days (UTC) after the last processed one, in order.
+        """Delivery days (UTC) from the last processed one on, in order.
 
+        That day is included again because more rows may have arrived since;
+        folding it twice changes nothing.  Only rows from that day on are read.
         The list holds one date per calendar day with deliveries, which is
         bounded by the calendar, not by the data volume.
         """
-        days = None
+        days, last = None, self.last_day()
         for _, df in self.feeds:
+            if last is not None:
+                df = df.where(F.col("received_at") >= F.lit(_day_bounds(last)[0]))
             d = df.select(utc_date("received_at").alias("day")).distinct()
             days = d if days is None else days.union(d)
         days = days.distinct()
-        last = self.last_day()
-        if last is not None:
-            days = days.where(F.col("day") > F.lit(last))
         if until is not None:
             days = days.where(F.col("day") <= F.lit(until))
         return sorted(r["day"] for r in days.collect())

@@ -74,7 +74,7 @@ def cross_year_linkage(tables: FilmTables) -> DataFrame:
                               ((rows_of(AUDIENCE_PRIORITY) + rows_of(BOX_OFFICE_PRIORITY)) > 0).alias("has_other")))
     critic = per_film.where("has_critic").select(
         NORM_TITLE, F.col("year").alias("critic_year"),
-        F.explode(F.array(F.col("year") - 1, F.col("year") + 1)).alias("year"))
+        F.explode(F.array(F.try_subtract("year", F.lit(1)), F.try_add("year", F.lit(1)))).alias("year"))
     other = per_film.where("has_other").select(NORM_TITLE, "year")
     edges = critic.join(other, [NORM_TITLE, "year"]).select(
         F.struct(F.col(NORM_TITLE).alias("t"), F.col("critic_year").alias("y")).alias("src"),

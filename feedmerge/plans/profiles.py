@@ -26,6 +26,7 @@ from feedmerge.plans.schemas import (
     MODEL,
     VALUE_COLUMNS,
 )
+from feedmerge.sources.storage import checkpoint
 
 # Feed name of each default priority.
 FEED_NAMES = {CRITIC_PRIORITY: "critic", AUDIENCE_PRIORITY: "audience", BOX_OFFICE_PRIORITY: "box_office"}
@@ -211,13 +212,32 @@ def approx_top_titles(tables: FilmTables, k: int = 10) -> DataFrame:
 def hot_entity_profile(tables: FilmTables, k: int = 20) -> DataFrame:
     """The ``k`` films with the most feed rows and their share of all rows."""
     rows = feed_rows(tables)
-    per_film = rows.groupBy(NORM_TITLE, "year").agg(F.count("*").alias("total_rows"))
+    per_film = checkpoint(rows.groupBy(NORM_TITLE, "year").agg(F.count("*").alias("total_rows")))
     order = [F.col("total_rows").desc(), F.col(NORM_TITLE).asc_nulls_first(), F.col("year").asc_nulls_first()]
     top = ranked_top(per_film, order, k)
-    all_rows = rows.agg(F.count("*")).scalar()
+    all_rows = per_film.agg(F.sum("total_rows")).scalar()
     return top.select("rank", NORM_TITLE, "year", "total_rows", F.try_divide(F.col("total_rows"), all_rows).alias("share"))
 
 
+def box_office_join_fanout(tables: FilmTables) -> DataFrame:
+    """Rows per raw title and year in each box-office table, and in their full join.
+
+    The join pairs every row of a key with every other, so its size is the
+    product of the counts; rows without title or year stay on their own.
+    """
+    names = ["domestic", "international", "financials"]
+    parts = [df.select("film_name", "year_of_release", F.lit(name).alias("part")) for name, df in zip(
+        names, [tables.domestic_gross, tables.international_gross, tables.film_financials])]
+    counted = union_by_name(parts).groupBy("film_name", "year_of_release").agg(
+        *[F.count_if(F.col("part") == name).alias(f"{name}_rows") for name in names])
+    product = F.lit(1).cast("long")
+    for name in names:
+        product = product * F.greatest(F.col(f"{name}_rows"), F.lit(1))
+    total = F.col("domestic_rows") + F.col("international_rows") + F.col("financials_rows")
+    keyless = F.col("film_name").isNull() | F.col("year_of_release").isNull()
+    return counted.withColumn("joined_rows", F.when(keyless, total).otherwise(product))
+
+
 def year_mismatch_candidates(tables: FilmTables) -> DataFrame:
     """Critic films whose year is probably off by one.
 
@@ -225,14 +245,15 @@ def year_mismatch_candidates(tables: FilmTables) -> DataFrame:
     feed has the same title one year away.  The neighbour search is an
     equi-join on (title, year +- 1), never a comparison of all pairs.
     """
-    per_film = feed_rows(tables).where(F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull()) \
-        .groupBy(NORM_TITLE, "year").agg(
-            (rows_of(CRITIC_PRIORITY) > 0).alias("has_critic"),
-            ((rows_of(AUDIENCE_PRIORITY) + rows_of(BOX_OFFICE_PRIORITY)) > 0).alias("has_other"))
+    per_film = checkpoint(feed_rows(tables).where(F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull())
+                          .groupBy(NORM_TITLE, "year").agg(
+                              (rows_of(CRITIC_PRIORITY) > 0).alias("has_critic"),
+                              ((rows_of(AUDIENCE_PRIORITY) + rows_of(BOX_OFFICE_PRIORITY)) > 0).alias("has_other")))
     critic_only = per_film.where(F.col("has_critic") & ~F.col("has_other")).select(
         NORM_TITLE, F.col("year").alias("critic_year"))
     probes = critic_only.select(NORM_TITLE, "critic_year",
-                                F.explode(F.array(F.col("critic_year") - 1, F.col("critic_year") + 1)).alias("year"))
+                                F.explode(F.array(
+                                    F.try_subtract("critic_year", F.lit(1)), F.try_add("critic_year", F.lit(1)))).alias("year"))
     others = per_film.where(F.col("has_other")).select(NORM_TITLE, "year")
     found = probes.join(others, [NORM_TITLE, "year"])
     return found.groupBy(NORM_TITLE, "critic_year").agg(F.array_sort(F.collect_set("year")).alias("other_years"))

@@ -37,7 +37,8 @@ def feed_coverage(tables: FilmTables) -> DataFrame:
 
 def yearly_summary(tables: FilmTables) -> DataFrame:
     """Per release year: films, worldwide gross total and median, mean scores, profitable share."""
-    films = checkpoint(_catalog(tables).where(F.col("year").isNotNull()))
+    films = checkpoint(_catalog(tables).where(F.col("year").isNotNull()).select(
+        "year", "worldwide_gross_usd", "critic_score_pct", "audience_avg_score", "roi"))
     totals = films.groupBy("year").agg(
         F.count("*").alias("films"),
         F.try_sum("worldwide_gross_usd").alias("gross_total"),
@@ -115,7 +116,7 @@ def budget_band(col: str = "production_budget_usd") -> Column:
 
 def budget_band_profitability(tables: FilmTables) -> DataFrame:
     """Profitability per production budget band."""
-    films = checkpoint(_catalog(tables).where(F.col("production_budget_usd") > 0).withColumn("band", budget_band()))
+    films = checkpoint(_catalog(tables).where(F.col("production_budget_usd") > 0).select(budget_band().alias("band"), "roi"))
     totals = films.groupBy("band").agg(
         F.count("*").alias("films"),
         F.count("roi").alias("roi_films"),
@@ -186,7 +187,8 @@ def roi_outliers(tables: FilmTables, min_films: int = 10, threshold: float = 4.0
     Per-year statistics are one small aggregate joined back on the year; the
     join strategy is left to adaptive execution, which sees its real size.
     """
-    films = _catalog(tables).where(F.col("year").isNotNull() & F.col("roi").isNotNull())
+    films = checkpoint(_catalog(tables).where(F.col("year").isNotNull() & F.col("roi").isNotNull())
+                       .select("title", "year", "roi"))
     stats = films.groupBy("year").agg(F.count("*").alias("n"), F.avg("roi").alias("mean"),
                                       F.stddev_pop("roi").alias("sd"))
     stats = stats.where((F.col("n") >= min_films) & (F.col("sd") > 0))
@@ -194,7 +196,7 @@ def roi_outliers(tables: FilmTables, min_films: int = 10, threshold: float = 4.0
     return scored.where(F.abs("z") > threshold).select("title", "year", "roi", "z")
 
 
-def sql_top_roi_by_year(tables: FilmTables, view_name: str = "unified_catalog") -> DataFrame:
+def sql_top_roi_by_year(tables: FilmTables, view_name: str = "catalog_for_top_roi") -> DataFrame:
     """The highest-ROI film of each release year, answered in SQL over a view."""
     _catalog(tables).select(*CATALOG_COLUMNS).createOrReplaceTempView(view_name)
     return tables.spark.sql(f"""

@@ -153,20 +153,14 @@ def gross_versions(monthly: DataFrame) -> DataFrame:
                            F.col("valid_to").isNull().alias("is_current"))
 
 
-def merge_gross_history(stored: DataFrame, new_months: DataFrame) -> DataFrame:
-    """Fold newly reported months into a stored gross history.
+def merge_gross_months(stored: DataFrame, new_months: DataFrame) -> DataFrame:
+    """Fold newly reported months into the stored ones; the largest report of a month counts.
 
-    Closed versions (``is_current`` false) are kept as stored; only each
-    film's current version and the new months are re-versioned.  A film's
-    new month earlier than its current version's start is folded in as well,
-    which may reopen that version.
+    The months are what is stored, not the versions: a report that arrives
+    late may split a version, which needs the months inside it.
     """
-    closed = stored.where(~F.col("is_current"))
-    current = stored.where(F.col("is_current")).select(
-        NORM_TITLE, "year", F.col("valid_from").alias("report_month"), "gross")
-    reopened = gross_versions(union_by_name([current, new_months.select(NORM_TITLE, "year", "report_month", "gross")]))
-    # The last closed version of a film ends where its old current version began; it stays untouched.
-    return union_by_name([closed, reopened])
+    months = [df.select(NORM_TITLE, "year", "report_month", "gross") for df in (stored, new_months)]
+    return union_by_name(months).groupBy(NORM_TITLE, "year", "report_month").agg(F.max("gross").alias("gross"))
 
 
 def critic_weekly_trend(tables: FilmTables, window_days: int = 21) -> DataFrame:

@@ -13,7 +13,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,20 +53,41 @@ def publish_table(df: DataFrame, spark: SparkSession, name: str, location: str |
     return stored
 
 
-def check_published(stored: DataFrame, key: list[str]) -> DataFrame:
-    """Fail unless the stored table holds exactly one row per ``key``; returns ``stored``.
+def _summary(df: DataFrame) -> list[Column]:
+    """Row count and a sum of row hashes: equal for equal rows in any order."""
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes")]
 
-    The check reads only the key columns of the written files and never
-    re-runs the plan that produced them.  NULL key parts compare equal.
-    """
-    from pyspark.sql import functions as F
 
+def publish_checked(df: DataFrame, spark: SparkSession, name: str, key: list[str], location: str | None = None) -> DataFrame:
+    """Publish ``df`` and fail unless the stored table holds exactly its rows, each ``key`` once.
+
+    Rows are counted and hashed while they are written, so the plan that
+    produces them runs once.  NULL key parts compare equal.
+    """
+    written = Observation()
+    stored = publish_table(df.observe(written, *_summary(df)), spark, name, location)
+    found = stored.agg(*_summary(stored)).first().asDict()
+    if found != written.get:
+        raise RuntimeError(f"table {name} was written as {written.get} but reads as {found}")
     repeated = stored.groupBy(*key).count().where(F.col("count") > 1)
     if repeated.limit(1).count():
         raise RuntimeError(f"published table repeats a key: {repeated.limit(5).collect()}")
     return stored
 
 
+def new_version(location: str) -> str:
+    """A folder for the next version of the table at ``location``; earlier ones stay."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{location.rstrip('/')}/version={stamp}-{time.time_ns() % 10**9:09d}"
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """The newest version of the table at ``location``, in any session."""
+    versions = spark.read.parquet(location)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 

@@ -12,8 +12,6 @@ earlier batches stored.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +36,9 @@ from feedmerge.streaming.ledger import read_batches, write_batch
 from feedmerge.streaming.sources import stream_table
 
 LATE_AFTER_DAYS = 60
+# The columns without which a feed drops a row.
+KEY_COLUMNS = {"critic_scores": [("movie_title", "string"), ("release_year", "int")],
+               "audience_ratings": [("title", "string"), ("year", "string")]}
 
 
 def late_flag(period: Column | None, days: int) -> Column:
@@ -67,7 +68,10 @@ def _feed_streams(spark: SparkSession, folder: str, late_after_days: int,
     for name, priority, conform, stream, period in parts:
         flagged = stream.withColumn("is_late", late_flag(period, late_after_days)) \
             .withColumn("table_name", F.lit(name))
-        # Late rows are kept in the stream with their flag so they can be counted.
+        # Late rows stay in the stream with their flag so they can be counted.  They never reach the
+        # state, so a missing key is filled in: the feed would drop the row before it is counted.
+        for key, kind in KEY_COLUMNS.get(name, []):
+            flagged = flagged.withColumn(key, F.when(F.col("is_late"), F.coalesce(key, F.lit("0").cast(kind))).otherwise(F.col(key)))
         feeds.append((priority, conform(flagged, keep=("received_at", "is_late", "table_name"))))
     return stack_feeds(feeds, MODEL, keep=("received_at", "is_late", "table_name"))
 
@@ -89,8 +93,10 @@ def run_streaming_catalog(spark: SparkSession, folder: str, root: str,
     rows = _feed_streams(spark, folder, late_after_days, max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(batch.where("is_late").groupBy("table_name").agg(F.count("*").alias("rows")), root, LATE, batch_id)
         write_batch(stacked_to_state(batch.where(~F.col("is_late"))), root, STATE, batch_id)
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -3,7 +3,7 @@
 ``feed_files`` is read as a stream.  Every micro-batch parses its files with
 the batch parsers of :mod:`feedmerge.plans.ingest` and appends the rows to
 three landing tables (critic, audience, box office) under the batch's id.
-Files whose ``file_id`` a previous batch already landed are skipped, so a
+Files whose ``file_id`` occurs again in the batch or in a previous one are skipped, so a
 file is never loaded twice even when the source replays input after a
 restart; the same file delivered again under a new ``file_id`` loads again.
 Batches follow the order in which files arrive; inside a batch the rows
@@ -37,7 +37,7 @@ def run_file_ingest(spark: SparkSession, folder: str, root: str, available_now:
 
     def land(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, root, "loaded", LOADED).select("file_id")
-        fresh = batch.join(done, "file_id", "left_anti").persist()
+        fresh = batch.dropDuplicates(["file_id"]).join(done, "file_id", "left_anti").persist()
         write_batch(ingest_critic_files(fresh), root, "critic", batch_id)
         write_batch(ingest_audience_files(fresh), root, "audience", batch_id)
         write_batch(ingest_box_office_files(fresh), root, "box_office", batch_id)

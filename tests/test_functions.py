@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmerge.functions.casts import parse_int_text
 from feedmerge.functions.metrics import roi, total_cost, worldwide_gross
@@ -142,3 +143,33 @@ def test_normalisation_agrees_between_spark_and_python(spark):
         assert [normalise_text(n) for n in got] == got
 
     check()
+
+
+def test_year_text_must_end_after_its_digits(spark):
+    from feedmerge.functions.casts import lenient_cast_sql
+
+    texts = spark.createDataFrame([("2010\n",), ("2010\r\n",), (" 2010.5 ",), ("2010x",)], "t string")
+    expected = [None, None, 2010, None]
+    assert [r[0] for r in texts.select(parse_int_text("t")).collect()] == expected
+    assert [r[0] for r in texts.selectExpr(lenient_cast_sql("t", T.StringType(), T.IntegerType())).collect()] == expected
+
+
+def test_capitals_match_their_simple_lower_case(spark):
+    titles = spark.createDataFrame([("\u039f\u0394\u039f\u03a3",), ("\u03bf\u03b4\u03bf\u03c3",), ("\u0130zmir",), ("izmir",)], "t string")
+    found = [r[0] for r in titles.select(normalise_title("t")).collect()]
+    assert found[0] == found[1] and found[2] == found[3] == "izmir"
+
+
+def test_delivered_text_is_read_strictly(spark):
+    from feedmerge.sources.bodies import csv_field_count, parse_csv_line, parse_json_array
+
+    # Deliberately odd bodies, made up for this test.
+    kind = T.StructType([T.StructField("a", T.DoubleType())])
+    bodies = ['\n\t[{"a": 1}] \n', '[{"a": 1}] x', '[{"a": 1}],[{"a": 2}]', "[]", '[{"a": "5"}]', '[{"a": 1}', '{"a": 1}', ""]
+    table = spark.createDataFrame(list(enumerate(bodies)), "i int, b string").orderBy("i")
+    found = [None if r[0] is None else [e["a"] for e in r[0]] for r in table.select(parse_json_array("b", kind)).collect()]
+    assert found == [[1.0], None, None, [], [None], None, None, None]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(["12.5f", "1d", "NaN", "Inf", "1e2", " 3. "])], "i int, t string")
+    assert [r[0]["a"] for r in lines.orderBy("i").select(parse_csv_line("t", kind)).collect()] == [None] * 4 + [100.0, 3.0]
+    quoted = spark.createDataFrame([('7" Cut,2001,5,6,"7"',)], "t string")
+    assert quoted.select(csv_field_count("t")).first()[0] == 5

@@ -82,3 +82,15 @@ def test_merge_combines_on_the_map_side_before_its_shuffle(spark, tiny):
     below = plan[plan.index(marker) + len(marker):]
     partial, next_exchange = below.find("partial_min"), below.find("Exchange")
     assert partial != -1 and (next_exchange == -1 or partial < next_exchange)
+
+
+def test_the_box_office_join_reads_each_table_three_times_at_most(spark, tiny):
+    plan = plan_of(jobs.box_office_feed(spark, tiny))
+    for table in ("domestic_gross", "international_gross", "film_financials"):
+        assert 1 <= plan.count(f"{table}.parquet") <= 3
+
+
+def test_the_fanout_adds_up_to_the_joined_rows(spark, sf001, odd):
+    for folder in (sf001, odd):
+        fanout = jobs.box_office_join_fanout(spark, folder).agg({"joined_rows": "sum"}).first()[0]
+        assert fanout == jobs.box_office_feed(spark, folder).count()

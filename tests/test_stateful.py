@@ -32,7 +32,7 @@ def test_refresh_day_by_day_equals_one_batch_and_resumes(spark, tiny):
     assert daily.last_day() == stop
     daily.compact()
     resumed = incremental.CatalogRefresh(spark, with_time, daily_root)
-    assert resumed.pending_days()[0] > stop
+    assert resumed.pending_days()[0] == stop  # more rows may have come since
     resumed.run(days_per_step=120)
     once_root = tempfile.mkdtemp(prefix="refresh-once-")
     once = incremental.CatalogRefresh(spark, with_time, once_root)
@@ -155,8 +155,42 @@ def test_gross_history_merge_equals_full_rebuild(spark, sf001):
     months = timeline.monthly_domestic_gross(t)
     full = rows(timeline.gross_versions(months))
     for cut in (dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2026, 6, 30)):
-        stored = timeline.gross_versions(months.where(F.col("report_month") <= F.lit(cut)))
-        closed = rows(stored.where(~F.col("is_current")))
-        merged = timeline.merge_gross_history(stored, months.where(F.col("report_month") > F.lit(cut)))
-        assert rows(merged) == full
-        assert set(closed) <= set(rows(merged))
+        merged = timeline.merge_gross_months(months.where(F.col("report_month") <= F.lit(cut)),
+                                             months.where(F.col("report_month") > F.lit(cut)))
+        assert rows(timeline.gross_versions(merged)) == full
+
+
+def test_late_months_split_stored_versions(spark):
+    import datetime as dt
+    from feedmerge.plans import timeline
+
+    months = spark.createDataFrame([("a", 2000, dt.date(2024, m, 1), g) for m, g in [(1, 5), (2, 9), (3, 5), (4, 5)]],
+                                   "norm_title string, year int, report_month date, gross long")
+    late = F.col("report_month") == F.lit(dt.date(2024, 2, 1))
+    merged = timeline.merge_gross_months(months.where(~late), months.where(late))
+    assert rows(timeline.gross_versions(merged)) == rows(timeline.gross_versions(months))
+
+
+def test_rows_that_arrive_later_on_a_recorded_day_are_folded_in(spark):
+    import datetime as dt
+
+    def feed(*films):
+        found = [(title, 2001, dt.datetime(2025, 3, 1, hour)) for title, hour in films]
+        return [(0, spark.createDataFrame(found, "title string, year int, received_at timestamp"))]
+
+    root = tempfile.mkdtemp(prefix="refresh-same-day-")
+    incremental.CatalogRefresh(spark, feed(("A", 9)), root).run()
+    incremental.CatalogRefresh(spark, feed(("A", 9)), root).compact()
+    refresh = incremental.CatalogRefresh(spark, feed(("A", 9), ("B", 18)), root)
+    refresh.run()
+    assert [row["title"] for row in refresh.catalog().collect()] == ["A", "B"]
+
+
+def test_late_rows_without_a_key_are_counted(spark, sf001):
+    from feedmerge.streaming.catalog import LATE_AFTER_DAYS, late_flag
+
+    root = tempfile.mkdtemp(prefix="late-")
+    stream_catalog.run_streaming_catalog(spark, sf001, root).awaitTermination()
+    counted = {r["table_name"]: r["late_rows"] for r in stream_catalog.late_row_counts(spark, root).collect()}
+    ratings = FilmTables(spark, sf001).audience_ratings
+    assert counted["audience_ratings"] == ratings.where(late_flag(F.col("snapshot_date"), LATE_AFTER_DAYS)).count()
