@@ -1,17 +1,19 @@
 """Token ids of whole texts, by a trained byte-level BPE tokenizer.
 
 A byte-level BPE splits a text into pieces before it looks for merges, and a
-single space always opens a new piece.  A text is therefore encoded word by
-word: each distinct word goes through the tokenizer once and its ids are
-reused, which is several times faster than encoding running text and gives
-the same ids.  White space runs that join pieces are the exception; texts
-holding one are encoded in one go.
+single space always opens a new piece, as do a lone line break and the symbols
+that close a word.  A text is therefore encoded word by word: each distinct
+word goes through the tokenizer once and its ids are reused, which is several
+times faster than encoding running text and gives the same ids.  White space
+runs that join pieces are the exception; texts holding one are encoded in one
+go.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 from typing import Iterator
 
@@ -24,10 +26,11 @@ from feedmerge.llm.text import slices
 #: Tokenizer file used when a caller names none, within the folder TOKENIZER_DIR.
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Words an executor process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Words that go through the tokenizer as one text.
 WORDS = 100
-_CLOSING = (",", ".")
+#: Bytes of text whose distinct words are looked up together.
+LOOKUP = 1 << 23
 _BREAK = re.compile(r"[\s\x1c-\x1f\x85]")
 #: A space between white space and white space (or the end) belongs to a longer piece.
 _JOINED = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
@@ -37,6 +40,22 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+def word_parts(word: str) -> list[str]:
+    """Parts of a word that a tokenizer never joins: lines, line breaks between
+    them, and the symbols after a line's last letter."""
+    if word[-1:].isalpha() and "\n" not in word:
+        return [word]
+    lines = word.split("\n")
+    if len(lines) > 1 and not all(line.strip() and line == line.rstrip() and (not i or line == line.lstrip())
+                                  for i, line in enumerate(lines)):
+        return [word]
+    parts = []
+    for line in lines:
+        stem = line.rstrip(string.punctuation)
+        parts += [stem, line[len(stem):], "\n"] if stem != line and stem[-1:].isalpha() else [line, "\n"]
+    return parts[:-1]
+
+
 class WordEncoder:
     """Encodes texts through a tokenizer file, remembering the ids of words."""
 
@@ -47,7 +66,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        self.closing = dict(zip(_CLOSING, self._plain(list(_CLOSING))))
         self.line_break = np.frombuffer(self._plain(["\n"])[0], np.uint32)[0]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
@@ -66,25 +84,25 @@ class WordEncoder:
             found += [flat[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(flat)])]
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of unknown words, which are remembered."""
         broken = [word for word in words if not word.strip() or _BREAK.search(word, word[0] == " ")]
-        self.known.update(zip(broken, self._plain(broken)))
         whole = list(words.difference(broken))
-        self.known.update(zip(whole, self._words(whole)))
+        found = dict(zip(broken, self._plain(broken))) | dict(zip(whole, self._words(whole)))
+        if len(self.known) + len(found) > REMEMBERED:
+            self.known.clear()
+        self.known.update(found)
+        return found
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word.  A closing comma or full stop is a piece of its own,
-        so a word is remembered once whether or not one follows."""
+        """The ids of each word, put together from those of its parts."""
         table = list(map(self.known.get, words))
         new = [i for i, found in enumerate(table) if found is None]
-        bare = [words[i][:-1] if words[i][-1:] in self.closing and words[i][-2:-1].isalpha() else words[i] for i in new]
-        kept = dict(zip(bare, map(self.known.get, bare)))
-        self._learn({word for word, found in kept.items() if found is None})
-        for i, stem in zip(new, bare):
-            ids = kept[stem] or self.known[stem]
-            table[i] = ids if len(stem) == len(words[i]) else ids + self.closing[words[i][-1]]
+        parts = [word_parts(words[i]) for i in new]
+        held = {part: self.known.get(part) for some in parts for part in some}
+        held.update(self._learn({part for part, found in held.items() if found is None}))
+        for i, some in zip(new, parts):
+            table[i] = held[some[0]] if len(some) == 1 else b"".join([held[part] for part in some])
         return table
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +131,7 @@ class WordEncoder:
         """``(ids, lengths)`` for successive runs of rows: all their ids in a row,
         and the number of ids of each.  NULL has none."""
         column = pc.fill_null(column, "")
-        for start, end in slices(column):
+        for start, end in slices(column, LOOKUP):
             texts = column.slice(start, end - start)
             joined = np.asarray(pc.match_substring_regex(texts, _JOINED).to_numpy(zero_copy_only=False))
             if not joined.any():
