@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import catalog, feeds, history, incremental, ingest, linkage, models, profiles, reports, timeline
+from feedmerge.plans import (catalog, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
+                             repair, reports, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
 from feedmerge.sources import storage
@@ -66,6 +67,33 @@ def corrected_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.corrected_catalog(FilmTables(spark, folder))
 
 
+def cleaned_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue without impossible values, rows with a wrong or missing year rejoined to their film."""
+    return repair.cleaned_catalog(FilmTables(spark, folder))
+
+
+# ---------------------------------------------------------------- film records and ids
+
+def film_dossier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each film's catalogue record with the history of its scores, ratings and grosses."""
+    return film_records.film_dossier(FilmTables(spark, folder))
+
+
+def early_film_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each film after 60 days, beside its final worldwide gross."""
+    return film_records.early_film_features(FilmTables(spark, folder))
+
+
+def film_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry-wide film id of each catalogue film."""
+    return listings.film_id_crosswalk(FilmTables(spark, folder))
+
+
+def match_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well title and year find the same film in two feeds."""
+    return listings.match_quality(FilmTables(spark, folder))
+
+
 # ---------------------------------------------------------------- catalogue reports
 
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:

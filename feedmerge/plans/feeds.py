@@ -85,6 +85,10 @@ class FilmTables:
     def feed_registry(self) -> DataFrame:
         return self.table("feed_registry")
 
+    @property
+    def film_listings(self) -> DataFrame:
+        return self.table("film_listings")
+
 
 def critic_feed(critic_scores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Critic rows with a title and a year, as model rows."""

@@ -301,7 +301,7 @@ VALUE_RULES = [
 ]
 
 
-def _offends(column: str, rule: str, low, high) -> Column:
+def offends(column: str, rule: str, low, high) -> Column:
     c = F.col(column)
     if rule == "zero":
         return c == 0
@@ -323,7 +323,7 @@ def invalid_values_report(tables: FilmTables) -> DataFrame:
             continue
         aggs = []
         for i, (_, column, rule, low, high) in enumerate(rules):
-            bad = _offends(column, rule, low, high)
+            bad = offends(column, rule, low, high)
             aggs += [F.count(F.when(bad, 1)).alias(f"n{i}"),
                      F.min(F.when(bad, F.col(column).cast("double"))).alias(f"m{i}")]
         counted = tables.table(name).agg(*aggs)

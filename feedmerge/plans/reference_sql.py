@@ -4,11 +4,12 @@ They are an independent second implementation used by the test-suite: the
 landed tables are registered as DuckDB views under their own names and each
 statement's result is compared with its Spark job's result.
 
-Two shared pieces are spliced into the statements:
+Three shared pieces are spliced into the statements:
 
 * ``{feeds}`` is the list of CTEs that conform and stack the three feeds
   (box office as its three parts) into ``keyed``, with ``priority``,
   ``received_at`` and ``norm_title``;
+* ``{newest IN OUT}`` keeps of each film and feed the newest value of every field;
 * ``{resolve IN OUT}`` resolves the merge input CTE ``IN`` into a catalogue
   CTE ``OUT`` (one row per film, with ``norm_title``, worldwide gross and ROI).
 """
@@ -19,7 +20,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_RESOLVE = re.compile(r"\{resolve (\w+) (\w+)\}")
+_PIECE = re.compile(r"\{(newest|resolve) (\w+) (\w+)\}")
 
 
 def _fragment(name: str) -> str:
@@ -30,8 +31,7 @@ def reference_sql(name: str) -> str:
     """The DuckDB statement of job ``name`` with its shared pieces spliced in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     text = text.replace("{feeds}", _fragment("feeds"))
-    resolve = _fragment("resolve")
-    return _RESOLVE.sub(lambda m: resolve.replace("@IN@", m.group(1)).replace("@OUT@", m.group(2)), text)
+    return _PIECE.sub(lambda m: _fragment(m.group(1)).replace("@IN@", m.group(2)).replace("@OUT@", m.group(3)), text)
 
 
 def available() -> list[str]:

@@ -102,6 +102,13 @@ FEED_REGISTRY_TABLE = T.StructType([
     T.StructField("cadence_days", T.IntegerType()),
     T.StructField("columns", T.ArrayType(T.StringType())),
 ])
+FILM_LISTINGS_TABLE = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("film_id", T.LongType()),
+])
 
 # Table name -> declared schema.
 TABLE_SCHEMAS = {
@@ -113,6 +120,7 @@ TABLE_SCHEMAS = {
     "corrections": CORRECTIONS_TABLE,
     "feed_files": FEED_FILES_TABLE,
     "feed_registry": FEED_REGISTRY_TABLE,
+    "film_listings": FILM_LISTINGS_TABLE,
 }
 
 FEED_TABLES = ["critic_scores", "audience_ratings", "domestic_gross", "international_gross", "film_financials"]
