@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.functions.casts import parse_int_text
 from feedmerge.functions.titles import entity_key, normalise_title
-from feedmerge.operators.merge import PRIORITY, best_source, stack_feeds
+from feedmerge.operators.merge import PRIORITY, best_source, resolve_by_priority, stack_feeds
 from feedmerge.operators.ranking import ranked_top
 from feedmerge.operators.stacking import union_by_name
 from feedmerge.plans.catalog import NORM_TITLE, catalog_entities, feed_rows, rows_of
@@ -273,7 +273,10 @@ def corrections_audit(tables: FilmTables) -> DataFrame:
     later_first = Window.partitionBy(NORM_TITLE, "year", "field").orderBy(
         F.col("corrected_at").desc(), F.col("correction_id").desc())
     per_field = per_field.withColumn("superseded", F.row_number().over(later_first) > 1)
-    films = catalog_entities(tables).select(NORM_TITLE, "year", *fields)
+    # Only rows of corrected films are merged; there are few corrections, so Spark can send their keys to the scans.
+    corrected = corr.select(NORM_TITLE, "year").distinct()
+    rows = feed_rows(tables).select(NORM_TITLE, "year", PRIORITY, *fields).join(corrected, [NORM_TITLE, "year"], "left_semi")
+    films = resolve_by_priority(rows, [NORM_TITLE, "year"], fields, list(FEED_NAMES))
     joined = per_field.join(films, [NORM_TITLE, "year"], "left")
     provider_value = None
     for c in fields:

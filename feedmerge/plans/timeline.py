@@ -69,17 +69,18 @@ def delivery_freshness(tables: FilmTables) -> DataFrame:
     """Latest delivery, rows on the latest delivery day and latest period, per feed table."""
     parts = []
     for name, feed in REGISTRY_FEED.items():
-        df = tables.table(name)
         period = period_of(name)
-        last = df.agg(F.max("received_at")).scalar()
-        latest = df.agg(
+        # One row per delivery day first: the latest day's count then needs no second scan.
+        per_day = tables.table(name).groupBy(utc_date("received_at").alias("day")).agg(
+            F.max("received_at").alias("last"), F.count("*").alias("rows"),
+            (F.max(period) if period is not None else F.lit(None).cast("date")).alias("period"))
+        parts.append(per_day.agg(
             F.lit(name).alias("table_name"),
             F.lit(feed).alias("feed"),
-            F.max("received_at").alias("last_received_at"),
-            F.count(F.when(utc_date("received_at") == utc_date(last), 1)).alias("last_day_rows"),
-            (F.max(period) if period is not None else F.lit(None).cast("date")).alias("last_period"),
-        )
-        parts.append(latest)
+            F.max("last").alias("last_received_at"),
+            F.coalesce(F.max_by(F.when(F.col("day").isNotNull(), F.col("rows")), "day"), F.lit(0)).alias("last_day_rows"),
+            F.max("period").alias("last_period"),
+        ))
     stats = union_by_name(parts)
     # The registry holds one row per feed and does not grow, so broadcasting it is safe.
     registry = F.broadcast(tables.feed_registry.select("feed", "cadence_days"))
