@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from feedmerge.llm.packing import best_two_fit, number_pieces, pack, token_pieces
 from feedmerge.llm.token_files import read_token_files, token_digests, write_token_files
-from feedmerge.llm.tokens import default_tokenizer
+from feedmerge.llm.tokens import WordEncoder, default_tokenizer
 from tests.llm.rows import DOCS, odd_documents
 
 
@@ -23,6 +24,17 @@ def expected():
     return {row[0]: tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in odd_documents()}
 
 
+def test_word_by_word_ids_equal_those_of_running_text():
+    # Made-up mixtures of white space, line breaks, symbols and letters.
+    parts = ["a", "Bé", "don't", "'s", "'", "!!", "...", "\n", "\n\n", " ", "  ", "\t", "\r\n", "\xa0", "\x85", "\x1c",
+             "12", "_", "x.\ny", ",", "###", "\u3000", "ª", "²", "\u0301", "😀", "-"]
+    source = random.Random(3)
+    texts = ["".join(source.choices(parts, k=source.randint(0, 9))) for _ in range(20_000)]
+    encoder = WordEncoder(default_tokenizer())
+    found = [part.tolist() for ids, lengths in encoder.encode(pa.array(texts)) for part in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_hold_every_text_in_order(spark, tmp_path, expected, encoding):
     docs = spark.createDataFrame(random.Random(1).sample(odd_documents(), len(expected)), DOCS)
