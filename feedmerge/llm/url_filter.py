@@ -13,6 +13,8 @@ one link per alias.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ RULES = "host string, path string, verdict string"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: A tag that can declare an address; quoted values may hold ``>``.
+_TAG = r"""(?i)<(?:base|link|meta)[\s/](?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+#: An attribute of a tag with its value; the tag's name passes as one without value.
+_ATTRIBUTE = r"""[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++))?+"""
+#: Names of the symbols of an address that HTML may spell as character references.
+_REFERENCES = {"/": "sol", ":": "colon", "?": "quest", "=": "equals", "#": "num", "%": "percnt", "'": "apos", '"': "quot",
+               "&": "amp"}
+
 
 def _after_scheme(url: Column) -> Column:
     start = F.instr(url, "://")
@@ -55,17 +65,68 @@ def canonical_address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of an HTML tag's attribute, quoted or not; NULL or empty if it has none."""
+    parts = F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(0))
+    own = F.get(F.filter(parts, lambda part: F.lower(F.regexp_extract(part, r"^[^\s=]+", 0)) == name), F.lit(0))
+    value = F.regexp_replace(F.regexp_extract(own, r"^[^\s=]+\s*=\s*([\s\S]*)$", 1), r"""^(["'])([\s\S]*)\1$""", "$2")
+    for symbol, names in _REFERENCES.items():
+        value = F.regexp_replace(value, f"(?i)&(?:{names}|#0*{ord(symbol)}|#x0*{ord(symbol):x});", symbol)
+    return F.trim(F.regexp_replace(value, r"\s+", " "))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the ``.`` and ``..`` steps of its path taken."""
+    start = F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0)
+    path = F.regexp_replace(url_path(url), r"/\.\.?$", "$0/")
+    steps = F.aggregate(
+        F.split(F.regexp_replace(path, "^/", ""), "/"), F.array().cast("array<string>"),
+        lambda taken, step: F.when(step == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(0))))
+        .when(step == ".", taken).otherwise(F.concat(taken, F.array(step))))
+    rest = F.regexp_extract(url, r"[?#][\s\S]*$", 0)
+    return F.when(url_path(url).rlike(r"/\.\.?(/|$)"), F.concat(start, F.lit("/"), F.array_join(steps, "/"), rest)).otherwise(url)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The full address of a link on the page ``base``; NULL if it leads to no host."""
+    def full(target: Column, base: Column) -> Column:
+        site = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0)
+        folder = F.regexp_replace(url_path(base), r"[^/]*$", "")
+        return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target) \
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"^[^:/?#]+:", 0), target)) \
+            .when(target.startswith("/"), F.concat(site, target)) \
+            .when(target.startswith("?"), F.concat(site, url_path(base), target)) \
+            .when(target.startswith("#"), F.concat(F.regexp_replace(base, r"#[\s\S]*$", ""), target)) \
+            .when(target != "", F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+
+    return _once(_once(target, lambda own: _once(base, lambda page: full(own, page))),
+                 lambda url: F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), _without_dots(url)))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """``page_id, target``: the canonical link and the redirect that a page's HTML declares."""
-    def tag(marker: str, pattern: str) -> Column:
-        # Most pages lack the tag; a plain substring test spares them the pattern.
-        return F.when(F.contains(F.col("html"), F.lit(marker)), F.regexp_extract("html", pattern, 1))
-
-    found = F.array(
-        tag("canonical", r"""(?i)<link[^>]*rel=["']canonical["'][^>]*href=["']([^"']+)"""),
-        tag("canonical", r"""(?i)<link[^>]*href=["']([^"']+)["'][^>]*rel=["']canonical["']"""),
-        tag("refresh", r"""(?i)<meta[^>]*http-equiv=["']refresh["'][^>]*url=([^"'>]+)"""))
-    return pages.select("page_id", F.explode(found).alias("target")).where(F.instr("target", "://") > 0)
+    """``page_id, target``: the canonical links and redirects that a page's HTML declares.
+
+    Relative ones are resolved against the page's ``<base>`` and its ``url``.
+    """
+    url = F.col("url") if "url" in pages.columns else F.lit(None).cast("string")
+    tags = pages.select("page_id", url.alias("url"), F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)).alias("tags"))
+    base = F.get(F.filter("tags", lambda tag: tag.rlike(r"(?i)^<base[\s/]") & (_attribute(tag, "href") != "")), F.lit(0))
+    linking = F.filter("tags", lambda tag: tag.rlike(r"(?i)^<link[\s/][\s\S]*canonical|^<meta[\s/][\s\S]*refresh"))
+    # Most pages declare nothing, so attributes are read after the others are gone.
+    found = tags.where(F.size(linking) > 0).select("page_id", "url", base.alias("base"), F.explode(linking).alias("tag"))
+    tag = F.col("tag")
+    wait = r"^[\d.]*+[\s;,]*+(?:(?i:url)\s*=\s*)?+([\s\S]+)$"
+    canonical = F.when(_attribute(tag, "rel").rlike(r"(?i)(^| )canonical( |$)"), _attribute(tag, "href"))
+    redirect = F.when(F.lower(_attribute(tag, "http-equiv")) == "refresh", F.regexp_replace(
+        F.regexp_extract(_attribute(tag, "content"), wait, 1), r"""^(["'])([\s\S]*?)(?:\1[\s\S]*)?$""", "$2"))
+    links = found.select("page_id", F.coalesce(resolved(_attribute(F.col("base"), "href"), F.col("url")), "url").alias("base"),
+                         F.when(tag.rlike("(?i)^<link"), canonical).otherwise(redirect).alias("link"))
+    return links.select("page_id", resolved(F.trim("link"), F.col("base")).alias("target")).where("target IS NOT NULL")
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -42,6 +42,33 @@ def test_html_links_are_read(spark):
         (0, "http://a.example/1"), (1, "http://b.example/2"), (2, "http://c.example/3")}
 
 
+def test_html_links_are_read_in_every_spelling(spark):
+    # Made-up tags, each with the address that it declares for its page.
+    tags = [
+        ('<META HTTP-EQUIV="Refresh" CONTENT="0; URL=http://a.example/1">', "http://a.example/1"),
+        ('<LINK REL="Canonical" HREF="http://a.example/2">', "http://a.example/2"),
+        ('<meta content="5;url=http://a.example/3" http-equiv="refresh">', "http://a.example/3"),
+        ("""<meta http-equiv="refresh" content="0; url='http://a.example/4'">""", "http://a.example/4"),
+        ("<link rel=canonical href=http://a.example/5>", "http://a.example/5"),
+        ("<meta http-equiv=refresh content=0;url=/6>", "https://own.example/6"),
+        ('<link href="/de/1" rel="canonical">', "https://own.example/de/1"),
+        ('<link rel="canonical" href="next">', "https://own.example/en/x/next"),
+        ('<link rel="canonical" href="../../up/./a/../b?q=1">', "https://own.example/up/b?q=1"),
+        ('<link rel="canonical" href="//cdn.example/7">', "https://cdn.example/7"),
+        ('<link rel="canonical" href="?page=2">', "https://own.example/en/x/page?page=2"),
+        ('<link title="a > b" rel="canonical" href="/8?a=1&amp;b=2">', "https://own.example/8?a=1&b=2"),
+        ('<base href="/other/"><link rel="canonical" href="9">', "https://own.example/other/9"),
+        ('<meta http-equiv="refresh" content="30">', None),
+        ('<link rel="stylesheet" href="/canonical.css">', None),
+        ('<meta name="description" content="how to refresh; url=http://a.example/">', None),
+        ('<link rel="canonical" href="javascript:void(0)">', None),
+    ]
+    pages = spark.createDataFrame([(i, "https://own.example/en/x/page?page=1#top", f"<head><meta charset=utf-8>{tag}</head>")
+                                   for i, (tag, _) in enumerate(tags)], "page_id long, url string, html string")
+    found = {row["page_id"]: row["target"] for row in url_filter.declared_links(pages).collect()}
+    assert found == {i: target for i, (_, target) in enumerate(tags) if target}
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_the_grid(spark):
     for axes, bits in ((2, 3), (3, 2)):
         names = [f"x{i}" for i in range(axes)]
