@@ -6,9 +6,8 @@ canonical to one another are joined into groups, and a decision about one
 address holds for all of its group that no rule names.  An explicit allow
 anywhere in the group takes precedence over a block.
 
-All of it is DataFrame operations.  Pages that point to the same address are
-each linked to the first of them, so an address with very many aliases gives
-one link per alias.
+All of it is DataFrame operations.  Links lead from address to address, so an
+address with very many aliases gives one link per alias.
 """
 
 from __future__ import annotations
@@ -109,9 +108,10 @@ def resolved(target: Column, base: Column) -> Column:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """``page_id, target``: the canonical links and redirects that a page's HTML declares.
+    """``page_id, url, target``: the canonical links and redirects that a page's HTML declares.
 
     Relative ones are resolved against the page's ``<base>`` and its ``url``.
+    Pages without the column ``url`` give ``page_id, target``.
     """
     url = F.col("url") if "url" in pages.columns else F.lit(None).cast("string")
     tags = pages.select("page_id", url.alias("url"), F.regexp_extract_all("html", F.lit(_TAG), F.lit(0)).alias("tags"))
@@ -124,59 +124,66 @@ def declared_links(pages: DataFrame) -> DataFrame:
     canonical = F.when(_attribute(tag, "rel").rlike(r"(?i)(^| )canonical( |$)"), _attribute(tag, "href"))
     redirect = F.when(F.lower(_attribute(tag, "http-equiv")) == "refresh", F.regexp_replace(
         F.regexp_extract(_attribute(tag, "content"), wait, 1), r"""^(["'])([\s\S]*?)(?:\1[\s\S]*)?$""", "$2"))
-    links = found.select("page_id", F.coalesce(resolved(_attribute(F.col("base"), "href"), F.col("url")), "url").alias("base"),
+    links = found.select("page_id", "url", F.coalesce(resolved(_attribute(F.col("base"), "href"), F.col("url")), "url").alias("base"),
                          F.when(tag.rlike("(?i)^<link"), canonical).otherwise(redirect).alias("link"))
-    return links.select("page_id", resolved(F.trim("link"), F.col("base")).alias("target")).where("target IS NOT NULL")
+    return links.select(*[name for name in ("page_id", "url") if name in pages.columns],
+                        resolved(F.trim("link"), F.col("base")).alias("target")).where("target IS NOT NULL")
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``id, host, path, rule, verdict``: the longest rule that fits each ``(id, host, path)``.
+    """``addresses`` with the ``rule`` and ``verdict`` of the longest rule that fits ``host`` and ``path``.
 
     A rule fits its host and all subdomains if the path starts with the rule's.
     Every ending of the host is looked up, so a long list of rules costs no more.
+    ``id`` must differ from row to row.
     """
     labels = F.split("host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    named = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict",
-                         F.concat("host", "path").alias("rule"))
-    tried = addresses.select("id", "host", "path", F.explode(endings).alias("ending"))
+    named = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"),
+                         F.col("verdict").alias("rule_verdict"), F.concat("host", "path").alias("rule"))
+    tried = addresses.withColumn("ending", F.explode(endings))
     fits = (F.col("ending") == F.col("rule_host")) & F.startswith("path", "rule_path")
     best = F.max(F.when(F.col("rule").isNotNull(), F.struct(
-        F.length("rule").alias("size"), F.length("rule_host").alias("host_size"), "rule", "verdict")))
-    return tried.join(named, fits, "left").groupBy("id").agg(
-        F.first("host").alias("host"), F.first("path").alias("path"), best.alias("best")).select(
-        "id", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
+        F.length("rule").alias("size"), F.length("rule_host").alias("host_size"), "rule", "rule_verdict")))
+    kept = [name for name in addresses.columns if name != "id"]
+    return tried.join(named, fits, "left").groupBy("id").agg(*[F.first(name).alias(name) for name in kept], best.alias("best")) \
+        .select("id", *kept, F.col("best.rule").alias("rule"), F.col("best.rule_verdict").alias("verdict"))
 
 
-def judge_urls(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
-    """``page_id, host, path, rule, verdict`` of every page.
+def _place(page_id: str, url: str) -> Column:
+    """What links a page to others: its canonical address, or the page itself if its URL has no host."""
+    itself = F.when(F.coalesce(F.col(page_id).cast("string"), url).isNotNull(), F.concat_ws(" ", F.lit("#"), page_id, url))
+    return F.coalesce(canonical_address(F.col(url)), itself)
+
 
-    ``links`` (``page_id, target``) are redirects and canonical links; every
-    page is also linked to its own canonical spelling.  ``verdict`` is that of
-    the page's rule; without one, ``allow`` if a rule allows any address of its
-    group, else ``block`` if a rule blocks one, else ``allow``.  A page without
-    URL belongs to no group.
+def judge_urls(pages: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
+    """``page_id, host, path, rule, verdict`` of every row of ``pages``, also if ids repeat or are NULL.
+
+    ``links`` (``page_id, url, target``) are redirects and canonical links of
+    the page with that id and URL; without the column ``url`` they hold for all
+    pages with the id.  Pages are also linked by the canonical spelling of
+    their addresses.  ``verdict`` is that of the page's rule; without one,
+    ``allow`` if a rule allows any address of its group, else ``block`` if a
+    rule blocks one, else ``allow``.  A page without URL and links belongs to
+    no group.
     """
-    pages = pages.select("page_id", "url")
-    own = stored(match_rules(pages.select(F.col("page_id").alias("id"), url_host(F.col("url")).alias("host"),
-                                          url_path(F.col("url")).alias("path")), rules), "page-rules")
-    pointed = pages.select("page_id", F.col("url").alias("target")).unionByName(links.select("page_id", "target")) \
-        .select("page_id", "target", canonical_address(F.col("target")).alias("address")).where("address IS NOT NULL")
-    pointed = stored(pointed, "addresses")
-    first = pointed.groupBy("address").agg(F.min("page_id").alias("first"), F.count("*").alias("n"),
-                                           F.min("target").alias("target"))
-    edges = pointed.join(first.where("n > 1"), "address").where("page_id != first").select("page_id", "first").distinct()
-    groups = connected_components(edges, "page_id", "first")
-    # An address that only links name can be ruled on as well; its first page carries that decision.
-    named = pointed.join(links.select("page_id", "target").distinct(), ["page_id", "target"], "left_semi") \
-        .select(F.col("target").alias("id"), url_host(F.col("target")).alias("host"), url_path(F.col("target")).alias("path")).distinct()
-    outside = match_rules(named, rules).where("verdict IS NOT NULL") \
-        .join(pointed.select(F.col("target").alias("id"), "page_id").distinct(), "id").select("page_id", "verdict")
-    decided = own.where("verdict IS NOT NULL").select(F.col("id").alias("page_id"), "verdict").unionByName(outside)
-    member = groups.withColumnRenamed("node", "page_id")
-    shared = decided.join(member, "page_id", "left").groupBy(F.coalesce("component", "page_id").alias("group")).agg(
+    if "url" not in links.columns:
+        links = links.join(pages.select("page_id", "url"), "page_id")
+    links = stored(links.select(_place("page_id", "url").alias("place"), "target",
+                                canonical_address(F.col("target")).alias("address")).where("address IS NOT NULL").distinct(), "links")
+    # Rows are told apart by a number of their own, which stays the same once it is written.
+    rows = stored(pages.select(F.monotonically_increasing_id().alias("id"), "page_id", "url"), "pages")
+    own = stored(match_rules(rows.select("id", "page_id", _place("page_id", "url").alias("place"), url_host(F.col("url")).alias("host"),
+                                         url_path(F.col("url")).alias("path")), rules), "page-rules")
+    groups = connected_components(links.where("place != address"), "place", "address").withColumnRenamed("node", "place")
+    # An address that only links name can be ruled on as well.
+    named = links.select(F.col("target").alias("id"), F.col("address").alias("place"), url_host(F.col("target")).alias("host"),
+                         url_path(F.col("target")).alias("path")).distinct()
+    decided = own.select("place", "verdict").unionByName(match_rules(named, rules).select("place", "verdict")) \
+        .where("place IS NOT NULL AND verdict IS NOT NULL").groupBy("place").agg(F.min("verdict").alias("verdict"))
+    group = F.coalesce("component", "place")
+    shared = decided.join(groups, "place", "left").groupBy(group.alias("group")).agg(
         F.min("verdict").alias("group_verdict"))  # "allow" sorts before "block"
-    return own.withColumnRenamed("id", "page_id").join(member, "page_id", "left") \
-        .withColumn("group", F.coalesce("component", "page_id")).join(shared, "group", "left").select(
+    return own.join(groups, "place", "left").withColumn("group", group).join(shared, "group", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "group_verdict", F.lit("allow")).alias("verdict"))

@@ -34,6 +34,22 @@ def test_decisions_follow_redirects_and_an_allow_takes_precedence(spark):
     assert _verdicts(spark, {}, []) == {}
 
 
+def test_every_page_row_is_judged_by_its_own_url(spark):
+    # Made-up pages: repeated and NULL ids, with different and equal URLs.
+    link = '<link rel="canonical" href="http://bad.example/x">'
+    rows = [(1, "http://bad.example/a", None), (1, "http://free.example/b", None), (1, "http://free.example/b", None),
+            (None, "http://bad.example/ok/c", None), (None, "http://bad.example/d", None), (None, "http://free.example/e", None),
+            (None, None, None), (None, "http://twin.example/f", link), (1, "http://twin.example/g", link), (2, None, link)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages, url_filter.declared_links(pages), spark.createDataFrame(RULES, url_filter.RULES)).collect()
+    assert sorted(map(str, (tuple(row) for row in found))) == sorted(map(str, [
+        (1, "bad.example", "/a", "bad.example/", "block"), (1, "free.example", "/b", None, "allow"),
+        (1, "free.example", "/b", None, "allow"), (None, "bad.example", "/ok/c", "bad.example/ok/", "allow"),
+        (None, "bad.example", "/d", "bad.example/", "block"), (None, "free.example", "/e", None, "allow"),
+        (None, "", "", None, "allow"), (None, "twin.example", "/f", None, "block"),
+        (1, "twin.example", "/g", None, "block"), (2, "", "", None, "block")]))
+
+
 def test_html_links_are_read(spark):
     html = ['<link rel="canonical" href="http://a.example/1">', "<link href='http://b.example/2' rel='canonical'/>",
             '<meta http-equiv="refresh" content="0; url=http://c.example/3">', "<p>none</p>", None]
