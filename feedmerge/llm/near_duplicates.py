@@ -258,6 +258,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns; rows without id stay."""
-    dropped = near_duplicates(docs, width, percent).where(~F.col("kept")).select(F.col("component_id"), "doc_id")
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, with all its columns; rows without id stay.
+
+    The row with the smallest id is kept.  Rows are compared by their texts
+    alone, so rows that repeat an id stay if their texts differ enough.
+    """
+    # A number stored with the rows tells those of one id apart.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    known = rows.where(F.col("doc_id").isNotNull())
+    groups = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"), width, percent) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    first = groups.join(known.select("_row", "doc_id"), "_row").groupBy("component_id") \
+        .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    dropped = groups.join(first, "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -52,6 +52,14 @@ def test_near_duplicate_groups_match_brute_force(spark, width):
     assert {row["doc_id"] for row in kept.collect()} == {i for i, (_, first) in expected.items() if first == i}
 
 
+def test_rows_that_repeat_an_id_are_kept_or_dropped_by_their_texts(spark):
+    a, b, c = prose(30), prose(31), prose(32)
+    rows = [(5, b), (5, a), (1, a), (1, a), (7, c), (7, c), (7, prose(33)), (None, a), (None, a)]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(5, b), (1, a), (7, c), (7, prose(33)), (None, a), (None, a)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_no_documents_have_no_duplicates(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
