@@ -42,8 +42,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into training sequences: one row per piece,
-    with its token ids, sequence and place there."""
-    return packing.pack(packing.token_pieces(docs, default_tokenizer(), END_OF_TEXT, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    with its token ids, sequence and place there.  Only the end of a document gives
+    END_OF_TEXT, not a text that spells it out."""
+    pieces = packing.token_pieces(docs, default_tokenizer(), END_OF_TEXT, SEQUENCE_TOKENS, special_tokens=False)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -47,21 +47,23 @@ class _Numbers:
         return [pa.array(np.full(len(length), self.part, np.int32)), pa.array(nth)]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, special_tokens: bool = True) -> DataFrame:
     """Encode ``text`` of ``docs`` into pieces of at most ``capacity`` tokens.
 
     Only documents longer than that are cut; the first piece takes the
     remainder, the others are full.  ``ids`` holds little-endian unsigned
     32-bit token ids, ``start`` the document's tokens before the piece.  NULL
     text counts as empty and gives one piece with the end token.  ``part`` and
-    ``nth`` number the pieces as ``pack`` needs it.
+    ``nth`` number the pieces as ``pack`` needs it.  With
+    ``special_tokens=False`` a text that spells out a special token is encoded
+    as ordinary text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _Numbers()
         for batch in batches:
             at = 0
-            for ids, lengths in encoder(tokenizer).encode(batch.column(1)):
+            for ids, lengths in encoder(tokenizer, special_tokens).encode(batch.column(1)):
                 ids, lengths = with_end(ids, lengths, end_id)
                 pieces = -(-lengths // capacity)
                 row = np.repeat(np.arange(len(lengths)), pieces)

@@ -5,8 +5,8 @@ single space always opens a new piece, as do a lone line break and the symbols
 that close a word.  A text is therefore encoded word by word: each distinct
 word goes through the tokenizer once and its ids are reused, which is several
 times faster than encoding running text and gives the same ids.  White space
-runs that join pieces are the exception; texts holding one are encoded in one
-go.
+runs that join pieces are the exception, as are tokens added to the vocabulary,
+such as ``<|endoftext|>``; texts holding one are encoded in one go.
 """
 
 from __future__ import annotations
@@ -57,14 +57,22 @@ def word_parts(word: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes texts through a tokenizer file, remembering the ids of words."""
+    """Encodes texts through a tokenizer file, remembering the ids of words.
 
-    def __init__(self, path: str):
+    A text that spells out a special token gets that token's id, as the
+    tokenizer does by default, or with ``special_tokens=False`` the ids of its
+    letters.
+    """
+
+    def __init__(self, path: str, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()
+                 if special_tokens or not token.special]
+        self.whole = "|".join([_JOINED, *map(re.escape, added)])
         self.known: dict[str, bytes] = {}
         self.line_break = np.frombuffer(self._plain(["\n"])[0], np.uint32)[0]
 
@@ -106,7 +114,7 @@ class WordEncoder:
         return table
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, lengths)`` of texts without joined white space."""
+        """``(ids, lengths)`` of texts without joined white space and added tokens."""
         split = pc.split_pattern(texts, " ")
         first = np.asarray(split.offsets)
         first = first - first[0]
@@ -133,7 +141,7 @@ class WordEncoder:
         column = pc.fill_null(column, "")
         for start, end in slices(column, LOOKUP):
             texts = column.slice(start, end - start)
-            joined = np.asarray(pc.match_substring_regex(texts, _JOINED).to_numpy(zero_copy_only=False))
+            joined = np.asarray(pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False))
             if not joined.any():
                 yield self._encode(texts)
                 continue
@@ -146,9 +154,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, special_tokens: bool = True) -> WordEncoder:
     """The encoder of this process, kept from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, special_tokens)
 
 
 def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,27 +17,36 @@ from feedmerge.llm.tokens import WordEncoder, default_tokenizer
 from tests.llm.rows import DOCS, odd_documents
 
 
+def _documents() -> list[tuple]:
+    """The odd documents and made-up ones that spell out a special token."""
+    texts = ["one<|endoftext|>two <|endoftext|> three", "<|endoftext|>", "<|endoftext |> <|ENDOFTEXT|>"]
+    return [*odd_documents(), *[(50 + i, text, None, "x", 7) for i, text in enumerate(texts)]]
+
+
 @pytest.fixture(scope="module")
 def expected():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return {row[0]: tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in odd_documents()}
+    return {row[0]: tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in _documents()}
 
 
 def test_word_by_word_ids_equal_those_of_running_text():
     # Made-up mixtures of white space, line breaks, symbols and letters.
     parts = ["a", "Bé", "don't", "'s", "'", "!!", "...", "\n", "\n\n", " ", "  ", "\t", "\r\n", "\xa0", "\x85", "\x1c",
-             "12", "_", "x.\ny", ",", "###", "\u3000", "ª", "²", "\u0301", "😀", "-"]
+             "12", "_", "x.\ny", ",", "###", "\u3000", "ª", "²", "\u0301", "😀", "-", "<|endoftext|>"]
     source = random.Random(3)
     texts = ["".join(source.choices(parts, k=source.randint(0, 9))) for _ in range(20_000)]
-    encoder = WordEncoder(default_tokenizer())
-    found = [part.tolist() for ids, lengths in encoder.encode(pa.array(texts)) for part in np.split(ids, np.cumsum(lengths)[:-1])]
-    assert found == [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for special in (True, False):
+        tokenizer = Tokenizer.from_file(default_tokenizer())
+        if not special:
+            tokenizer.encode_special_tokens = True
+        encoded = WordEncoder(default_tokenizer(), special_tokens=special).encode(pa.array(texts))
+        found = [part.tolist() for ids, lengths in encoded for part in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert found == [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_hold_every_text_in_order(spark, tmp_path, expected, encoding):
-    docs = spark.createDataFrame(random.Random(1).sample(odd_documents(), len(expected)), DOCS)
+    docs = spark.createDataFrame(random.Random(1).sample(_documents(), len(expected)), DOCS)
     path = str(tmp_path / "tokens")
     write_token_files(docs, path, default_tokenizer(), end_id=0, encoding=encoding)
     rows = {row["doc_id"]: row for row in read_token_files(spark, path).collect()}
@@ -59,7 +68,7 @@ def test_an_empty_table_gives_empty_files_and_no_sequences(spark, tmp_path):
 
 
 def test_packed_pieces_rebuild_every_text(spark, expected):
-    docs = spark.createDataFrame(odd_documents(), DOCS)
+    docs = spark.createDataFrame(_documents(), DOCS)
     rows = pack(token_pieces(docs, default_tokenizer(), 2, 64), 64).collect()
     texts, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
