@@ -21,7 +21,7 @@ END_OF_TEXT = 50256
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
+    """Drop documents without any letter; whatever language a text with letters is in, it stays."""
     return language.keep_identified(docs, language.train(docs))
 
 

@@ -198,10 +198,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that have a language, with all their columns as they are.
+    """The documents whose text has a letter, with all their columns as they are.
 
-    Only texts without any letter are rejected: a short or mixed text may be
-    ambiguous and still be good.
+    Neither the language found nor its score rejects a text: a short or mixed
+    one may be ambiguous and still be good.
     """
     place = docs.columns.index("text")
 
