@@ -39,7 +39,7 @@ from feedmerge.operators.graph import connected_components
 
 REGISTERS = 96
 #: Registers in a band.  Two divisions of the registers give 38 bands; documents at a
-#: similarity of 0.8 share none of them with a probability under one in a million.
+#: similarity of 0.8 share none of them with a probability of about nine in a million.
 BAND = 5
 #: Sketch parameters: base of the register scale, rate of the exponential values, largest register.
 BASE, RATE, LARGEST = 1.001, 20.0, (1 << 16) - 1
