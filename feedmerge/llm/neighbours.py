@@ -19,6 +19,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,12 +163,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 asked_ids = np.asarray(row["asked"].values.field("vec_id"))
                 wanted = np.asarray(row["asked"].values.field("embedding").flatten()).reshape(len(asked_ids), -1)
                 found, _ = beam_search(unit(raw), edges, row["start"].as_py(), unit(wanted))
-                found = found[:, :k + 1]
                 query, node = np.repeat(np.arange(len(found)), found.shape[1]), found.ravel()
                 query, node = query[node >= 0], node[node >= 0]
                 a, b = wanted[query], raw[node]
                 score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
-                ids = row["ids"].values.take(pa.array(node))
+                held = row["ids"].values
+                smallest = np.asarray(pc.list_element(held, 0))[node]
+                # The search ranks in single precision, so the best are chosen by their exact scores.
+                order = np.lexsort((smallest, -score, query))
+                best = order[np.arange(len(order)) - np.searchsorted(query, query[order]) <= k]
+                query, node, score = query[best], node[best], score[best]
+                ids = held.take(pa.array(node))
                 sizes = np.diff(np.asarray(ids.offsets))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(asked_ids[query], sizes)), ids.flatten(), pa.array(np.repeat(score, sizes))],

@@ -140,6 +140,18 @@ def test_neighbours_reach_the_recall_of_brute_force(spark, sf001):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_nearly_equal_vectors_are_ranked_exactly(spark):
+    # Made-up vectors in many directions whose cosines with the first differ by less than single precision holds.
+    source = np.random.default_rng(4)
+    sides, steps = source.normal(size=(40, 15)), source.permutation(40)
+    near = 0.5 - steps * 1e-9
+    sides *= (np.sqrt(1 - near ** 2) / np.linalg.norm(sides, axis=1))[:, None]
+    rows = [(0, [1.0] + [0.0] * 15)] + [(1 + i, [float(near[i]), *sides[i].tolist()]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == (1 + np.argsort(steps)[:5]).tolist()
+
+
 def test_no_vectors_have_no_neighbours(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(none, none, 5).count() == 0
