@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks as leaks
-from feedmerge.llm import curve_shards, language, license_scan, near_duplicates, neighbours, packing, token_files, toxicity, url_filter
+from feedmerge.llm import curve_shards, exact_duplicates, language, license_scan, near_duplicates, neighbours, packing, token_files, toxicity, url_filter
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -115,3 +115,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     vectors = landed(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    return exact_duplicates.exact_duplicates(landed(spark, folder, "documents"))
