@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from feedmerge.sources.storage import new_run_dir
 from feedmerge.sources.tables import table_path
@@ -23,3 +24,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, f"stages/{name}")
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` as a stored table with ``position``, each row's place in ``order``, from 0.
+
+    Rows are range-partitioned, sorted and stored with their place in their
+    partition; then the sizes of the partitions before are added.
+    """
+    number, bits = "_number", 33  # a generated number holds its partition above bit 33
+    held = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn(number, F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright(number, bits)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: small enough for every task, whatever the table holds.
+    begins = held.groupBy(part.alias("part")).agg(F.count("*").alias("held")).select(
+        "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("begin"))
+    return held.join(F.broadcast(begins), part == F.col("part")).select(
+        *df.columns, (F.col("begin") + F.col(number).bitwiseAND(F.lit((1 << bits) - 1))).alias("position"))
