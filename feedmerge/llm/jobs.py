@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks as leaks
-from feedmerge.llm import curve_shards, exact_duplicates, language, license_scan, near_duplicates, neighbours, packing, resampling, token_files, toxicity, url_filter
+from feedmerge.llm import collocations, curve_shards, exact_duplicates, language, license_scan, near_duplicates, neighbours, packing, resampling, token_files, toxicity, url_filter
 from feedmerge.llm.staging import landed
 from feedmerge.llm.tokens import default_tokenizer
 from feedmerge.sources.storage import new_run_dir
@@ -125,3 +125,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the twentieth drawn by it."""
     return resampling.resample(landed(spark, folder, "documents"), landed(spark, folder, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(landed(spark, folder, "documents"))
