@@ -70,10 +70,8 @@ def profitability_classifier(tables: FilmTables, holdout_share: float = 0.2) ->
     Output: one row per held-out film with its label, predicted class and
     probability of a positive ROI.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import VectorAssembler
 
     films = catalog_entities(tables).where(
         F.col("roi").isNotNull() & F.col("critic_score_pct").isNotNull() & F.col("audience_avg_score").isNotNull()
@@ -84,13 +82,13 @@ def profitability_classifier(tables: FilmTables, holdout_share: float = 0.2) ->
     split_year = films.agg(F.percentile_approx("year", 1.0 - holdout_share, 10_000)).scalar()
     train = films.where(F.col("year") < split_year)
     test = films.where(F.col("year") >= split_year)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
-    ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("title", "year", (F.col("label") > 0).alias("actual_positive"),
-                         (F.col("prediction") > 0).alias("predicted_positive"),
-                         vector_to_array("probability")[1].alias("probability_positive"))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
+    # Features are standardised for the fit; the coefficients are on their own scale.
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(rows)
+    # The fitted model holds the session, which cannot always be sent to tasks; its coefficients can.
+    logit = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray()):
+        logit = logit + F.col(name) * F.lit(float(weight))
+    return test.select("title", "year", (F.col("label") > 0).alias("actual_positive"),
+                       (logit > 0).alias("predicted_positive"),
+                       (1 / (1 + F.exp(-logit))).alias("probability_positive"))

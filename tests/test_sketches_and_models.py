@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from feedmerge import jobs
 from feedmerge.functions.titles import normalise_text
 from feedmerge.plans import models, profiles
 from feedmerge.plans.catalog import catalog_entities
@@ -82,3 +83,9 @@ def test_classifier_scores_only_held_out_years(spark, sf001):
     accuracy = sum(r["actual_positive"] == r["predicted_positive"] for r in scored) / len(scored)
     majority = max(sum(r["actual_positive"] for r in scored), sum(not r["actual_positive"] for r in scored)) / len(scored)
     assert accuracy >= majority - 0.05
+
+
+def test_classifier_runs_after_a_table_was_published(spark, sf001):
+    """Publishing observes the written rows, which leaves a session that cannot be sent to tasks."""
+    assert jobs.publish_catalog(spark, sf001).count()
+    assert jobs.profitability_classifier(spark, sf001).count()
