@@ -14,13 +14,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmerge.plans import (catalog, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
-                             repair, reports, timeline)
+                             repair, reports, screenings, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
 from feedmerge.sources import storage
 from feedmerge.streaming import catalog as stream_catalog
 from feedmerge.streaming import counts
 from feedmerge.streaming import files as stream_files
+from feedmerge.streaming import watermarked
 
 
 def unified_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +95,16 @@ def match_quality(spark: SparkSession, folder: str) -> DataFrame:
     return listings.match_quality(FilmTables(spark, folder))
 
 
+def gross_reports_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Domestic gross reports with the critic score known when each arrived."""
+    return screenings.gross_reports_with_scores(FilmTables(spark, folder))
+
+
+def cinema_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many films ran beside each film, and the strongest of them."""
+    return screenings.cinema_rivals(FilmTables(spark, folder))
+
+
 # ---------------------------------------------------------------- catalogue reports
 
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,6 +517,27 @@ def streaming_file_ingest(spark: SparkSession, folder: str, state: str | None =
     return stream_files.landed_rows(spark, root)
 
 
+def user_sessions_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Each user's sessions, from the event stream."""
+    root = state or storage.new_run_dir(spark, "user_sessions")
+    _await(watermarked.run_user_sessions(spark, folder, root))
+    return watermarked.user_sessions(spark, root)
+
+
+def critic_audience_stream_pairs(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Critic and audience scores of a film that arrived within a week of each other, from both streams."""
+    root = state or storage.new_run_dir(spark, "score_pairs")
+    _await(watermarked.run_score_pairs(spark, folder, root))
+    return watermarked.score_pairs(spark, root)
+
+
+def score_move_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Alerts on audience scores that moved by half a point, from the audience stream."""
+    root = state or storage.new_run_dir(spark, "score_alerts")
+    _await(watermarked.run_score_alerts(spark, folder, root))
+    return watermarked.score_alerts(spark, root)
+
+
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     """Day-level versions of every catalogue record, corrections included."""
     return history.catalog_history(FilmTables(spark, folder))

@@ -109,6 +109,15 @@ FILM_LISTINGS_TABLE = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("film_id", T.LongType()),
 ])
+# What users do on the catalogue's site.
+EVENTS_TABLE = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
 
 # Table name -> declared schema.
 TABLE_SCHEMAS = {
@@ -121,6 +130,7 @@ TABLE_SCHEMAS = {
     "feed_files": FEED_FILES_TABLE,
     "feed_registry": FEED_REGISTRY_TABLE,
     "film_listings": FILM_LISTINGS_TABLE,
+    "events": EVENTS_TABLE,
 }
 
 FEED_TABLES = ["critic_scores", "audience_ratings", "domestic_gross", "international_gross", "film_financials"]

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 FEED_TABLE_NAMES = [
     "critic_scores", "audience_ratings", "domestic_gross", "international_gross", "film_financials",
-    "corrections", "feed_files", "feed_registry", "film_listings",
+    "corrections", "feed_files", "feed_registry", "film_listings", "events",
 ]
 
 
