@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import (catalog, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
-                             repair, reports, screenings, timeline)
+from feedmerge.plans import (catalog, coverage, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
+                             record_linkage, repair, reports, screenings, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
 from feedmerge.sources import storage
@@ -426,6 +426,22 @@ def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return storage.publish_checked(films, spark, "film_catalog", ["title", "year"])
 
 
+def films_seen_by_period(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Different films the audience feed covered in every range of months.
+
+    Daily summaries up to the middle of the history are stored first, the later
+    days are then added to them; the answers come from the summaries alone.
+    """
+    from pyspark.sql import functions as F
+
+    root = state or storage.new_run_dir(spark, "daily_films")
+    ratings = FilmTables(spark, folder).audience_ratings
+    middle = ratings.agg(F.percentile_approx("snapshot_date", 0.5).cast("string")).first()[0]
+    coverage.add_days(ratings, root, upto=middle)
+    coverage.add_days(ratings, root)
+    return coverage.films_seen_by_period(coverage.daily_summaries(spark, root))
+
+
 # ---------------------------------------------------------------- fuzzy linkage
 
 def title_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,6 +454,11 @@ def cross_year_linkage(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.cross_year_linkage(FilmTables(spark, folder))
 
 
+def link_film_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings of the same film, grouped despite misspelt titles and years."""
+    return record_linkage.link_film_listings(FilmTables(spark, folder).film_listings)
+
+
 # ---------------------------------------------------------------- models and sketches
 
 def approx_roi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
