@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import (catalog, coverage, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
-                             record_linkage, repair, reports, screenings, timeline)
+from feedmerge.plans import (catalog, comparables, coverage, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
+                             recalls, record_linkage, repair, reports, screenings, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
 from feedmerge.sources import storage
@@ -95,6 +95,31 @@ def match_quality(spark: SparkSession, folder: str) -> DataFrame:
     return listings.match_quality(FilmTables(spark, folder))
 
 
+def weekly_film_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores, ratings and grosses of each film on one weekly calendar."""
+    return film_records.weekly_film_series(film_records.film_dossier(FilmTables(spark, folder)))
+
+
+def comparable_films(spark: SparkSession, folder: str) -> DataFrame:
+    """For each film the ten of its year that cost about the same."""
+    return comparables.comparable_films(FilmTables(spark, folder))
+
+
+# The audience snapshots that the provider recalls.
+RECALLED_FROM, RECALLED_TO = "2025-03-01", "2025-03-31"
+
+
+def recall_faulty_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored catalogue after the audience provider recalled its snapshots of March 2025."""
+    from pyspark.sql import functions as F
+
+    tables, root = FilmTables(spark, folder), state or storage.new_run_dir(spark, "recalls")
+    if state is None:
+        recalls.store_catalog(tables, root)
+    recalls.recall_audience_rows(tables, root, F.col("snapshot_date").between(RECALLED_FROM, RECALLED_TO))
+    return recalls.stored_catalog(spark, root)
+
+
 def gross_reports_with_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Domestic gross reports with the critic score known when each arrived."""
     return screenings.gross_reports_with_scores(FilmTables(spark, folder))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmerge.functions.dates import period_from_file_name
 from feedmerge.functions.metrics import add_derived_metrics, worldwide_gross
 from feedmerge.operators.merge import PRIORITY, resolve_by_priority
 from feedmerge.plans.catalog import NORM_TITLE, feed_rows, latest_value
@@ -73,3 +74,42 @@ def early_film_features(tables: FilmTables, days: int = 60) -> DataFrame:
                                 extra_aggs=[F.min("cutoff_at").alias("cutoff_at")])
     return add_derived_metrics(films).select(
         *CATALOG_COLUMNS, "cutoff_at", worldwide_gross(*finals).alias("final_worldwide_gross_usd"))
+
+
+#: For each value of the weekly series, the history that it comes from.
+SERIES = {
+    "critic_score_pct": "critic_history", "top_critic_score": "critic_history", "total_critic_reviews": "critic_history",
+    "audience_avg_score": "audience_history", "total_audience_ratings": "audience_history",
+    "domestic_gross_usd": "gross_history", "international_gross_usd": "gross_history",
+}
+
+
+def weekly_film_series(dossiers: DataFrame) -> DataFrame:
+    """The histories of each film on one weekly calendar, from its first delivery period to its last.
+
+    Every value holds the newest known by the end of its week, so once it has
+    come it never returns to NULL.  Weeks start on Monday.
+    """
+    dates = {"critic_history": lambda e: period_from_file_name(e["file_name"]),
+             "audience_history": lambda e: e["snapshot_date"], "gross_history": lambda e: e["report_month"]}
+
+    def dated(history: str) -> Column:
+        """The elements of a history in one form: the values of the others are NULL."""
+        return F.transform(F.coalesce(history, F.array()), lambda e: F.struct(dates[history](e).alias("day"), *[
+            (e[name] if source == history else F.lit(None)).cast(MODEL[name].dataType).alias(name)
+            for name, source in SERIES.items()]))
+
+    elements = dossiers.where(F.col("title").isNotNull() & F.col("year").isNotNull()).select(
+        "title", "year", F.explode(F.concat(*[dated(history) for history in HISTORIES])).alias("e")) \
+        .select("title", "year", "e.*").where(F.col("day").isNotNull())
+
+    def newest(name: str) -> Column:
+        ranked = F.struct((-F.unix_date("day")).alias("age"), F.col(name).alias("value"))
+        return F.min(F.when(F.col(name).isNotNull(), ranked))["value"].alias(name)
+
+    weeks = elements.groupBy("title", "year", F.trunc("day", "week").alias("week_start")).agg(*[newest(name) for name in SERIES])
+    calendar = weeks.groupBy("title", "year").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(
+        "title", "year", F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week_start"))
+    upto = Window.partitionBy("title", "year").orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(weeks, ["title", "year", "week_start"], "left").select(
+        "title", "year", "week_start", *[F.last(name, ignorenulls=True).over(upto).alias(name) for name in SERIES])
