@@ -40,6 +40,8 @@ def _byte_codes() -> np.ndarray:
 
 #: One random code per byte; A-Z share the codes of a-z.
 BYTE_CODES = _byte_codes()
+#: One random code per byte, capitals included.
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
 def word_bytes(*, apart: str = "", letters_and_digits: bool = False) -> np.ndarray:
@@ -101,8 +103,8 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash per word, blind to ASCII case."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash per word, blind to ASCII case unless ``codes`` tells capitals apart."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -111,7 +113,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         size = int(ends[end - 1] - low)
         up, down = _powers(1 << max(18, size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data[low:low + size]] * up[:size], out=sums[1:])
+        np.cumsum(codes[data[low:low + size]] * up[:size], out=sums[1:])
         a, b = starts[at:end] - low, ends[at:end] - low
         out[at:end] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
         at = end

@@ -69,10 +69,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     of all documents before it.  Only the columns a caller uses are read."""
     rows = spark.read.schema(SCHEMA).parquet(path)
     parts = rows.groupBy("file_part").agg(F.sum("n_tokens").alias("held"))
-    # One row per file, so the running total over files is small whatever the corpus holds.
+    # One row per file, so the running total over files is small enough for every task.
     earlier = Window.orderBy("file_part").rowsBetween(Window.unboundedPreceding, -1)
     begins = parts.select("file_part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("part_begin"))
-    return rows.join(begins, "file_part").select(
+    return rows.join(F.broadcast(begins), "file_part").select(
         "doc_id", (F.col("part_begin") + F.col("part_start")).alias("start"), "n_tokens", "tokens")
 
 

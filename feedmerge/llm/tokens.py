@@ -2,11 +2,14 @@
 
 A byte-level BPE splits a text into pieces before it looks for merges, and a
 single space always opens a new piece, as do a lone line break and the symbols
-that close a word.  A text is therefore encoded word by word: each distinct
-word goes through the tokenizer once and its ids are reused, which is several
+that close a word.  A text is therefore encoded unit by unit: each distinct
+unit goes through the tokenizer once and its ids are reused, which is several
 times faster than encoding running text and gives the same ids.  White space
 runs that join pieces are the exception, as are tokens added to the vocabulary,
 such as ``<|endoftext|>``; texts holding one are encoded in one go.
+
+Units are found, compared by 64-bit hashes and put together in NumPy, so a
+remembered unit takes some 30 bytes and no Python object.
 """
 
 from __future__ import annotations
@@ -21,43 +24,59 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedmerge.llm.text import slices
+from feedmerge.llm.text import EXACT_CODES, buffers, slices, word_hashes
 
 #: Tokenizer file used when a caller names none, within the folder TOKENIZER_DIR.
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: Words an executor process remembers.
+#: Units an executor process remembers.
 REMEMBERED = 1_000_000
-#: Words that go through the tokenizer as one text.
-WORDS = 100
-#: Bytes of text whose distinct words are looked up together.
+#: Units that go through the tokenizer as one text.
+UNITS = 100
+#: Bytes of text whose distinct units are looked up together.
 LOOKUP = 1 << 23
 _BREAK = re.compile(r"[\s\x1c-\x1f\x85]")
 #: A space between white space and white space (or the end) belongs to a longer piece.
 _JOINED = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 
+_ASCII = [chr(byte) for byte in range(128)]
+_SYMBOL, _ALNUM, _GRAPHIC = (np.array([test(c) for c in _ASCII] + [False] * 128) for test in (
+    string.punctuation.__contains__, str.isalnum, lambda c: "!" <= c <= "~"))
+#: The first byte of Latin letters with accents, and the second byte of the two symbols among them.
+_ACCENTED, _TIMES, _DIVIDED = 0xC3, 0x97, 0xB7
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
-def word_parts(word: str) -> list[str]:
-    """Parts of a word that a tokenizer never joins: lines, line breaks between
-    them, and the symbols after a line's last letter."""
-    if word[-1:].isalpha() and "\n" not in word:
-        return [word]
-    lines = word.split("\n")
-    if len(lines) > 1 and not all(line.strip() and line == line.rstrip() and (not i or line == line.lstrip())
-                                  for i, line in enumerate(lines)):
-        return [word]
-    parts = []
-    for line in lines:
-        stem = line.rstrip(string.punctuation)
-        parts += [stem, line[len(stem):], "\n"] if stem != line and stem[-1:].isalpha() else [line, "\n"]
-    return parts[:-1]
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the units of texts begin: at every text, single space, line break between
+    words, word after one, and at the symbols that close a word."""
+    opens = np.zeros(len(data) + 1, bool)
+    opens[offsets] = True
+    opens[:-1] |= data == 32
+
+    def accented(last: np.ndarray) -> np.ndarray:
+        """Whether the characters that end at ``last`` are accented Latin ones."""
+        return (data[np.maximum(last - 1, 0)] == _ACCENTED) & (last > 0)
+
+    lines = np.flatnonzero(data == 10)
+    lines = lines[~opens[lines] & ~opens[lines + 1]]
+    before, after = lines - 1, data[lines + 1]
+    lines = lines[(_GRAPHIC[data[before]] | accented(before)) & (_GRAPHIC[after] | (after == _ACCENTED))]
+    opens[lines] = opens[lines + 1] = True
+
+    symbol = _SYMBOL[data]
+    first = np.flatnonzero(symbol[1:] & ~symbol[:-1]) + 1
+    last = np.flatnonzero(symbol[:-1] & ~symbol[1:]) + 1 if len(data) else first
+    ends = np.append(last, len(data))[np.searchsorted(last, first, "right")]
+    letter = _ALNUM[data[first - 1]] | (accented(first - 1) & (data[first - 1] != _TIMES) & (data[first - 1] != _DIVIDED))
+    opens[first[letter & opens[ends]]] = True
+    return np.flatnonzero(opens[:-1])
 
 
 class WordEncoder:
-    """Encodes texts through a tokenizer file, remembering the ids of words.
+    """Encodes texts through a tokenizer file, remembering the ids of units.
 
     A text that spells out a special token gets that token's id, as the
     tokenizer does by default, or with ``special_tokens=False`` the ids of its
@@ -73,18 +92,23 @@ class WordEncoder:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()
                  if special_tokens or not token.special]
         self.whole = "|".join([_JOINED, *map(re.escape, added)])
-        self.known: dict[str, bytes] = {}
+        self._forget()
         self.line_break = np.frombuffer(self._plain(["\n"])[0], np.uint32)[0]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, np.uint32).tobytes() for one in found]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """The ids of single words, encoded many at a time: a line break between two
-        words is a piece, and an id, of its own."""
+    def _forget(self) -> None:
+        #: Hashes of the remembered units in order, and where the ids of each lie in ``ids``.
+        self.keys, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _together(self, units: list[str]) -> list[bytes]:
+        """The ids of units without inner white space, encoded many at a time: a line break
+        between two of them is a piece, and an id, of its own."""
         found: list[bytes] = []
-        texts = ["\n".join(words[at:at + WORDS]) for at in range(0, len(words), WORDS)]
+        texts = ["\n".join(units[at:at + UNITS]) for at in range(0, len(units), UNITS)]
         for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             ids = np.array(one.ids, np.uint32)
             cuts = np.flatnonzero(ids == self.line_break) * 4
@@ -92,48 +116,50 @@ class WordEncoder:
             found += [flat[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(flat)])]
         return found
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of unknown words, which are remembered."""
-        broken = [word for word in words if not word.strip() or _BREAK.search(word, word[0] == " ")]
-        whole = list(words.difference(broken))
-        found = dict(zip(broken, self._plain(broken))) | dict(zip(whole, self._words(whole)))
-        if len(self.known) + len(found) > REMEMBERED:
-            self.known.clear()
-        self.known.update(found)
-        return found
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, put together from those of its parts."""
-        table = list(map(self.known.get, words))
-        new = [i for i, found in enumerate(table) if found is None]
-        parts = [word_parts(words[i]) for i in new]
-        held = {part: self.known.get(part) for some in parts for part in some}
-        held.update(self._learn({part for part, found in held.items() if found is None}))
-        for i, some in zip(new, parts):
-            table[i] = held[some[0]] if len(some) == 1 else b"".join([held[part] for part in some])
-        return table
+    def _learn(self, keys: np.ndarray, units: list[str]) -> None:
+        """Remember the ids of new units."""
+        broken = [not unit.strip() or _BREAK.search(unit, unit[0] == " ") is not None for unit in units]
+        alone = iter(self._plain([unit for unit, apart in zip(units, broken) if apart]))
+        joined = iter(self._together([unit for unit, apart in zip(units, broken) if not apart]))
+        found = [next(alone if apart else joined) for apart in broken]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.begins, self.sizes = np.concatenate([self.begins, begins])[order], np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+
+    def _missing(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)`` of texts without joined white space and added tokens."""
-        split = pc.split_pattern(texts, " ")
-        first = np.asarray(split.offsets)
-        first = first - first[0]
-        words = split.flatten()
-        opening = words.take(pa.array(first[:-1]))
-        spaced, plain = words.dictionary_encode(), opening.dictionary_encode()
-        table = self._ids_of([" " + word for word in spaced.dictionary.to_pylist()]
-                             + plain.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(table), np.uint32)
-        sizes = np.fromiter(map(len, table), np.int32, len(table)) // 4
-        begins = np.cumsum(sizes) - sizes
-        use = np.array(spaced.indices)
-        use[first[:-1]] = np.asarray(plain.indices) + len(spaced.dictionary)
-        counts = sizes[use]
-        ends = np.cumsum(counts)
-        # Word i copies its ids from begins[use[i]]: count on from there, word by word.
-        flat = np.repeat((begins[use] - ends + counts).astype(np.int32), counts)
-        flat += np.arange(len(flat), dtype=np.int32)
-        return ids[flat], np.diff(np.concatenate([[0], ends])[first])
+        data, offsets = buffers(texts)
+        starts = unit_starts(data, offsets)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        ends = np.append(starts[1:], len(data))
+        units = pa.array(word_hashes(data, starts, ends, EXACT_CODES)).dictionary_encode()
+        keys, use = np.asarray(units.dictionary), np.asarray(units.indices)
+        new = self._missing(keys)
+        if len(self.keys) + new.sum() > REMEMBERED:
+            self._forget()
+            new = np.ones(len(keys), bool)
+        if new.any():
+            example = np.zeros(len(keys), np.int64)
+            example[use] = np.arange(len(use))
+            flat, some = data.tobytes(), example[new]
+            self._learn(keys[new], [flat[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())])
+        at = np.searchsorted(self.keys, keys)
+        begins, counts = self.begins[at][use], self.sizes[at][use]
+        stops = np.cumsum(counts)
+        # Unit i copies its ids from begins[i]: count on from there, unit by unit.
+        places = np.repeat((begins - stops + counts).astype(np.int32), counts)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.ids[places], np.diff(np.concatenate([[0], stops])[np.searchsorted(starts, offsets)])
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, lengths)`` for successive runs of rows: all their ids in a row,
