@@ -7,13 +7,17 @@ items are searched at once in each whole text; around each hit, a bit-parallel
 edit distance decides whether the item is there within its budget.
 
 Both sides are compared in lower case with white space runs as one space.
-NULL and empty texts hold nothing.  Items shorter than ``LEAST_CHARS`` are not
-searched: so short a text occurs by chance.  Items are sent to the tasks in
-blocks of bounded size, one pass over the documents for each block.
+NULL and empty texts hold nothing, and a NULL or empty item is nowhere.  An
+item too short for an edit is found if it occurs as it is.  Such items occur by
+chance, so they are reported but cost no document its place.  Items are sent to
+the tasks in blocks of bounded size, one pass over the documents for each block.
+Rows that repeat an id are searched each on its own, and repeated items are all
+reported.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,9 +26,10 @@ from pyspark.sql import functions as F
 
 #: Edits allowed for every hundred characters of an item.
 EDIT_PERCENT = 5
+#: Characters of the shortest item for whose sake a document is dropped.
 LEAST_CHARS = 20
 #: Characters of items that one pass searches.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 4_000_000
 
 
 def normalised(text: str | None) -> str:
@@ -61,15 +66,15 @@ def letter_places(item: str) -> dict[str, int]:
 
 
 class ItemSearch:
-    """Finds items in texts: ``items`` are ``(item_id, text)``."""
+    """Finds items of at least ``least_chars`` characters in texts: ``items`` are ``(item_id, text)``."""
 
-    def __init__(self, items: Iterable[tuple[int, str | None]]):
+    def __init__(self, items: Iterable[tuple[int, str | None]], least_chars: int = 1):
         import ahocorasick
 
         by_text: dict[str, list[int]] = {}
         for item_id, text in items:
             by_text.setdefault(normalised(text), []).append(item_id)
-        self.items = [(text, ids) for text, ids in by_text.items() if len(text) >= LEAST_CHARS]
+        self.items = [(text, ids) for text, ids in by_text.items() if len(text) >= least_chars]
         self.budgets = [len(text) * EDIT_PERCENT // 100 for text, _ in self.items]
         self.places: dict[int, dict[str, int]] = {}
         pieces: dict[str, list[tuple[int, int]]] = {}
@@ -102,21 +107,27 @@ class ItemSearch:
         return {item_id: place for number, place in found.items() for item_id in self.items[number][1]}
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
+@lru_cache(maxsize=1)
+def _search(block: tuple[tuple[int, str | None], ...], least_chars: int) -> ItemSearch:
+    """The search of this process, kept from task to task."""
+    return ItemSearch(block, least_chars)
+
+
+def _blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str | None], ...]]:
     """The items (``item_id, text``) in blocks of about ``BLOCK_CHARS`` characters."""
     known = items.select("item_id", "text").where(F.col("text").isNotNull())
     blocks = 1 + (known.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     for block in range(blocks):
-        yield [tuple(row) for row in known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
+        yield tuple(tuple(row) for row in known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect())
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, edits, start`` for every item found in a document;
     ``start`` counts characters of the normalised text."""
 
-    def search(block: list) -> DataFrame:
+    def search(block: tuple) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searched = ItemSearch(block)
+            searched = _search(block, 1)
             for batch in batches:
                 rows = [(doc_id, item_id, edits, start)
                         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
@@ -135,12 +146,12 @@ def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def keep_unleaked(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns as they are."""
+    """The documents that hold no benchmark item of ``LEAST_CHARS`` or more, with all their columns as they are."""
     place = docs.columns.index("text")
 
-    def clean(rows: DataFrame, block: list) -> DataFrame:
+    def clean(rows: DataFrame, block: tuple) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searched = ItemSearch(block)
+            searched = _search(block, LEAST_CHARS)
             for batch in batches:
                 yield batch.filter(pa.array([not searched.find(text.as_py()) for text in batch.column(place)], pa.bool_()))
 

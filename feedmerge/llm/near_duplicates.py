@@ -43,8 +43,9 @@ REGISTERS = 96
 BAND = 5
 #: Sketch parameters: base of the register scale, rate of the exponential values, largest register.
 BASE, RATE, LARGEST = 1.001, 20.0, (1 << 16) - 1
-#: Standard errors by which an estimate may fall short of the threshold.
-ERRORS = 4.0
+#: Standard errors by which an estimate may fall short of the threshold: the chance that a
+#: pair at the threshold falls further is below one in a million.
+ERRORS = 6.0
 
 #: Documents of a block that are compared with those of another, and shingles per matrix product.
 BLOCK, SLAB = 1000, 4096

@@ -91,12 +91,37 @@ def test_benchmark_items_are_found_despite_edits(spark):
     docs = spark.createDataFrame(rows, DOCS)
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "one"), (5, item)], "item_id long, text string")
     found = {(row["doc_id"], row["item_id"]): row["edits"] for row in benchmark_leaks.leaks(docs, items).collect()}
-    assert found == {(50, 1): 0, (50, 5): 0, (51, 1): 4, (51, 5): 4}
+    texts = {row[0]: benchmark_leaks.normalised(row[1]) for row in rows}
+    short = {(doc_id, 4): 0 for doc_id, text in texts.items() if "one" in text}
+    assert found == {(50, 1): 0, (50, 5): 0, (51, 1): 4, (51, 5): 4} | short
     kept = benchmark_leaks.keep_unleaked(docs, items)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
     assert benchmark_leaks.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_trying_every_item_on_every_document(spark):
+    items = [(i, prose(300 + i, 2 + i)) for i in range(12)] + [(90, "stone"), (91, "x"), (92, "Seven  Market")]
+    pick = random.Random(8)
+
+    def damaged(text: str) -> str:
+        letters = list(text)
+        for _ in range(pick.randint(0, len(text) // 15)):
+            letters[pick.randrange(len(letters))] = pick.choice(["", "q", "zz"])
+        return "".join(letters)
+
+    docs = [(i, " ".join([prose(i, 10), damaged(pick.choice(items)[1]), prose(i + 40, 10)])) for i in range(60)]
+    expected = set()
+    for doc_id, text in docs:
+        for item_id, item in items:
+            item = benchmark_leaks.normalised(item)
+            edits = benchmark_leaks.edit_distance_within(item, benchmark_leaks.normalised(text))
+            if edits <= len(item) * benchmark_leaks.EDIT_PERCENT // 100:
+                expected.add((doc_id, item_id, edits))
+    found = benchmark_leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string"))
+    assert {(row.doc_id, row.item_id, row.edits) for row in found.collect()} == expected
+
+
 def test_license_blocks_match_brute_force(spark):
     templates = [license_scan.Template("a", "river stone bridge under", 75), license_scan.Template("p", "stone under", 100, True)]
     rows = [*odd_documents(), *[(100 + i, prose(i, 300) + " Bridge-" + prose(i + 1, 50), None, "x", 7) for i in range(20)],
