@@ -2,17 +2,20 @@
 
 Occurrences are relations, mined length by length.  The relation of one
 length holds the place of every occurrence of a phrase that may be frequent,
-sorted by piece and position, and is kept in storage.  Merging it with itself at the next
-position gives the occurrences of phrases one word longer.  These are grouped
-and counted; the frequent groups then select, as a semi-join, the occurrences
-from which the next length grows.
+sorted by piece and position, and is kept in storage.  Merging it with itself
+at the next position gives the occurrences of phrases one word longer.  These
+are grouped and counted; the frequent groups then select, as a semi-join, the
+occurrences from which the next length grows.
 
 A relation is stored in blocks: a row holds all occurrences of a stretch of
-texts of one language, as sorted places and numbered phrases.
-Pieces never cross blocks, so the merge needs no shuffle; only the counts of
-distinct phrases are exchanged.  The semi-join reads a bit table of bounded
-size.  It may let through a rare phrase, never lose a frequent one, and counts
-are always taken from the phrases themselves, so results are exact.
+texts of one language.  Pieces never cross blocks, so the merge needs no
+shuffle; only the counts of distinct phrases are exchanged.
+
+Most groups are rare, so they are first counted by 64-bit hashes, packed into
+arrays of neighbouring hashes.  The semi-join reads the frequent hashes from a
+bit table of bounded size.  Either may let through a rare phrase, neither can
+lose a frequent one, and what is left is counted by its text, so results are
+exact.
 
 Texts are split into pieces at ``. , ; : ! ?`` and line breaks, and pieces
 into words at spaces and tabs.  NULL text counts as empty, NULL language as
@@ -46,7 +49,10 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 #: Bytes of text in a block of occurrences.
 BLOCK = 1 << 23
 
-RELATION = "lang string, places array<int>, codes array<int>, phrases array<string>"
+#: Distinct phrases, about, whose counts are added up together.
+GROUP = 1 << 21
+
+RELATION = "lang string, gaps binary, codes binary, phrases array<string>"
 COUNTS = "lang string, phrase string, n long"
 
 
@@ -92,19 +98,66 @@ def stored_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
     """The blocks of a stored relation."""
     for batch in batches:
         for row in range(batch.num_rows):
-            lang, places, codes, phrases = (column[row] for column in batch.columns)
-            yield Occurrences(lang.as_py(), np.asarray(places.values), np.asarray(codes.values), phrases.values)
+            lang, gaps, codes, phrases = (column[row] for column in batch.columns)
+            yield Occurrences(lang.as_py(), np.cumsum(np.frombuffer(gaps.as_buffer(), np.int32), dtype=np.int32),
+                              np.frombuffer(codes.as_buffer(), np.int32), phrases.values)
+
+
+def _word_codes(phrases: pa.Array) -> np.ndarray:
+    """The hashes of the words of phrases of one length, a row for each phrase."""
+    data, offsets = buffers(phrases)
+    starts, ends, _ = words(data, offsets, _WORD)
+    return word_hashes(data, starts, ends).reshape(len(phrases), -1)
+
+
+def _joined(code: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a phrase and one more word."""
+    return mix(code * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+def phrase_codes(lang: str, phrases: pa.Array) -> np.ndarray:
+    """A 64-bit hash for each of several phrases of one length."""
+    code = np.full(len(phrases), hash_word(lang), np.uint64)
+    for word in _word_codes(phrases).T if len(phrases) else []:
+        code = _joined(code, word)
+    return code
+
+
+class Extended(NamedTuple):
+    """Occurrences of phrases one word longer than those of ``block``.
+
+    Occurrence ``i`` of phrase ``numbers[i]`` begins at ``places[i]``; phrase ``j`` is
+    ``phrases[left[j]]`` with the last word of ``phrases[right[j]]``.
+    """
+
+    block: Occurrences
+    places: np.ndarray
+    numbers: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    codes: np.ndarray
+
+
+def extended(blocks: Blocks) -> Iterator[Extended]:
+    """Each relation merged with itself at the next position."""
+    for block in blocks:
+        at = np.flatnonzero(block.places[1:] == block.places[:-1] + 1)
+        if not len(at):
+            continue
+        pairs, numbers = np.unique(block.codes[at].astype(np.int64) * len(block.phrases) + block.codes[at + 1],
+                                   return_inverse=True)
+        left, right = np.divmod(pairs, len(block.phrases))
+        codes = _joined(phrase_codes(block.lang, block.phrases)[left], _word_codes(block.phrases)[right, -1])
+        yield Extended(block, block.places[at], numbers, left, right, codes)
 
 
-def extended(blocks: Blocks) -> Blocks:
-    """The relation of phrases one word longer: each occurrence merged with the one at the next position."""
-    for lang, places, codes, phrases in blocks:
-        at = np.flatnonzero(places[1:] == places[:-1] + 1)
-        pairs, found = np.unique(codes[at].astype(np.int64) * len(phrases) + codes[at + 1], return_inverse=True)
-        last_words = pc.replace_substring_regex(phrases, "^.* ", "")
-        longer = pc.binary_join_element_wise(phrases.take(pa.array(pairs // max(1, len(phrases)))),
-                                             last_words.take(pa.array(pairs % max(1, len(phrases)))), " ")
-        yield Occurrences(lang, places[at], found.astype(np.int32), longer)
+def _row(lang: str, places: np.ndarray, codes: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+    """A block as a row of its relation."""
+    gaps = np.diff(places, prepend=np.int32(0)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([
+        pa.array([lang], pa.string()), pa.array([gaps.tobytes()], pa.binary()),
+        pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+        pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases)], ["lang", "gaps", "codes", "phrases"])
 
 
 def _counted(relation: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Blocks]) -> DataFrame:
@@ -119,43 +172,86 @@ def _counted(relation: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Blo
     return relation.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _bits(lang: str, phrases: pa.Array) -> np.ndarray:
-    """The bit of each phrase in a table of frequent ones."""
-    data, offsets = buffers(phrases)
-    own = np.uint64(hash_word(lang))
-    return (mix(word_hashes(data, offsets[:-1], offsets[1:]) + own) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _bit_table(frequent: DataFrame) -> np.ndarray:
-    """A table with the bits of all frequent phrases set: of fixed size, however many there are."""
+def _frequent_codes(relation: DataFrame, least: int, total: int) -> DataFrame:
+    """``code`` of phrases one word longer that occur at least ``least`` times in a corpus of ``total`` words."""
+    groups = total // GROUP + 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in extended(stored_blocks(batches)):
+            order = np.argsort(found.codes)
+            codes, counts = found.codes[order], np.bincount(found.numbers)[order].astype(np.int32)
+            group = (codes >> np.uint64(32)).astype(np.int64) * groups >> 32
+            cuts = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = [*cuts[1:], len(codes)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(group[cuts]), pa.array([codes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+                pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], ["group", "codes", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        codes, counts = (np.concatenate([np.frombuffer(one.as_buffer(), kind) for one in table[name]])
+                         for name, kind in (("codes", np.uint64), ("counts", np.int32)))
+        order = np.argsort(codes, kind="stable")  # merges the sorted runs
+        codes = codes[order]
+        begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        totals = np.add.reduceat(counts[order], begins, dtype=np.int64)
+        return pa.table({"code": codes[begins][totals >= least].view(np.int64)})
+
+    return relation.mapInArrow(count, "group long, codes binary, counts binary").groupBy("group").applyInArrow(add, "code long")
+
+
+def _codes(frequent: DataFrame) -> DataFrame:
+    """``code`` of each of several words."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column(0)):
-                bits = _bits(lang.as_py(), batch.column(1).filter(pc.equal(batch.column(0), lang)))
-                yield pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], ["cell", "bits"])
+                codes = phrase_codes(lang.as_py(), batch.column(1).filter(pc.equal(batch.column(0), lang)))
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["code"])
+
+    return frequent.select("lang", "phrase").mapInArrow(hash_words, "code long")
 
-    cells = frequent.select("lang", "phrase").mapInArrow(place, "cell long, bits long") \
-        .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+
+def _bit_table(codes: DataFrame) -> np.ndarray:
+    """A table with a bit set for each code: of fixed size, however many there are."""
+    bit = F.pmod("code", F.lit(FILTER_BITS))
+    cells = codes.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS >> 6, np.int64)
     table[np.asarray(cells["cell"])] = np.asarray(cells["bits"])
     return table
 
 
-def _semi_join(relation: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Blocks], frequent: DataFrame) -> DataFrame:
-    """The occurrences of frequent phrases, stored as a relation."""
-    shared = relation.sparkSession.sparkContext.broadcast(_bit_table(frequent))
+def _known(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which codes have their bit set."""
+    bits = (codes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (table[bits >> 6] >> (bits & 63) & 1).astype(bool)
+
+
+def _frequent_words(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The stored relation of frequent words."""
+    shared = docs.sparkSession.sparkContext.broadcast(_bit_table(_codes(frequent)))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, places, codes, phrases in read(batches):
-            bits = _bits(lang, phrases)
-            known = (shared.value[bits >> 6] >> (bits & 63) & 1).astype(bool)
+        for lang, places, codes, phrases in placed_words(batches):
+            known = _known(shared.value, phrase_codes(lang, phrases))
             kept = known[codes]
-            columns = [places[kept], (np.cumsum(known) - 1).astype(np.int32)[codes[kept]], phrases.filter(pa.array(known))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang], pa.string())] + [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-                                                   for column in map(pa.array, columns)],
-                ["lang", "places", "codes", "phrases"])
+            yield _row(lang, places[kept], (np.cumsum(known) - 1)[codes[kept]], phrases.filter(pa.array(known)))
+
+    return stored(docs.mapInArrow(select, RELATION), "occurrences")
+
+
+def _frequent_longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The stored relation of phrases one word longer whose codes are frequent."""
+    shared = relation.sparkSession.sparkContext.broadcast(_bit_table(frequent))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, places, numbers, left, right, codes in extended(stored_blocks(batches)):
+            known = _known(shared.value, codes)
+            kept = known[numbers]
+            phrases = pc.binary_join_element_wise(
+                block.phrases.take(pa.array(left[known])),
+                pc.replace_substring_regex(block.phrases.take(pa.array(right[known])), "^.* ", ""), " ")
+            yield _row(block.lang, places[kept], (np.cumsum(known) - 1)[numbers[kept]], phrases)
 
     return stored(relation.mapInArrow(select, RELATION), "occurrences")
 
@@ -163,24 +259,20 @@ def _semi_join(relation: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], B
 def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, n, length`` of all phrases of up to ``LONGEST`` words that occur at
     least ``least`` times, and ``lang, total``, the number of words of each language."""
-    relation = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                           F.col("text").cast("string").alias("text"))
-    counts = stored(_counted(relation, placed_words), "word-counts")
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+                        F.col("text").cast("string").alias("text"))
+    counts = stored(_counted(texts, placed_words), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent, read = counts.where(F.col("n") >= least), placed_words
-    found = frequent.withColumn("length", F.lit(1))
+    found = counts.where(F.col("n") >= least).withColumn("length", F.lit(1))
+    relation = _frequent_words(texts, found)
+    held = totals.agg(F.sum("total")).first()[0] or 0
     for length in range(2, LONGEST + 1):
-        relation = _semi_join(relation, read, frequent)
-        read = _longer
-        frequent = stored(_counted(relation, read).where(F.col("n") >= least), "frequent-phrases")
+        relation = _frequent_longer(relation, _frequent_codes(relation, least, held))
+        frequent = stored(_counted(relation, stored_blocks).where(F.col("n") >= least), "frequent-phrases")
         found = found.union(frequent.withColumn("length", F.lit(length)))
     return found, totals
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Blocks:
-    return extended(stored_blocks(batches))
-
-
 def _joined_words(start: Column | int, count: Column) -> Column:
     """``count`` words of ``phrase`` from word ``start``, counted from 1."""
     return F.array_join(F.slice(F.split("phrase", " "), start, count), " ")
