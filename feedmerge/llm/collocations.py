@@ -24,7 +24,6 @@ into words at spaces and tabs.  NULL text counts as empty, NULL language as
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Iterator, NamedTuple
 
 import numpy as np
@@ -160,36 +159,70 @@ def _row(lang: str, places: np.ndarray, codes: np.ndarray, phrases: pa.Array) ->
         pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases)], ["lang", "gaps", "codes", "phrases"])
 
 
-def _counted(relation: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Blocks]) -> DataFrame:
-    """How often each phrase of a relation occurs."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, codes, phrases in read(batches):
+        for lang, _, codes, found in placed_words(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(np.bincount(codes, minlength=len(phrases)))],
+                [pa.array([lang] * len(found), pa.string()), found, pa.array(np.bincount(codes, minlength=len(found)))],
                 ["lang", "phrase", "n"])
 
-    return relation.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _packed(codes: np.ndarray, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Counts dealt out by their codes: ``(order, groups, bounds, counts)``.
+
+    ``order`` sorts the codes; group ``groups[i]`` takes those between ``bounds[i]`` and
+    ``bounds[i + 1]``.  A corpus of ``total`` words gives groups of about ``GROUP`` codes.
+    """
+    order = np.argsort(codes)
+    group = (codes[order] >> np.uint64(32)).astype(np.int64) * (total // GROUP + 1) >> 32
+    cuts = np.flatnonzero(np.diff(group, prepend=-1))
+    bounds, sizes = np.append(cuts, len(codes)), counts[order].astype(np.int32)
+    return order, group[cuts], bounds, pa.array([sizes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(one.as_buffer(), kind) for one in column])
+
+
+def _frequent_phrases(relation: DataFrame, least: int, total: int) -> DataFrame:
+    """The phrases of a relation that occur at least ``least`` times, counted by their texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, numbers, phrases in stored_blocks(batches):
+            order, groups, bounds, counts = _packed(phrase_codes(lang, phrases), np.bincount(numbers, minlength=len(phrases)), total)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(groups), pa.array([lang] * len(groups), pa.string()),
+                pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), phrases.take(pa.array(order))), counts],
+                ["group", "lang", "phrases", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        phrases = table["phrases"].combine_chunks()
+        rows = pa.table({"lang": table["lang"].take(pc.list_parent_indices(phrases)), "phrase": phrases.flatten(),
+                         "n": _numbers(table["counts"], np.int32).astype(np.int64)})
+        sums = rows.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return sums.filter(pc.greater_equal(sums["n_sum"], least)).select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    packed = relation.mapInArrow(count, "group long, lang string, phrases array<string>, counts binary")
+    return packed.groupBy("group").applyInArrow(add, COUNTS)
 
 
 def _frequent_codes(relation: DataFrame, least: int, total: int) -> DataFrame:
     """``code`` of phrases one word longer that occur at least ``least`` times in a corpus of ``total`` words."""
-    groups = total // GROUP + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in extended(stored_blocks(batches)):
-            order = np.argsort(found.codes)
-            codes, counts = found.codes[order], np.bincount(found.numbers)[order].astype(np.int32)
-            group = (codes >> np.uint64(32)).astype(np.int64) * groups >> 32
-            cuts = np.flatnonzero(np.diff(group, prepend=-1))
-            ends = [*cuts[1:], len(codes)]
+            order, groups, bounds, counts = _packed(found.codes, np.bincount(found.numbers), total)
+            codes = found.codes[order]
             yield pa.RecordBatch.from_arrays([
-                pa.array(group[cuts]), pa.array([codes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())], ["group", "codes", "counts"])
+                pa.array(groups), pa.array([codes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()), counts],
+                ["group", "codes", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        codes, counts = (np.concatenate([np.frombuffer(one.as_buffer(), kind) for one in table[name]])
-                         for name, kind in (("codes", np.uint64), ("counts", np.int32)))
+        codes, counts = _numbers(table["codes"], np.uint64), _numbers(table["counts"], np.int32)
         order = np.argsort(codes, kind="stable")  # merges the sorted runs
         codes = codes[order]
         begins = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
@@ -261,14 +294,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
     least ``least`` times, and ``lang, total``, the number of words of each language."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    counts = stored(_counted(texts, placed_words), "word-counts")
+    counts = stored(_word_counts(texts), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     found = counts.where(F.col("n") >= least).withColumn("length", F.lit(1))
     relation = _frequent_words(texts, found)
     held = totals.agg(F.sum("total")).first()[0] or 0
     for length in range(2, LONGEST + 1):
         relation = _frequent_longer(relation, _frequent_codes(relation, least, held))
-        frequent = stored(_counted(relation, stored_blocks).where(F.col("n") >= least), "frequent-phrases")
+        frequent = stored(_frequent_phrases(relation, least, held), "frequent-phrases")
         found = found.union(frequent.withColumn("length", F.lit(length)))
     return found, totals
 
