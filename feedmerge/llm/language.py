@@ -14,6 +14,7 @@ the driver.  Texts that are NULL or hold no letter get ``und`` with score 0.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import product
 from typing import Iterator
@@ -197,17 +198,20 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         label, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a letter, with all their columns as they are.
+def keep_identified(docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None) -> DataFrame:
+    """The documents in the ``wanted`` languages, with all their columns as they are.
 
-    Neither the language found nor its score rejects a text: a short or mixed
-    one may be ambiguous and still be good.
+    By default all learned languages are wanted.  A text without any letter
+    has no language and is dropped.  An ambiguous text stays whatever language
+    was found: a short or mixed one may be in a wanted one and still be good.
     """
     place = docs.columns.index("text")
+    kept = None if wanted is None else frozenset(wanted)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _, _ = model.predict(batch.column(place))
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+            names, _, ambiguous = model.predict(batch.column(place))
+            yield batch.filter(pa.array([name != UNDETERMINED and (kept is None or name in kept or bool(unsure))
+                                         for name, unsure in zip(names, ambiguous)], pa.bool_()))
 
     return docs.mapInArrow(pick, docs.schema)

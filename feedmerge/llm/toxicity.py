@@ -32,6 +32,8 @@ from feedmerge.llm.text import ALNUM, buffers, hash_word, slices, word_hashes, w
 
 #: Labelled documents that training reads at most.
 TRAINING_ROWS = 20_000
+#: One in so many labelled texts only serves to calibrate the scores.
+CALIBRATION_PART = 4
 #: Stems the lexicon holds at most, their lengths in bytes, and how unlikely chance must
 #: be as their explanation (twice the log-likelihood ratio).
 LEXICON_SIZE = 2_000
@@ -175,17 +177,22 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     known = stored(docs.select("doc_id", F.col("text").cast("string").alias("text"))
-                   .join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-training")
-    lexicon = learn_lexicon(known)
-    rated = stored(_with_features(known, lexicon, "rates").select("rates", "toxic").coalesce(4), "toxicity-features")
+                   .join(F.broadcast(chosen), "doc_id")
+                   .select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PART)) == 0).alias("apart")), "toxicity-training")
+    lexicon = learn_lexicon(known.where(~F.col("apart")))
+    rated = stored(_with_features(known, lexicon, "rates").select("rates", "toxic", "apart").coalesce(4), "toxicity-features")
     totals = rated.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
     base = (totals["toxic"] or 0) / max(1, totals["n"])
     if base in (0.0, 1.0):
         return ToxicityModel(lexicon, None, None, base)
     table = _vectors(rated, "rates").withColumn("toxic", F.col("toxic").cast("double"))
+    # With so few labels that a part lacks a class, all rows serve both purposes.
+    classes = {row["apart"]: row["classes"] for row in rated.groupBy("apart").agg(F.count_distinct("toxic").alias("classes")).collect()}
+    learned, held = (table.where(~F.col("apart")), table.where("apart")) if list(classes.values()) == [2, 2] else (table, table)
     trees = GBTClassifier(featuresCol="rates_vector", labelCol="toxic", maxIter=12, maxDepth=4, stepSize=0.3,
-                          minInstancesPerNode=5, seed=1).fit(table)
-    raw = trees.transform(table).select(vector_to_array("probability")[1].alias("raw"), "toxic")
+                          minInstancesPerNode=5, seed=1).fit(learned)
+    # Rows that the trees have learned are scored too surely to calibrate them.
+    raw = trees.transform(held).select(vector_to_array("probability")[1].alias("raw"), "toxic")
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw)
     return ToxicityModel(lexicon, trees, calibration, base)
 

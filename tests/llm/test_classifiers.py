@@ -39,6 +39,28 @@ def test_texts_without_letters_have_no_language(spark):
     assert kept.columns == docs.columns and kept.count() == len(found) - 4
 
 
+def test_texts_in_other_languages_are_dropped(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language.train(docs)
+    unsure = {row["doc_id"] for row in language.predict(docs, model).where("ambiguous").collect()}
+    kept = language.keep_identified(docs, model, ["fr", "de"]).select("doc_id", "lang").collect()
+    counts = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    sure = [row["lang"] for row in kept if row["doc_id"] not in unsure]
+    assert sum(lang in ("fr", "de") for lang in sure) > 0.97 * len(sure)
+    assert sum(row["lang"] in ("fr", "de") for row in kept) > 0.97 * (counts["fr"] + counts["de"])
+
+
+def test_toxicity_scores_are_calibrated_on_held_out_rows(spark):
+    """Made-up abuse that is labelled toxic in four of five cases scores about that much."""
+    docs = [(i, prose(i) + (" you grumblenutter, you snorkwit" if i % 4 == 0 else ""), None, "x", 7) for i in range(2400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 and i % 5 != 0)) for i in range(2400)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(docs, DOCS)
+    scores = toxicity.predict(docs, toxicity.train(docs, labels.where("doc_id < 1600"))).where("doc_id >= 1600").collect()
+    abusive = [row["score"] for row in scores if row["doc_id"] % 4 == 0]
+    assert abs(sum(abusive) / len(abusive) - 0.8) < 0.08
+    assert sum(row["score"] for row in scores if row["doc_id"] % 4) / len(scores) < 0.03
+
+
 def test_without_labelled_text_nothing_is_identified(spark):
     model = language.train(spark.createDataFrame([], "lang string, text string"))
     docs = spark.createDataFrame(odd_documents(), DOCS)
