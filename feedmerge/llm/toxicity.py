@@ -16,20 +16,22 @@ score those have.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator
+from typing import TYPE_CHECKING, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmerge.llm.staging import stored
 from feedmerge.llm.text import ALNUM, buffers, hash_word, slices, word_hashes, words
 
+# Spark's machine learning package is loaded where it is used, not in the tasks that import this module.
+if TYPE_CHECKING:
+    from pyspark.ml.classification import GBTClassificationModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import IsotonicRegressionModel
+
 #: Labelled documents that training reads at most.
 TRAINING_ROWS = 20_000
 #: One in so many labelled texts only serves to calibrate the scores.
@@ -160,6 +162,8 @@ def _with_features(docs: DataFrame, lexicon: np.ndarray, name: str) -> DataFrame
 
 
 def _assembler(name: str) -> VectorAssembler:
+    from pyspark.ml.feature import VectorAssembler
+
     return VectorAssembler(inputCols=[f"{name}_{feature}" for feature in FEATURES], outputCol=f"{name}_vector")
 
 
@@ -174,6 +178,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     The chosen labels are few enough to send to every task, so the documents
     are not shuffled to find their texts.
     """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.regression import IsotonicRegression
+
     chosen = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("long").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     known = stored(docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -199,6 +207,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
 def _scored(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     """All columns of ``docs`` and their score as column ``name``."""
+    from pyspark.ml.functions import vector_to_array
+
     if model.trees is None:
         return docs.withColumn(name, F.lit(float(model.base)))
     mid = f"{name}_rates"
