@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import (catalog, comparables, coverage, feeds, film_records, history, incremental, ingest, linkage, listings, models, profiles,
+from feedmerge.plans import (catalog, comparables, coverage, feeds, film_records, forecast, history, incremental, ingest, linkage, listings, models, profiles,
                              recalls, record_linkage, repair, reports, screenings, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
@@ -100,6 +100,15 @@ def weekly_film_series(spark: SparkSession, folder: str) -> DataFrame:
     return film_records.weekly_film_series(film_records.film_dossier(FilmTables(spark, folder)))
 
 
+# Films whose first 60 days end from here on are forecast; earlier deliveries teach.
+FORECAST_FROM = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
+
+def worldwide_gross_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The final worldwide gross of new films, forecast from their first 60 days."""
+    return forecast.worldwide_gross_forecast(FilmTables(spark, folder), FORECAST_FROM)
+
+
 def comparable_films(spark: SparkSession, folder: str) -> DataFrame:
     """For each film the ten of its year that cost about the same."""
     return comparables.comparable_films(FilmTables(spark, folder))
