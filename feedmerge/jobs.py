@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmerge.plans import (catalog, comparables, coverage, feeds, film_records, forecast, history, incremental, ingest, linkage, listings, models, profiles,
+from feedmerge.plans import (catalog, comparables, coverage, feeds, film_records, forecast, gross_history, history, incremental, ingest, linkage, listings, models, profiles,
                              recalls, record_linkage, repair, reports, screenings, timeline)
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.plans.schemas import CATALOG_COLUMNS
@@ -335,23 +335,21 @@ def monthly_gross_increments(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.monthly_gross_increments(FilmTables(spark, folder))
 
 
-def domestic_gross_history(spark: SparkSession, folder: str) -> DataFrame:
+def domestic_gross_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Type-2 history of reported domestic gross, kept as a stored table.
 
-    The report months up to the middle one are stored first; the later ones
-    are then merged into them, and the versions of the stored months returned.
+    With ``state``, the reports received since its last run are folded in.  A
+    new history is begun with the earlier half of the reports and continued
+    with the rest.
     """
     from pyspark.sql import functions as F
 
-    months = timeline.monthly_domestic_gross(FilmTables(spark, folder))
-    middle = months.agg(F.percentile_approx("report_month", 0.5)).first()[0]
-    root = storage.new_run_dir(spark, "domestic_gross_history")
-    if middle is not None:
-        stored = storage.publish_table(months.where(F.col("report_month") <= middle), spark, "domestic_gross_months",
-                                       f"{root}/v1")
-        months = timeline.merge_gross_months(stored, months.where(F.col("report_month") > middle))
-    stored = storage.publish_table(months, spark, "domestic_gross_months", f"{root}/v2")
-    return timeline.gross_versions(stored)
+    reports, root = FilmTables(spark, folder).domestic_gross, state or storage.new_run_dir(spark, "domestic_gross_history")
+    if state is None:
+        middle = reports.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+        gross_history.fold_reports(reports, root, until=middle)
+    gross_history.fold_reports(reports, root)
+    return gross_history.stored_history(spark, root)
 
 
 def critic_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:

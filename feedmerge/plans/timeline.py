@@ -133,37 +133,6 @@ def monthly_gross_increments(tables: FilmTables) -> DataFrame:
     return _with_previous(_monthly_domestic(tables), "report_month", "gross", "prev_gross", "increment")
 
 
-def monthly_domestic_gross(tables: FilmTables) -> DataFrame:
-    """Per film and report month, the largest reported domestic gross (months without one skipped)."""
-    return _monthly_domestic(tables).where(F.col("gross").isNotNull())
-
-
-def domestic_gross_history(tables: FilmTables) -> DataFrame:
-    """Type-2 history of each film's reported domestic gross: one version per change."""
-    return gross_versions(monthly_domestic_gross(tables))
-
-
-def gross_versions(monthly: DataFrame) -> DataFrame:
-    """Versions of (norm_title, year, report_month, gross) rows: a version opens
-    at a film's first month and wherever the gross changes."""
-    w = Window.partitionBy(NORM_TITLE, "year").orderBy("report_month")
-    marked = monthly.withColumn("prev", F.lag("gross").over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("gross")))
-    versions = marked.withColumn("valid_to", F.lead("report_month").over(w))
-    return versions.select(NORM_TITLE, "year", F.col("report_month").alias("valid_from"), "valid_to", "gross",
-                           F.col("valid_to").isNull().alias("is_current"))
-
-
-def merge_gross_months(stored: DataFrame, new_months: DataFrame) -> DataFrame:
-    """Fold newly reported months into the stored ones; the largest report of a month counts.
-
-    The months are what is stored, not the versions: a report that arrives
-    late may split a version, which needs the months inside it.
-    """
-    months = [df.select(NORM_TITLE, "year", "report_month", "gross") for df in (stored, new_months)]
-    return union_by_name(months).groupBy(NORM_TITLE, "year", "report_month").agg(F.max("gross").alias("gross"))
-
-
 def critic_weekly_trend(tables: FilmTables, window_days: int = 21) -> DataFrame:
     """Mean critic score per weekly delivery period with a 28-day moving mean.
 

@@ -147,30 +147,6 @@ def test_storage_folders_are_fresh(spark):
     assert a != b and a.startswith(storage.shared_dir(spark).rstrip("/"))
 
 
-def test_gross_history_merge_equals_full_rebuild(spark, sf001):
-    import datetime as dt
-    from feedmerge.plans import timeline
-
-    t = FilmTables(spark, sf001)
-    months = timeline.monthly_domestic_gross(t)
-    full = rows(timeline.gross_versions(months))
-    for cut in (dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2026, 6, 30)):
-        merged = timeline.merge_gross_months(months.where(F.col("report_month") <= F.lit(cut)),
-                                             months.where(F.col("report_month") > F.lit(cut)))
-        assert rows(timeline.gross_versions(merged)) == full
-
-
-def test_late_months_split_stored_versions(spark):
-    import datetime as dt
-    from feedmerge.plans import timeline
-
-    months = spark.createDataFrame([("a", 2000, dt.date(2024, m, 1), g) for m, g in [(1, 5), (2, 9), (3, 5), (4, 5)]],
-                                   "norm_title string, year int, report_month date, gross long")
-    late = F.col("report_month") == F.lit(dt.date(2024, 2, 1))
-    merged = timeline.merge_gross_months(months.where(~late), months.where(late))
-    assert rows(timeline.gross_versions(merged)) == rows(timeline.gross_versions(months))
-
-
 def test_rows_that_arrive_later_on_a_recorded_day_are_folded_in(spark):
     import datetime as dt
 
