@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", help="folder holding <table>.parquet")
     for feed in FEED_PRIORITIES:
         parser.add_argument(f"--{feed}", help=f"folder of delivered {feed} files")
-    parser.add_argument("--output", required=True, help="where the catalogue is stored; each run adds a version")
+    parser.add_argument("--output", required=True, help="where the catalogue is stored: a new folder, or one that holds the same catalogue")
     args = parser.parse_args(argv)
     folders = {feed: getattr(args, feed) for feed in FEED_PRIORITIES}
     if bool(args.input) == any(folders.values()) or not (args.input or all(folders.values())):
@@ -33,8 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("feedmerge-catalogue").getOrCreate()
     try:
         if args.input:
-            jobs.unified_catalog(spark, args.input).write.parquet(storage.new_version(args.output))
-            catalogue = storage.read_published(spark, args.output)
+            films = jobs.unified_catalog(spark, args.input)
+            catalogue = storage.store_once(films, spark, "film_catalog", ["title", "year"], args.output)
         else:
             catalogue = jobs.catalog_from_folders(spark, **folders, output=args.output)
         print(f"{catalogue.count()} films in the catalogue at {args.output}")

@@ -430,15 +430,14 @@ def catalog_from_folders(spark: SparkSession, critic: str, audience: str, domest
                          financials: str, output: str) -> DataFrame:
     """The catalogue from folders of delivered CSV and JSON files, stored at ``output``.
 
-    Each run stores a new version there; ``storage.read_published(spark,
-    output)`` gives any later session the newest.
+    Any later session reads it there as a plain Parquet table.  Running again on
+    the same files leaves it as it is; changed files need a new ``output``.
     """
     folders = {"critic": critic, "audience": audience, "domestic": domestic, "international": international,
                "financials": financials}
     unified = catalog.resolve_catalog(ingest.feeds_from_files(ingest.delivered_files(spark, folders),
                                                               ingest.FEED_PRIORITIES)).select(*CATALOG_COLUMNS)
-    storage.publish_checked(unified, spark, "film_catalog", ["title", "year"], storage.new_version(output))
-    return storage.read_published(spark, output)
+    return storage.store_once(unified, spark, "film_catalog", ["title", "year"], output)
 
 
 def corrections_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,17 +76,34 @@ def publish_checked(df: DataFrame, spark: SparkSession, name: str, key: list[str
     return stored
 
 
-def new_version(location: str) -> str:
-    """A folder for the next version of the table at ``location``; earlier ones stay."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{location.rstrip('/')}/version={stamp}-{time.time_ns() % 10**9:09d}"
+def store_once(df: DataFrame, spark: SparkSession, name: str, key: list[str], location: str) -> DataFrame:
+    """Store ``df`` as the Parquet table at ``location``, which any later session reads with ``spark.read.parquet``.
+
+    A location that already holds exactly these rows stays as it is, so a
+    rerun on the same input changes nothing.  One that holds anything else is
+    refused: nothing at a given path is ever deleted, so changed content needs
+    a location of its own.
+    """
+    try:
+        return publish_checked(df, spark, name, key, location)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+    stored = table_at(spark, location)
+    if stored is None or stored.columns != df.columns or stored.agg(*_summary(stored)).first() != df.agg(*_summary(df)).first():
+        raise FileExistsError(f"{location} holds something else than this table; name a new location")
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
-def read_published(spark: SparkSession, location: str) -> DataFrame:
-    """The newest version of the table at ``location``, in any session."""
-    versions = spark.read.parquet(location)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+def table_at(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None if the folder holds none."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
