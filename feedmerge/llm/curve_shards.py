@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmerge.llm.staging import stored
+from feedmerge.llm.staging import free_prefix, stored
 
 #: Bits of each quantised dimension.
 BITS = 5
@@ -81,23 +81,28 @@ def curve_shards(rows: DataFrame, cells: list[Column], shards: int, key: str = "
 
     Shard sizes differ by at most one row.  Rows in one cell are ordered by
     ``key``; rows that repeat a key take neighbouring places.  Other columns
-    pass through; they are shuffled once, so leave out what is not needed.
+    pass through; they are shuffled once, so leave out what is not needed.  An
+    earlier ``shard`` or ``slot`` is replaced.
     """
-    ordered = rows.withColumn("_curve", curve_index(cells)).repartitionByRange("_curve", key) \
-        .sortWithinPartitions("_curve", key).withColumn("_row", F.monotonically_increasing_id())
-    held = stored(ordered.drop("_curve"), "curve-order")
+    prefix = free_prefix(rows)
+    curve, row, part, nth, begin, total, rank = (f"{prefix}{name}" for name in (
+        "curve", "row", "part", "nth", "begin", "total", "rank"))
+    ordered = rows.withColumn(curve, curve_index(cells)).repartitionByRange(curve, key) \
+        .sortWithinPartitions(curve, key).withColumn(row, F.monotonically_increasing_id())
+    held = stored(ordered.drop(curve), "curve-order")
     # The generated number holds the partition above bit 33 and the row's place in it below.
-    held = held.withColumn("_part", F.shiftright("_row", 33)) \
-        .withColumn("_nth", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = held.groupBy("_part").agg(F.count("*").alias("n")).select(
-        "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin"),
-        F.sum("n").over(Window.partitionBy()).alias("_total"))
+    held = held.withColumn(part, F.shiftright(row, 33)) \
+        .withColumn(nth, F.col(row).bitwiseAND(F.lit((1 << 33) - 1)))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = held.groupBy(part).agg(F.count("*").alias("n")).select(
+        part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(begin),
+        F.sum("n").over(Window.partitionBy()).alias(total))
     # One row per partition of the sort: small enough for every task, whatever the corpus holds.
-    ranked = held.join(F.broadcast(parts), "_part").withColumn("_rank", F.col("_begin") + F.col("_nth"))
-    placed = ranked.withColumn("shard", F.expr(f"int(_rank * {shards} div _total)"))
-    return placed.select(*rows.columns, "shard", F.expr(
-        f"_rank - (shard * _total + {shards - 1}) div {shards}").alias("slot"))
+    ranked = held.join(F.broadcast(parts), part).withColumn(rank, F.col(begin) + F.col(nth))
+    placed = ranked.withColumn("shard", F.expr(f"int({rank} * {shards} div {total})"))
+    passed = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
+    return placed.select(*passed, "shard", F.expr(
+        f"{rank} - (shard * {total} + {shards - 1}) div {shards}").alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.llm.staging import stored
+from feedmerge.llm.staging import free_prefix, stored
 from feedmerge.llm.text import BLACK, hashed_words, mix, shingles, slices
 from feedmerge.operators.graph import connected_components
 
@@ -265,11 +265,12 @@ def keep_first(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     alone, so rows that repeat an id stay if their texts differ enough.
     """
     # A number stored with the rows tells those of one id apart.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    row = f"{free_prefix(docs)}row"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     known = rows.where(F.col("doc_id").isNotNull())
-    groups = near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"), width, percent) \
-        .select(F.col("doc_id").alias("_row"), "component_id")
-    first = groups.join(known.select("_row", "doc_id"), "_row").groupBy("component_id") \
-        .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    dropped = groups.join(first, "_row", "left_anti").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    groups = near_duplicates(known.select(F.col(row).alias("doc_id"), "text"), width, percent) \
+        .select(F.col("doc_id").alias(row), "component_id")
+    first = groups.join(known.select(row, "doc_id"), row).groupBy("component_id") \
+        .agg(F.min(F.struct("doc_id", row)).alias("first")).select(f"first.{row}")
+    dropped = groups.join(first, row, "left_anti").select(row)
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_prefix(df: DataFrame) -> str:
+    """As many underscores as no column of ``df`` begins with: added columns named so replace none."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def ranked(df: DataFrame, *order: Column) -> DataFrame:
     """``df`` as a stored table with ``position``, each row's place in ``order``, from 0.
 

@@ -60,6 +60,12 @@ def test_rows_that_repeat_an_id_are_kept_or_dropped_by_their_texts(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
 
 
+def test_columns_named_like_added_ones_are_kept(spark):
+    docs = spark.createDataFrame([(1, prose(5), "a", "x"), (2, prose(5), "b", "y"), (3, prose(6), "c", "z")],
+                                 "doc_id long, text string, _row string, component_id string")
+    assert sorted(map(tuple, near_duplicates.keep_first(docs).drop("text").collect())) == [(1, "a", "x"), (3, "c", "z")]
+
+
 def test_no_documents_have_no_duplicates(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 

@@ -107,3 +107,13 @@ def test_shards_are_even_and_written_as_runs(spark, tmp_path):
     curve_shards.write_shards(placed, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 39
     assert curve_shards.curve_shards(docs.limit(0), cells, 4).count() == 0
+
+
+def test_columns_named_like_added_ones_pass_through(spark):
+    names = ["_row", "_part", "__rank", "shard", "Slot"]
+    docs = spark.createDataFrame([(i, *[f"{name} {i}" for name in names]) for i in range(20)], ["doc_id", *names])
+    placed = curve_shards.curve_shards(docs, [curve_shards.category_cell(F.col("_row"))] * 2, 4)
+    assert placed.columns == ["doc_id", "_row", "_part", "__rank", "shard", "slot"]
+    rows = placed.collect()
+    assert all(row[name] == f"{name} {row.doc_id}" for row in rows for name in names[:3])
+    assert sorted((row.shard, row.slot) for row in rows) == list(product(range(4), range(5)))
