@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from feedmerge.llm import benchmark_leaks, license_scan, near_duplicates, neighbours
+from feedmerge.llm import benchmark_leaks, license_scan, license_texts, near_duplicates, neighbours
 from tests.llm.rows import DOCS, WORDS, odd_documents, prose
 
 
@@ -142,10 +142,26 @@ def test_license_blocks_match_brute_force(spark):
         assert [m["start"] for m in matches if m["template"] == 1] == \
             [i for i in range(len(words)) if words[i:i + 2] == ["stone", "under"]]
         blocks = [m for m in matches if m["template"] == 0]
-        assert max((m["share"] for m in blocks), default=0) == max((s for s in shares if s >= 0.75), default=0)
-        assert all(shares[m["start"]] == m["share"] for m in blocks)
-        covered = {k for m in blocks for k in range(m["start"] - 3, m["start"] + 4)}
-        assert all(i in covered for i, share in enumerate(shares) if share >= 0.75)
+        assert sorted(i for m in blocks for i in range(m["start"], m["last"] + 1)) == \
+            [i for i, share in enumerate(shares) if share >= 0.75]
+        assert all(max(shares[m["start"]:m["last"] + 1]) == m["share"] for m in blocks)
+
+
+def test_whole_license_texts_are_found_after_edits(spark):
+    """Texts of licenses with a tenth of their words replaced, inside made-up prose."""
+    notices = {"mit": license_texts.MIT, "bsd": license_texts.BSD, "isc": license_texts.ISC, "apache-2.0": license_texts.APACHE_2}
+    docs = []
+    for i, text in enumerate(notices.values()):
+        words = text.split()
+        # The short notices open the texts, so the first words go.
+        words = ["river"] * 8 + [word for n, word in enumerate(words[8:]) if n % 12]
+        docs.append((i, f"{prose(i, 500)} {' '.join(words)} {prose(i + 9, 500)}"))
+    gpl = license_texts.GPL.format(version=3)
+    docs += [(10, f"{prose(1)} {gpl}"), (11, prose(2, 5000)), (12, None)]
+    found = license_scan.scan(spark.createDataFrame(docs, "doc_id long, text string"), license_scan.NOTICES).collect()
+    labels = {row.doc_id: {license_scan.NOTICES[match["template"]].label for match in row.matches} for row in found}
+    assert labels == {**{i: {label} for i, label in enumerate(notices)}, 10: {"gpl-3.0"}, 11: set(), 12: set()}
+    assert license_scan.scan(spark.createDataFrame([], "doc_id long, text string"), license_scan.NOTICES).count() == 0
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark, sf001):
