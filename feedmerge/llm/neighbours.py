@@ -152,7 +152,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     blocks = max(1, -(-asked.count() // QUERIES))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block").agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("asked"))
-    each = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # Spark judges this table by its size before every block is repeated for each shard, and would
+    # collect it for a broadcast; merging sorted tables keeps it off the driver.
+    each = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).hint("merge")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedmerge.llm import benchmark_leaks, license_scan, license_texts, near_duplicates, neighbours
 from tests.llm.rows import DOCS, WORDS, odd_documents, prose
@@ -202,3 +203,11 @@ def test_nearly_equal_vectors_are_ranked_exactly(spark):
 def test_no_vectors_have_no_neighbours(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(none, none, 5).count() == 0
+
+
+def test_no_table_of_the_search_is_collected_for_a_broadcast(spark, capsys):
+    """Blocks of queries are repeated for each shard, so even a small table of queries may become a large one."""
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
