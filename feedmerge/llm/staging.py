@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from feedmerge.sources.storage import new_run_dir
 from feedmerge.sources.tables import table_path
 
+#: Parquet closes a group of rows after this many bytes.  Its size is looked at from the first row on:
+#: by default a task gathers a hundred rows before, which may hold many megabytes each.
+ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder`` with whatever columns it has."""
@@ -22,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     loses nothing.
     """
     path = new_run_dir(df.sparkSession, f"stages/{name}")
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **ROW_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
