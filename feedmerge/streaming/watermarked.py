@@ -131,6 +131,9 @@ ALERTS = T.StructType([
     T.StructField("new_score", T.DoubleType()),
 ])
 _ALERT_ROWS = "norm_title string, year int, at long, old_tenths int, new_tenths int"
+#: Films are followed in this many groups, since each group of a batch costs a call whatever it holds.
+FILM_GROUPS = 512
+_FOLLOWED = "titles array<string>, years array<int>, lasts array<long>, references array<int>"
 
 
 def follow_scores(times: np.ndarray, tenths: np.ndarray, last: int | None, reference: int | None) -> tuple[list, int, int]:
@@ -148,17 +151,35 @@ def follow_scores(times: np.ndarray, tenths: np.ndarray, last: int | None, refer
     return alerts, last, reference
 
 
-def _follow_film(key: tuple, chunks: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
-    """Alerts of a film's new scores; a film that stays silent is forgotten."""
-    if state.hasTimedOut:
+def _follow_films(key: tuple, chunks: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
+    """Alerts of the new scores of a group of films; films that stay silent are forgotten."""
+    titles, years, lasts, references = state.get if state.exists else ([], [], [], [])
+    films = {(title, year): (last, reference) for title, year, last, reference in zip(titles, years, lasts, references)}
+    found = []
+    if not state.hasTimedOut:
+        rows = pd.concat([chunk[["norm_title", "year", "at", "tenths"]] for chunk in chunks], ignore_index=True)
+        film = rows.groupby(["norm_title", "year"], sort=False).ngroup().to_numpy()
+        order = np.lexsort((rows["tenths"], rows["at"], film))
+        times, tenths = rows["at"].to_numpy()[order], rows["tenths"].to_numpy()[order]
+        begins = np.flatnonzero(np.diff(film[order], prepend=-1))
+        names = rows[["norm_title", "year"]].iloc[order[begins]].itertuples(index=False, name=None)
+        for name, begin, end in zip(names, begins, [*begins[1:], len(order)]):
+            alerts, *films[name] = follow_scores(times[begin:end], tenths[begin:end], *films.get(name, (None, None)))
+            found += [(*name, *alert) for alert in alerts]
+    watermark = state.getCurrentWatermarkMs()
+    films = {name: film for name, film in films.items() if _silent_from(film[0]) > watermark}
+    if films:
+        state.update(tuple(map(list, zip(*[(*name, *film) for name, film in films.items()]))))
+        state.setTimeoutTimestamp(min(_silent_from(last) for last, _ in films.values()))
+    elif state.exists:
         state.remove()
-        return
-    rows = pd.concat([chunk[["at", "tenths"]] for chunk in chunks]).sort_values(["at", "tenths"])
-    last, reference = state.get if state.exists else (None, None)
-    alerts, last, reference = follow_scores(rows["at"].to_numpy(), rows["tenths"].to_numpy(), last, reference)
-    state.update((last, reference))
-    state.setTimeoutTimestamp(max((last + _SILENCE) // 1000, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame([(*key, *alert) for alert in alerts], columns=["norm_title", "year", "at", "old_tenths", "new_tenths"])
+    if found:
+        yield pd.DataFrame(found, columns=["norm_title", "year", "at", "old_tenths", "new_tenths"])
+
+
+def _silent_from(last: int) -> int:
+    """The watermark, in milliseconds, from which a film last scored at ``last`` counts as silent."""
+    return (last + _SILENCE) // 1000 + 1
 
 
 def run_score_alerts(spark: SparkSession, folder: str, root: str, available_now: bool = True,
@@ -170,8 +191,8 @@ def run_score_alerts(spark: SparkSession, folder: str, root: str, available_now:
         .withWatermark("received_at", WATERMARK_DELAY).select(
             normalise_title("title").alias("norm_title"), "year", "received_at", F.unix_micros("received_at").alias("at"),
             F.round(F.round("audience_avg_score", 1) * 10).cast("int").alias("tenths"))
-    alerts = scores.groupBy("norm_title", "year").applyInPandasWithState(
-        _follow_film, _ALERT_ROWS, "last long, reference int", "append", "EventTimeTimeout")
+    grouped = scores.withColumn("films", F.pmod(F.xxhash64("norm_title", "year"), F.lit(FILM_GROUPS))).groupBy("films")
+    alerts = grouped.applyInPandasWithState(_follow_films, _ALERT_ROWS, _FOLLOWED, "append", "EventTimeTimeout")
     return _run(alerts.select("norm_title", "year", F.timestamp_micros("at").alias("alerted_at"),
                               (F.col("old_tenths") / 10).alias("old_score"), (F.col("new_tenths") / 10).alias("new_score")),
                 root.rstrip("/"), "alerts", available_now)

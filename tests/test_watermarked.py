@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedmerge import jobs
 from feedmerge.functions.titles import normalise_text
 from feedmerge.plans.feeds import FilmTables, audience_feed
+from feedmerge.streaming.watermarked import FILM_GROUPS
 
 TIMES = {"events": "ts", "critic_scores": "received_at", "audience_ratings": "received_at"}
 STREAMS = {"user_sessions_stream": ["events"], "critic_audience_stream_pairs": ["critic_scores", "audience_ratings"],
@@ -78,3 +79,19 @@ def test_the_state_forgets_what_can_no_longer_change(spark, tiny):
     jobs.score_move_alerts(spark, tiny, alerts)
     films = FilmTables(spark, tiny).audience_ratings.select("title", "year").distinct().count()
     assert spark.read.format("statestore").load(f"{alerts}/checkpoint").count() < films
+
+
+def test_films_are_followed_in_groups_that_forget_silent_ones(spark):
+    """More films than groups share the state; the first hundred fall silent."""
+    folder, state = tempfile.mkdtemp(prefix="groups-"), tempfile.mkdtemp(prefix="state-")
+    films, silent = FILM_GROUPS * 2, 100
+    day = F.when(F.col("id") < silent, "2024-01-01").otherwise("2025-01-01").cast("date")
+    spark.range(films).select(
+        F.concat(F.lit("Film "), "id").alias("title"), F.lit("2020").alias("year"), F.lit(5.0).alias("audience_average_score"),
+        F.lit(1).cast("long").alias("total_audience_ratings"), F.lit(1).cast("long").alias("domestic_box_office_gross"),
+        day.alias("snapshot_date"), day.cast("timestamp").alias("received_at")).write.parquet(f"{folder}/audience_ratings.parquet")
+    jobs.score_move_alerts(spark, folder, state)
+    held = spark.read.format("statestore").load(f"{state}/checkpoint")
+    assert held.count() <= FILM_GROUPS
+    kept = held.select(F.explode("value.groupState.titles").alias("title"))
+    assert kept.count() == kept.distinct().count() == films - silent
