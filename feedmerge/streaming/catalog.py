@@ -32,7 +32,7 @@ from feedmerge.plans.schemas import (
     GROSS_TABLE,
     MODEL,
 )
-from feedmerge.streaming.ledger import read_batches, write_batch
+from feedmerge.streaming.ledger import read_batches, shuffles_sized_for, write_batch
 from feedmerge.streaming.sources import stream_table
 
 LATE_AFTER_DAYS = 60
@@ -95,7 +95,8 @@ def run_streaming_catalog(spark: SparkSession, folder: str, root: str,
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.where("is_late").groupBy("table_name").agg(F.count("*").alias("rows")), root, LATE, batch_id)
-        write_batch(stacked_to_state(batch.where(~F.col("is_late"))), root, STATE, batch_id)
+        with shuffles_sized_for(batch):
+            write_batch(stacked_to_state(batch.where(~F.col("is_late"))), root, STATE, batch_id)
         batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/checkpoint")

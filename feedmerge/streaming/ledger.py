@@ -10,12 +10,34 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
+from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Partitions of a shuffle for each partition that a batch is read in.
+SPREAD = 4
+
+
+@contextmanager
+def shuffles_sized_for(batch: DataFrame) -> Iterator[None]:
+    """Shuffles of a micro-batch with partitions in proportion to its input.
+
+    A stream keeps the number of partitions it started with, so those of a
+    large batch, such as a backlog, would outgrow a task's memory.
+    """
+    conf, name = batch.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, max(int(before), SPREAD * batch.rdd.getNumPartitions()))
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{root}/{name}/batch_id={batch_id}/attempt={attempt}")
