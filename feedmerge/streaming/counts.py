@@ -10,7 +10,7 @@ from feedmerge.functions.casts import parse_int_text
 from feedmerge.functions.dates import MICROS_PER_DAY, utc_date, utc_midnight_micros
 from feedmerge.functions.titles import normalise_title
 from feedmerge.plans.schemas import FEED_TABLES, TABLE_SCHEMAS
-from feedmerge.streaming.ledger import newest_batch, read_batches, write_batch
+from feedmerge.streaming.ledger import newest_batch, read_batches, shuffles_sized_for, write_batch
 from feedmerge.streaming.sources import stream_table
 
 DAY_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("day", T.DateType()),
@@ -85,7 +85,8 @@ def run_audience_snapshots(spark: SparkSession, folder: str, root: str, late_aft
             "snapshot_date", normalise_title("title").alias("norm_title"),
             parse_int_text("year").alias("year")).distinct()
         write_batch(partial, root, "partials", batch_id)
-        write_batch(films, root, "films", batch_id)
+        with shuffles_sized_for(batch):
+            write_batch(films, root, "films", batch_id)
 
     writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

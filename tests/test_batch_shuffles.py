@@ -17,7 +17,7 @@ def rounded(df):
     return df.select([F.round(name, 9).alias(name) if kind == "double" else name for name, kind in df.dtypes])
 
 
-@pytest.mark.parametrize("name, output", [("streaming_catalog", "state")])
+@pytest.mark.parametrize("name, output", [("streaming_catalog", "state"), ("audience_snapshot_stream", "films")])
 def test_shuffles_of_a_batch_grow_with_its_input(spark, tiny, name, output):
     landed, state = tempfile.mkdtemp(prefix="many-files-"), tempfile.mkdtemp(prefix="state-")
     for table in ("critic_scores", "audience_ratings", "domestic_gross", "international_gross", "film_financials"):
