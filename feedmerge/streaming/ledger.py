@@ -54,10 +54,11 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
             return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
         raise
     newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"]).drop("attempt")
+    # One row a batch.  A shuffle by batch instead would put each batch into a single task.
+    return rows.join(F.broadcast(newest), ["batch_id", "attempt"]).drop("attempt")
 
 
 def newest_batch(df: DataFrame) -> DataFrame:
     """The rows of the highest batch id only (for outputs that restate everything)."""
     top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(top, "batch_id").drop("batch_id")
+    return df.join(F.broadcast(top), "batch_id").drop("batch_id")

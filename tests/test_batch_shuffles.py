@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmerge import jobs
 from feedmerge.plans.feeds import FilmTables
+from feedmerge.streaming.ledger import newest_batch, read_batches, write_batch
 
 
 def rounded(df):
@@ -36,3 +37,23 @@ def test_shuffles_of_a_batch_grow_with_its_input(spark, tiny, name, output):
     written = glob.glob(f"{state}/{output}/batch_id=0/*/part-*.parquet")
     assert len(written) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rounded(found).exceptAll(rounded(getattr(jobs, name)(spark, tiny))).count() == 0
+
+
+def test_the_rows_of_one_batch_are_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="ledger-")
+    rows = spark.range(4000).repartition(8)
+    write_batch(spark.range(7), root, "ids", 0)
+    for _ in range(2):  # the second attempt replaces the first
+        write_batch(rows, root, "ids", 1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "64m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)  # no table counts as small, and each file is read on its own
+        for found in (read_batches(spark, root, "ids", rows.schema).where("batch_id = 1"),
+                      newest_batch(read_batches(spark, root, "ids", rows.schema))):
+            held = found.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(row["count"] for row in held) == 4000 and len(held) > 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
