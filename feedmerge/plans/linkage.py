@@ -10,13 +10,15 @@ keys: two titles of equal length that differ in one position share the key
 "title with position i removed" (and every title sharing that key is one
 substitution from every other, so the key becomes a hub vertex instead of a
 list of pairs); a title one character longer than another reduces to it by
-one deletion, an equi-join of deletion variants against titles.  The linked
-films are then grouped with :func:`connected_components`.
+one deletion, an equi-join of deletion variants against titles.  Hashes of
+these keys find the few variants that can match at all, so texts are shuffled
+for those alone.  The linked films are then grouped with
+:func:`connected_components`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmerge.operators.graph import connected_components
@@ -34,11 +36,30 @@ def _vertex(kind: int, year: str, text: str, pos) -> F.Column:
                     (pos if isinstance(pos, F.Column) else F.lit(pos)).cast("int").alias("pos"))
 
 
+def deleted(title: str) -> F.Column:
+    """``title`` without its character at ``pos``."""
+    return F.expr(f"concat(substring({title}, 1, pos - 1), substring({title}, pos + 1))")
+
+
 def deletion_variants(films: DataFrame, title: str = NORM_TITLE) -> DataFrame:
     """Every title with one character removed: adds ``pos`` (1-based) and ``variant``."""
     with_pos = films.withColumn("pos", F.explode(F.sequence(F.lit(1), F.length(title))))
-    variant = F.expr(f"concat(substring({title}, 1, pos - 1), substring({title}, pos + 1))")
-    return with_pos.withColumn("variant", variant)
+    return with_pos.withColumn("variant", deleted(title))
+
+
+def matching_variants(films: DataFrame) -> DataFrame:
+    """The deletion variants that another film shares at the same position, or has as its title.
+
+    One row per letter of every title is compared, as numbers only.  Different
+    texts of equal hash let through a few variants more, never less.
+    """
+    film = F.xxhash64(NORM_TITLE, "year").alias("film")
+    keys = deletion_variants(films).select(film, F.xxhash64("variant", "year").alias("key"), "pos").unionByName(
+        films.select(film, film.alias("key"), F.lit(0).alias("pos")))
+    whole = F.min("pos").over(Window.partitionBy("key")) == 0
+    shared = F.count("*").over(Window.partitionBy("key", "pos")) > 1
+    found = keys.select("film", "pos", (whole | shared).alias("matches")).where(F.col("matches") & (F.col("pos") > 0)).drop("matches")
+    return films.select("*", film).join(found, "film").select(NORM_TITLE, "year", "pos", deleted(NORM_TITLE).alias("variant"))
 
 
 def title_clusters(tables: FilmTables, min_length: int = MIN_CLUSTER_TITLE) -> DataFrame:
@@ -46,7 +67,7 @@ def title_clusters(tables: FilmTables, min_length: int = MIN_CLUSTER_TITLE) -> D
     films = checkpoint(catalog_entities(tables).where(
         F.col(NORM_TITLE).isNotNull() & F.col("year").isNotNull() & (F.length(NORM_TITLE) >= min_length)
     ).select(NORM_TITLE, "year"))
-    variants = checkpoint(deletion_variants(films))
+    variants = checkpoint(matching_variants(films))
 
     # Equal length, one position different: film -> hub (year, variant, position), hubs shared by 2+ films.
     shared = variants.groupBy("year", "variant", "pos").agg(F.count("*").alias("films")).where(F.col("films") > 1)

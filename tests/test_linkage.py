@@ -63,6 +63,14 @@ def test_title_clusters_match_all_pairs(spark, folder_name):
     assert got
 
 
+def test_only_variants_that_match_another_film_are_kept(spark):
+    titles = ["silver harbour", "silver harbor", "silver marbour", "the long winter", "aabbccdd", "abbccddd"]
+    films = spark.createDataFrame([(title, 2001) for title in titles] + [("silver harbour", 2002)], "norm_title string, year int")
+    found = {tuple(row) for row in linkage.matching_variants(films).select("norm_title", "year", "pos", "variant").collect()}
+    assert found == {("silver harbour", 2001, 13, "silver harbor"), ("silver harbour", 2001, 8, "silver arbour"),
+                     ("silver marbour", 2001, 8, "silver arbour")}
+
+
 def test_connected_components_on_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, j) for j in range(101, 130)] + [(500, 501)]
     df = spark.createDataFrame(edges, "src long, dst long")
