@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedmerge import jobs
 from feedmerge.plans.feeds import FilmTables
 from feedmerge.streaming.ledger import newest_batch, read_batches, write_batch
+from feedmerge.streaming.watermarked import PAIRS, score_pairs
 
 
 def rounded(df):
@@ -57,3 +58,20 @@ def test_the_rows_of_one_batch_are_read_by_many_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_the_stored_pairs_of_a_large_batch_are_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="pairs-")
+    pairs = spark.range(4000).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in PAIRS if field.name != "year"],
+                                     F.col("id").cast("int").alias("year")).repartition(8)
+    write_batch(pairs, root, "pairs", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "64m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        held = score_pairs(spark, root).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(row["count"] for row in held) == 4000 and len(held) > 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
