@@ -60,3 +60,12 @@ def test_recalls_touch_only_films_with_recalled_rows(spark, tiny):
     rewritten = spark.read.parquet(f"{root}/films/batch_id=2").count()
     recalled = tables.audience_ratings.where("snapshot_date between '2025-03-01' and '2025-03-31'").count()
     assert 0 < rewritten <= recalled and rewritten < len(before)
+
+
+def test_a_recall_merges_films_before_their_rows_come_together(spark, tiny, monkeypatch):
+    root, tables, written = tempfile.mkdtemp(prefix="recalls-"), FilmTables(spark, tiny), []
+    recalls.store_catalog(tables, root)
+    monkeypatch.setattr(recalls, "write_batch", lambda rows, *_: written.append(rows))
+    recalls.recall_audience_rows(tables, root, F.col("snapshot_date") < "2025-01-01")
+    # A join would bring all rows of a film into one task.
+    assert written[0].count() and "Join" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
