@@ -23,15 +23,15 @@ SPREAD = 4
 
 
 @contextmanager
-def shuffles_sized_for(batch: DataFrame) -> Iterator[None]:
-    """Shuffles of a micro-batch with partitions in proportion to its input.
+def shuffles_sized_for(*inputs: DataFrame) -> Iterator[None]:
+    """Shuffles with partitions in proportion to the input, such as a micro-batch.
 
     A stream keeps the number of partitions it started with, so those of a
     large batch, such as a backlog, would outgrow a task's memory.
     """
-    conf, name = batch.sparkSession.conf, "spark.sql.shuffle.partitions"
+    conf, name = inputs[0].sparkSession.conf, "spark.sql.shuffle.partitions"
     before = conf.get(name)
-    conf.set(name, max(int(before), SPREAD * batch.rdd.getNumPartitions()))
+    conf.set(name, max(int(before), SPREAD * sum(rows.rdd.getNumPartitions() for rows in inputs)))
     try:
         yield
     finally:

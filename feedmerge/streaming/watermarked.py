@@ -22,21 +22,27 @@ from pyspark.sql import types as T
 from feedmerge.functions.titles import normalise_title
 from feedmerge.plans.feeds import audience_feed, critic_feed
 from feedmerge.plans.schemas import AUDIENCE_TABLE, CRITIC_TABLE, EVENTS_TABLE
-from feedmerge.streaming.ledger import read_batches, write_batch
+from feedmerge.sources.tables import read_table
+from feedmerge.streaming.ledger import read_batches, shuffles_sized_for, write_batch
 from feedmerge.streaming.sources import stream_table
 
 WATERMARK_DELAY = "1 minute"
 
 
-def _run(rows: DataFrame, root: str, output: str, available_now: bool):
-    """Start (or resume) a stream that appends its rows to ``output`` under ``root``."""
+def _run(rows: DataFrame, root: str, output: str, available_now: bool, *landed: DataFrame):
+    """Start (or resume) a stream that appends its rows to ``output`` under ``root``.
+
+    The state of a stream keeps the partitions of its first start.  Their
+    number follows the size of the tables that have ``landed`` by then.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, output, batch_id)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with shuffles_sized_for(*landed):
+        return writer.start()
 
 
 # ---------------------------------------------------------------- sessions
@@ -59,7 +65,7 @@ def run_user_sessions(spark: SparkSession, folder: str, root: str, available_now
         .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     window = F.session_window("ts", f"{SESSION_GAP_MICROS} microseconds")
     sessions = events.withWatermark("ts", WATERMARK_DELAY).groupBy("user_id", window).agg(F.count("*").alias("events"))
-    return _run(sessions, root.rstrip("/"), "sessions", available_now)
+    return _run(sessions, root.rstrip("/"), "sessions", available_now, read_table(spark, folder, "events", EVENTS_TABLE))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +118,8 @@ def run_score_pairs(spark: SparkSession, folder: str, root: str, available_now:
     pairs = critic.join(audience, same & near).select(
         F.col("critic_title").alias("norm_title"), F.col("critic_year").alias("year"), "critic_received_at",
         "audience_received_at", "critic_score_pct", "audience_avg_score")
-    return _run(pairs, root.rstrip("/"), "pairs", available_now)
+    return _run(pairs, root.rstrip("/"), "pairs", available_now,
+                read_table(spark, folder, "critic_scores", CRITIC_TABLE), read_table(spark, folder, "audience_ratings", AUDIENCE_TABLE))
 
 
 def score_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +202,7 @@ def run_score_alerts(spark: SparkSession, folder: str, root: str, available_now:
     alerts = grouped.applyInPandasWithState(_follow_films, _ALERT_ROWS, _FOLLOWED, "append", "EventTimeTimeout")
     return _run(alerts.select("norm_title", "year", F.timestamp_micros("at").alias("alerted_at"),
                               (F.col("old_tenths") / 10).alias("old_score"), (F.col("new_tenths") / 10).alias("new_score")),
-                root.rstrip("/"), "alerts", available_now)
+                root.rstrip("/"), "alerts", available_now, read_table(spark, folder, "audience_ratings", AUDIENCE_TABLE))
 
 
 def score_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -75,3 +75,18 @@ def test_the_stored_pairs_of_a_large_batch_are_read_by_many_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_the_state_of_a_stream_is_spread_by_the_size_of_its_tables(spark, tiny):
+    landed, state = tempfile.mkdtemp(prefix="many-files-"), tempfile.mkdtemp(prefix="state-")
+    for table in ("critic_scores", "audience_ratings"):
+        FilmTables(spark, tiny).table(table).repartition(3).write.parquet(f"{landed}/{table}.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")  # each file is read by a task of its own
+        found = jobs.critic_audience_stream_pairs(spark, landed, state)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    stores = [path for path in glob.glob(f"{state}/checkpoint/state/0/*") if path.rsplit("/")[-1].isdigit()]
+    assert len(stores) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.exceptAll(jobs.critic_audience_stream_pairs(spark, tiny)).count() == 0
