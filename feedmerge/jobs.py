Weekly series: keep each film's rows in place after its dossier

Symptom: weekly_film_series shuffled about eight times the bytes of its input tables.
Evidence: On 0.09 GB of tables it wrote 741 MB and read 932 MB of shuffle data in eight exchanges. The series regrouped by the displayed title, which hid that a film's rows were already together, and joined a calendar back to the weeks.
Fix: The series groups by the film key that the dossier is laid out by, and fills empty weeks from the week before instead of joining a calendar. The dossier moves one row per film and period instead of half-built lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1918 -> 1221 s, shuffle 8.74 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10425 -> 5935 s, shuffle 53.29 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 44 -> 48 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2319 -> 1165 s, shuffle 9.09 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -97,7 +97,7 @@ def match_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_film_series(spark: SparkSession, folder: str) -> DataFrame:
     """Scores, ratings and grosses of each film on one weekly calendar."""
-    return film_records.weekly_film_series(film_records.film_dossier(FilmTables(spark, folder)))
+    return film_records.weekly_film_series(film_records.film_dossier(FilmTables(spark, folder), keep=(catalog.NORM_TITLE,)))
 
 
 # Films whose first 60 days end from here on are forecast; earlier deliveries teach.

@@ -24,25 +24,29 @@ HISTORIES = {
 }
 
 
-def film_dossier(tables: FilmTables) -> DataFrame:
+def film_dossier(tables: FilmTables, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each catalogue film with the history of its scores, ratings and grosses.
 
     Rows are first reduced to one per film, feed and delivery period.  Those
     give both the histories and, since the merge keeps smallest values, the
     catalogue columns, so a film with very many rows is small when its lists
     are built.  Of a period delivered several times the newest values count.
+
+    ``keep`` adds key columns of the merge, such as ``norm_title``, in front.
     """
     periods = [period for period, _ in HISTORIES.values()]
     dated = sorted({name for _, names in HISTORIES.values() for name in names})
     per_period = feed_rows(tables, keep=("received_at", *periods)).groupBy(NORM_TITLE, "year", PRIORITY, *periods).agg(
         *[F.min(name).alias(name) for name in VALUES],
         *[latest_value(name, "received_at").alias(f"newest_{name}") for name in dated])
+    # A film has few rows left.  Moving these costs less than moving the lists begun in each task.
+    per_period = per_period.repartition(NORM_TITLE, "year")
     histories = [
         F.array_sort(F.collect_list(F.when(F.col(period).isNotNull(), F.struct(
             period, *[F.col(f"newest_{name}").alias(name) for name in names])))).alias(history)
         for history, (period, names) in HISTORIES.items()]
     films = resolve_by_priority(per_period, [NORM_TITLE, "year"], VALUES, PRIORITIES, extra_aggs=histories)
-    return add_derived_metrics(films).select(*CATALOG_COLUMNS, *HISTORIES)
+    return add_derived_metrics(films).select(*keep, *CATALOG_COLUMNS, *HISTORIES)
 
 
 #: Tasks that share the rows of one film when they meet its cutoff.
@@ -89,7 +93,11 @@ def weekly_film_series(dossiers: DataFrame) -> DataFrame:
 
     Every value holds the newest known by the end of its week, so once it has
     come it never returns to NULL.  Weeks start on Monday.
+
+    ``dossiers`` need their ``norm_title``: they are already laid out by it and
+    the year, so with it in every key no step here moves rows again.
     """
+    film = [NORM_TITLE, "title", "year"]
     dates = {"critic_history": lambda e: period_from_file_name(e["file_name"]),
              "audience_history": lambda e: e["snapshot_date"], "gross_history": lambda e: e["report_month"]}
 
@@ -100,16 +108,18 @@ def weekly_film_series(dossiers: DataFrame) -> DataFrame:
             for name, source in SERIES.items()]))
 
     elements = dossiers.where(F.col("title").isNotNull() & F.col("year").isNotNull()).select(
-        "title", "year", F.explode(F.concat(*[dated(history) for history in HISTORIES])).alias("e")) \
-        .select("title", "year", "e.*").where(F.col("day").isNotNull())
+        *film, F.explode(F.concat(*[dated(history) for history in HISTORIES])).alias("e")) \
+        .select(*film, "e.*").where(F.col("day").isNotNull())
 
     def newest(name: str) -> Column:
         ranked = F.struct((-F.unix_date("day")).alias("age"), F.col(name).alias("value"))
         return F.min(F.when(F.col(name).isNotNull(), ranked))["value"].alias(name)
 
-    weeks = elements.groupBy("title", "year", F.trunc("day", "week").alias("week_start")).agg(*[newest(name) for name in SERIES])
-    calendar = weeks.groupBy("title", "year").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).select(
-        "title", "year", F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week_start"))
-    upto = Window.partitionBy("title", "year").orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return calendar.join(weeks, ["title", "year", "week_start"], "left").select(
-        "title", "year", "week_start", *[F.last(name, ignorenulls=True).over(upto).alias(name) for name in SERIES])
+    weeks = elements.groupBy(*film, F.trunc("day", "week").alias("week_start")).agg(*[newest(name) for name in SERIES])
+    by_week = Window.partitionBy(*film).orderBy("week_start")
+    upto = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Weeks without an element repeat the one before, up to the film's next week.
+    known = weeks.select("title", "year", "week_start", F.date_sub(F.lead("week_start").over(by_week), 7).alias("until"),
+                         *[F.last(name, ignorenulls=True).over(upto).alias(name) for name in SERIES])
+    calendar = F.sequence("week_start", F.coalesce("until", "week_start"), F.expr("interval 7 days"))
+    return known.select("title", "year", F.explode(calendar).alias("week_start"), *SERIES)

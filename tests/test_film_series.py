@@ -48,6 +48,30 @@ def test_weekly_series_equals_following_each_dossier(spark, folder):
     assert expected and diff_rows(jobs.weekly_film_series(spark, folder).collect(), expected) == []
 
 
+def test_weeks_without_an_element_repeat_the_one_before(spark):
+    day = dt.date.fromisoformat
+    critic = [("scores_2025-01-01.csv", 50.0, None, 3), ("scores_2025-01-03.csv", 60.0, None, None), ("no date", 99.0, 99.0, 99)]
+    audience = [(day("2025-01-22"), None, None, 5)]
+    gross = [(day("2025-01-01"), 7, None), (day("2025-02-01"), None, 8)]
+    films = [("a", "A", 2020, critic, audience, gross), ("b", "B", 2020, critic[2:], [], []), ("c", "C", 2020, [], [], []),
+             (None, None, 2020, critic, [], []), ("d", "D", None, critic, [], []), ("a", "A", 2021, [], audience, [])]
+    dossiers = spark.createDataFrame(films, """norm_title string, title string, year int,
+        critic_history array<struct<file_name: string, critic_score_pct: double, top_critic_score: double, total_critic_reviews: bigint>>,
+        audience_history array<struct<snapshot_date: date, audience_avg_score: double, total_audience_ratings: bigint, domestic_gross_usd: bigint>>,
+        gross_history array<struct<report_month: date, domestic_gross_usd: bigint, international_gross_usd: bigint>>""")
+    known = (60.0, None, 3, None, None, 7)
+    expected = [("A", 2020, day(week), *known, None) for week in ("2024-12-30", "2025-01-06", "2025-01-13", "2025-01-20")] + [
+        ("A", 2020, day("2025-01-27"), *known, 8), ("A", 2021, day("2025-01-20"), *[None] * 7)]
+    assert diff_rows(film_records.weekly_film_series(dossiers).collect(), expected) == []
+
+
+def test_weekly_series_moves_rows_no_more_often_than_the_dossiers(spark, tiny):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+    assert shuffles(jobs.weekly_film_series(spark, tiny)) == shuffles(jobs.film_dossier(spark, tiny)) == 2
+
+
 def test_recalls_touch_only_films_with_recalled_rows(spark, tiny):
     root, tables = tempfile.mkdtemp(prefix="recalls-"), FilmTables(spark, tiny)
     recalls.store_catalog(tables, root)
