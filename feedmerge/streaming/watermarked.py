@@ -100,8 +100,10 @@ def run_score_pairs(spark: SparkSession, folder: str, root: str, available_now:
     """
     def scored(feed: DataFrame, score: str, side: str) -> DataFrame:
         at = f"{side}_received_at"
+        # Feed rows have a title.  A key that can't be NULL spares the join a filter that would normalise it once more.
+        title = F.coalesce(normalise_title("title"), F.lit(""))
         return feed.where(F.col("year").isNotNull() & F.col(score).isNotNull()).select(
-            normalise_title("title").alias(f"{side}_title"), F.col("year").alias(f"{side}_year"),
+            title.alias(f"{side}_title"), F.col("year").alias(f"{side}_year"),
             F.col("received_at").alias(at), score,
             F.floor(F.unix_micros("received_at") / F.lit(PAIR_DAYS * 86_400_000_000)).alias(f"{side}_week"),
         ).withWatermark(at, WATERMARK_DELAY)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from feedmerge import jobs
 from feedmerge.functions.titles import normalise_text
 from feedmerge.plans.feeds import FilmTables, audience_feed
+from feedmerge.streaming import watermarked
 from feedmerge.streaming.watermarked import FILM_GROUPS
 
 TIMES = {"events": "ts", "critic_scores": "received_at", "audience_ratings": "received_at"}
@@ -43,6 +45,26 @@ def test_a_stream_that_stops_and_resumes_gives_the_same_rows(spark, tiny, name):
     assert expected and rows(found) == expected
 
 
+def test_only_titles_that_were_delivered_form_pairs(spark):
+    landed, state, at = tempfile.mkdtemp(prefix="titles-"), tempfile.mkdtemp(prefix="state-"), datetime(2025, 1, 6)
+    titles = [None, None, "", " \t", "\u039f\u0394\u039f\u03a3 ", "A  b"]
+    critic = [(title, 2020, 50.0, at) for title in titles]
+    spelt = [None, None, " ", "\u03bf\u03b4\u03bf\u03c3", "a B", "a b"]
+    audience = [(title, year, 5.0, at) for title, year in zip(spelt, ["2020"] * 5 + [None])]
+    for name, rows_in, schema in (
+            ("critic_scores", critic, "movie_title string, release_year int, critic_score_percentage double, received_at timestamp"),
+            ("audience_ratings", audience, "title string, year string, audience_average_score double, received_at timestamp")):
+        spark.createDataFrame(rows_in, schema).write.parquet(f"{landed}/{name}.parquet")
+    found = jobs.critic_audience_stream_pairs(spark, landed, state).select("norm_title", "year")
+    assert rows(found) == [(title, 2020) for title in ("", "", "a b", "\u03bf\u03b4\u03bf\u03c3")]
+
+
+def test_each_side_of_the_pairs_normalises_its_titles_once(spark, tiny, monkeypatch, capsys):
+    monkeypatch.setattr(watermarked, "_run", lambda pairs, *_: pairs)
+    watermarked.run_score_pairs(spark, tiny, "not started").explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 2
+
+
 def _alerts(scores: dict) -> list[tuple]:
     found = []
     for (title, year), seen in scores.items():
